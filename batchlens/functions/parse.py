@@ -36,7 +36,7 @@ def field(fields: Column, i: int) -> Column:
 
 def strict_date(text: Column) -> Column:
     """A real calendar date written year-month-day (4-digit year, 1-2 digit month and day)."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
 
 
 def iso_millis_ntz(text: Column) -> Column:

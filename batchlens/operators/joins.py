@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast after its size was checked.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
+
+    The small side is counted first (one pass over it). Up to ``max_rows`` rows
+    it is broadcast, so ``big`` is never shuffled and a hot key on ``big`` costs
+    nothing extra; beyond that the join is left to the planner, whose adaptive
+    execution splits skewed partitions of a shuffle join.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
