@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.operators.relational import query_view
+
 ACTOR_FIELDS = ["blog", "company", "email", "gravatar_id", "location", "login", "name", "type"]
 CORRUPT = "_corrupt_record"
 
@@ -68,8 +70,12 @@ def blog_lines(blogs: DataFrame) -> DataFrame:
     return blogs.select(F.concat(text("name"), F.lit("\t"), text("blog")).alias("value"))
 
 
-def repo_organizations(events: DataFrame) -> DataFrame:
-    return events.where(F.col("organization").isNotNull()).select("organization")
+REPO_ORGANIZATIONS_SQL = "SELECT organization FROM {view} WHERE organization IS NOT NULL"
+
+
+def repo_organizations(events: DataFrame, view: str = "activity_events") -> DataFrame:
+    """Organizations of event repositories, as SQL over a temporary view of the events."""
+    return query_view(events.sparkSession, events, view, REPO_ORGANIZATIONS_SQL.format(view=view))
 
 
 def name_handles(events: DataFrame) -> DataFrame:

@@ -16,12 +16,16 @@ from batchlens.operators.tokens import token_array, tokens
 
 
 def bigrams(lines: DataFrame) -> DataFrame:
-    """One row per pair occurrence: w1, w2."""
-    words = token_array(F.col("line"))
-    n = F.size(words)
-    pairs = F.when(n > 1, F.arrays_zip(F.slice(words, 1, n - 1).alias("w1"),
-                                       F.slice(words, 2, n - 1).alias("w2")))
-    return lines.select(F.inline(pairs))
+    """One row per pair occurrence: w1, w2.
+
+    The token array is projected once and then sliced; Catalyst keeps the
+    separate projection because the array is used four times.
+    """
+    words = lines.select(token_array(F.col("line")).alias("_words"))
+    w = F.col("_words")
+    n = F.size(w)
+    pairs = F.when(n > 1, F.arrays_zip(F.slice(w, 1, n - 1).alias("w1"), F.slice(w, 2, n - 1).alias("w2")))
+    return words.select(F.inline(pairs))
 
 
 def bigram_counts(lines: DataFrame) -> DataFrame:

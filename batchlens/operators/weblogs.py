@@ -67,7 +67,9 @@ def traffic_key(parsed: DataFrame) -> DataFrame:
 
 def log_traffic(keyed: DataFrame) -> DataFrame:
     """Requests and bytes per (ip, user, request) over distinct lines."""
-    distinct = keyed.dropDuplicates(LINE_KEY)
+    # Copies are identical rows, so they key identically: a plain distinct
+    # removes them as a hash aggregation on the narrowed row.
+    distinct = keyed.distinct()
     return distinct.groupBy("ip", "user", "request").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes"))
 
@@ -84,7 +86,7 @@ def report_lines(traffic: DataFrame) -> DataFrame:
 def error_request_count(parsed: DataFrame, min_status: int = 400) -> DataFrame:
     """One row: errors = distinct matched lines with status >= ``min_status``."""
     failed = parsed.where(F.col("matched") & (F.col("status") >= min_status)).select(*LINE_KEY)
-    return failed.dropDuplicates(LINE_KEY).agg(F.count(F.lit(1)).alias("errors"))
+    return failed.distinct().agg(F.count(F.lit(1)).alias("errors"))
 
 
 def approx_distinct_clients(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchlens.operators import weblogs
 from batchlens.plans.common import ingest_checked
 from batchlens.session import new_output_dir, table_path
-from batchlens.sources.lines import LINE_KEY, read_lines
+from batchlens.sources.lines import distinct_lines, read_lines
 from batchlens.sources.sinks import write_text_lines
 
 
@@ -19,7 +19,7 @@ def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_access_log(spark, tables_dir):
     """Typed log lines, one per distinct line; unmatched lines also go to the quarantine."""
-    parsed = weblogs.parse_access_log(access_lines(spark, tables_dir).dropDuplicates(LINE_KEY))
+    parsed = weblogs.parse_access_log(distinct_lines(access_lines(spark, tables_dir)))
     checked = parsed.withColumn("reason", F.when(~F.col("matched"), F.lit("no_match")))
     return _ingest_keep_all(spark, checked)
 

@@ -25,18 +25,36 @@ def read_lines(spark: SparkSession, path: str, dedupe: bool = False) -> DataFram
     """Read a Parquet line table with its declared schema.
 
     ``dedupe`` drops repeated deliveries of the same line. It costs one shuffle
-    on ``(file_name, line_pos)`` with map-side pre-aggregation, so tables that
-    never repeat a row skip it.
+    on the whole row with map-side pre-aggregation, so tables that never
+    repeat a row skip it.
     """
-    df = spark.read.schema(LINE_SCHEMA).parquet(path)
+    df = spread(spark.read.schema(LINE_SCHEMA).parquet(path))
     if dedupe:
         df = distinct_lines(df)
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer partitions than slots.
+
+    A Parquet row group is read by one task, so a small table stored as one
+    row group would be parsed and tokenized by a single thread. A large input
+    already has at least one split per slot and passes through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(file_name, line_pos)``; copies are identical rows."""
-    return df.dropDuplicates(LINE_KEY)
+    """Keep one row per ``(file_name, line_pos)``.
+
+    Copies of a line are identical rows, so removing duplicate rows is the
+    same as keeping one row per key; as a plain distinct it is a hash
+    aggregation on the row, where ``dropDuplicates`` would sort.
+    """
+    return df.distinct()
 
 
 def lines_from_rows(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
