@@ -54,3 +54,14 @@ def index_report(index: DataFrame) -> DataFrame:
         F.transform("postings", lambda p: F.format_string("(%d,%d)", p["line_no"], p["tf"])), ",")
     return index.select("word", F.concat_ws("\t", F.col("word"), F.col("df").cast("string"), postings)
                         .alias("report"))
+
+
+def term_histogram_lookup(tf: DataFrame, words: list[str]) -> DataFrame:
+    """For each given word, a map from term frequency to the number of lines with that tf.
+
+    The word filter reaches below the aggregations; a word that never occurs
+    gives no row.
+    """
+    hist = tf_histogram(tf.where(F.col("word").isin(words)))
+    return hist.groupBy("word").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("tf", "lines")))).alias("histogram"))

@@ -174,6 +174,11 @@ def term_lookup(spark, tables_dir):
     return index.term_lookup(_tf(spark, tables_dir), TERM_LOOKUP_WORDS)
 
 
+def term_histogram_lookup(spark, tables_dir):
+    """tf histograms (tf -> lines) of 'the', 'of' and 'and' as maps."""
+    return index.term_histogram_lookup(_tf(spark, tables_dir), LOOKUP_WORDS)
+
+
 def index_report_lines(spark, tables_dir):
     """The index as tab-separated report lines, one per word.
 

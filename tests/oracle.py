@@ -37,7 +37,10 @@ def normalize(value):
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
+        if all(isinstance(k, str) for k in value):
+            # a DuckDB struct: field values in declaration order
+            return tuple(normalize(v) for v in value.values())
+        return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, float):

@@ -1,30 +1,17 @@
 """Every query with a DuckDB statement of its result, compared at two scales.
 
-``odd`` holds nulls-free but dirty copies of the tables with repeated rows and
+``odd`` holds small dirty copies of the tables with repeated rows and
 keys; ``sf0.01`` is the ordinary small scale.
 """
 
-import inspect
 import os
 
 import pytest
 
-from batchlens.plans import activity, corpus, fleet, movies, streams, weblogs, words
+from batchlens.plans.registry import named_queries
 from tests.oracle import SQL_DIR, assert_same, duck, oracle_sql
 
-MODULES = [corpus, words, weblogs, fleet, movies, activity, streams]
-
-
-def plan_functions():
-    found = {}
-    for mod in MODULES:
-        for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and not name.startswith("_"):
-                found[name] = fn
-    return found
-
-
-PLANS = plan_functions()
+PLANS = named_queries()
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
