@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.parse import field, split_fields, strict_date, strict_int
+from batchlens.operators.relational import merge_latest
 
 VEHICLE_COLUMNS = ["file_name", "line_pos", "vehicle_id", "name", "state", "service_interval"]
 USAGE_COLUMNS = ["file_name", "line_pos", "vehicle_id", "usage_rate", "current_usage", "capture_date"]
@@ -56,6 +57,16 @@ def current_vehicles(vehicles: DataFrame) -> DataFrame:
             .select("vehicle_id", "v.name", "v.state", "v.service_interval"))
 
 
+def merge_vehicles(table: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Merge newly read register lines into a vehicle table keyed by vehicle_id.
+
+    A later register line replaces the stored row; among the new lines the
+    last in (file_name, line_pos) order wins.
+    """
+    return merge_latest(table, registrations, ["vehicle_id"], ["name", "state", "service_interval"],
+                        ["file_name", "line_pos"])
+
+
 def vehicle_usage_join(vehicles: DataFrame, usage: DataFrame) -> DataFrame:
     """Every registration paired with every reading of the same vehicle id.
 

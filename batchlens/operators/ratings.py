@@ -112,6 +112,10 @@ def dedup_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "movie_id", "rating", "rated_at").distinct()
 
 
+RATING_KEY = ["user_id", "movie_id"]
+LATEST_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Per (user, movie) the rating with the greatest rated_at, then the last in file order."""
     latest = F.max_by(F.struct("rating", "rated_at"), F.struct("rated_at", "file_name", "line_pos"))
@@ -119,6 +123,21 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
             .select("user_id", "movie_id", "r.rating", "r.rated_at"))
 
 
+def merge_ratings(table: DataFrame, new_ratings: DataFrame) -> DataFrame:
+    """Merge newly arrived ratings into a ratings table keyed by (user, movie).
+
+    A newer ``rated_at`` replaces the stored rating; among the new ratings the
+    greatest rated_at wins, then the last in file order. A stored rating
+    newer than every arriving one is kept.
+    """
+    old = table.select(*LATEST_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("string").alias("file_name"),
+                       F.lit(None).cast("bigint").alias("line_pos"))
+    new = new_ratings.select(*LATEST_COLUMNS, F.lit(1).alias("_src"), "file_name", "line_pos")
+    latest = F.max_by(F.struct("rating", "rated_at"), F.struct("rated_at", "_src", "file_name", "line_pos"))
+    return (old.unionByName(new).groupBy(*RATING_KEY).agg(latest.alias("r"))
+            .select("user_id", "movie_id", "r.rating", "r.rated_at"))
+
+
 def ratings_per_user(ratings: DataFrame) -> DataFrame:
     """Ratings per user with a rank; at most 6040 users, so the ranking window stays small."""
     counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))

@@ -51,3 +51,21 @@ def query_view(spark: SparkSession, df: DataFrame, view: str, sql: str) -> DataF
     """Register ``df`` as a temporary view and run ``sql`` over it."""
     df.createOrReplaceTempView(view)
     return spark.sql(sql)
+
+
+def merge_latest(table: DataFrame, updates: DataFrame, key: list[str], values: list[str],
+                 order: list[str]) -> DataFrame:
+    """Merge ``updates`` into a table keyed by ``key``: the latest row of each key wins.
+
+    ``table`` holds ``key + values``; ``updates`` holds ``key + values`` and
+    the ``order`` columns. Among a key's updates the greatest ``order`` wins,
+    and any update replaces the row already in the table. The merge is one
+    ``max_by`` aggregation, so a key with many updates combines map-side.
+    """
+    rank = F.struct(F.col("_src"), *[F.col(c) for c in order])
+    old = table.select(*key, *values, F.lit(0).alias("_src"), *[F.lit(None).alias(c) for c in order])
+    new = updates.select(*key, *values, F.lit(1).alias("_src"), *order)
+    latest = F.max_by(F.struct(*values), rank)
+    return (old.unionByName(new, allowMissingColumns=False)
+            .groupBy(*key).agg(latest.alias("_v"))
+            .select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]))

@@ -15,7 +15,7 @@ from batchlens.operators.numbering import number_rows
 
 def token_array(line: Column) -> Column:
     """The kept tokens of a line, in order."""
-    return F.filter(F.split(line, " ", -1), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(line, " ", -1), "")
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:

@@ -206,13 +206,12 @@ def inverted_index_build(spark, tables_dir):
     return spark.read.parquet(f"{out}/index")
 
 
-def run_inverted_index(spark: SparkSession, corpus_path: str, out_dir: str,
-                       lookup: list[str]) -> DataFrame:
-    """Write the index of ``corpus_path`` to ``out_dir/index`` and return the lookup of ``lookup``.
+def run_inverted_index(spark: SparkSession, corpus_path: str, out_dir: str, lookup: list[str]) -> None:
+    """Write the index of ``corpus_path`` to ``out_dir/index`` and the entries of ``lookup`` to ``out_dir/lookup``.
 
-    The lookup reads the written index, so it filters stored rows instead of
-    recomputing the postings; an absent word returns no row.
+    The lookup filters the written index (a pushed-down Parquet filter)
+    instead of recomputing postings; an absent word simply has no row.
     """
     lines = tokens.numbered_lines(read_lines(spark, corpus_path))
     write_table(index.inverted_index(index.term_frequency(lines)), f"{out_dir}/index")
-    return spark.read.parquet(f"{out_dir}/index").where(F.col("word").isin(lookup))
+    write_table(spark.read.parquet(f"{out_dir}/index").where(F.col("word").isin(lookup)), f"{out_dir}/lookup")

@@ -40,8 +40,21 @@ def ingest_usage(spark, tables_dir):
 
 
 def current_vehicles(spark, tables_dir):
-    """The vehicle table keyed by id, later register lines replacing earlier ones."""
-    return fleet.current_vehicles(valid_vehicles(spark, tables_dir))
+    """The vehicle table keyed by id, later register lines replacing earlier ones.
+
+    The register is merged into an empty vehicle table stored under the shared
+    folder (:func:`run_vehicle_merge`); the merged table is read back.
+    """
+    out = new_output_dir(spark, "vehicles")
+    empty = spark.createDataFrame([], "vehicle_id bigint, name string, state string, service_interval int")
+    write_table(empty, f"{out}/v0")
+    return run_vehicle_merge(spark, f"{out}/v0", valid_vehicles(spark, tables_dir), f"{out}/v1")
+
+
+def run_vehicle_merge(spark: SparkSession, table_dir: str, registrations: DataFrame, new_dir: str) -> DataFrame:
+    """Merge register lines into the vehicle table at ``table_dir``, writing the new version to ``new_dir``."""
+    write_table(fleet.merge_vehicles(spark.read.parquet(table_dir), registrations), new_dir)
+    return spark.read.parquet(new_dir)
 
 
 def vehicle_usage_join(spark, tables_dir):

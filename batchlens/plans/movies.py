@@ -66,10 +66,20 @@ def dedup_ratings(spark, tables_dir):
 
 
 def latest_ratings(spark, tables_dir):
-    """The ratings table keyed by (user, movie), later ratings replacing earlier ones."""
+    """The ratings table keyed by (user, movie), later ratings replacing earlier ones.
+
+    The valid ratings are merged into an empty ratings table stored under the
+    shared folder (:func:`run_rating_merge`); the merged table is read back.
+    """
     out = new_output_dir(spark, "latest-ratings")
-    write_table(r.latest_ratings(valid_ratings(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    write_table(spark.createDataFrame([], "user_id int, movie_id int, rating int, rated_at bigint"), f"{out}/v0")
+    return run_rating_merge(spark, f"{out}/v0", valid_ratings(spark, tables_dir), f"{out}/v1")
+
+
+def run_rating_merge(spark: SparkSession, table_dir: str, new_ratings: DataFrame, new_dir: str) -> DataFrame:
+    """Merge ``new_ratings`` into the ratings table at ``table_dir``, writing the new version to ``new_dir``."""
+    write_table(r.merge_ratings(spark.read.parquet(table_dir), new_ratings), new_dir)
+    return spark.read.parquet(new_dir)
 
 
 def ratings_per_user(spark, tables_dir):

@@ -139,3 +139,23 @@ def test_log_traffic_pools_unmatched_and_anonymous_lines(spark):
     assert first.event_time == dt.datetime(2013, 1, 18, 6, 56, 7)
     report = {r.report for r in weblogs.report_lines(weblogs.log_traffic(weblogs.traffic_key(parsed))).collect()}
     assert "(null,null,null)\tbytes=100\tn=4" in report
+
+
+def test_incremental_merges_equal_one_pass(spark, test_data_dir):
+    import os
+    from batchlens.plans import fleet as fleet_plans, movies as movie_plans
+    from tests.oracle import rows_of_spark
+    d = os.path.join(test_data_dir, "sf0.01")
+    rated = movie_plans.valid_ratings(spark, d)
+    files = sorted(r.file_name for r in rated.select("file_name").distinct().collect())
+    cut = files[len(files) // 2]
+    first, second = rated.where(f"file_name < '{cut}'"), rated.where(f"file_name >= '{cut}'")
+    empty = spark.createDataFrame([], "user_id int, movie_id int, rating int, rated_at bigint")
+    merged = ratings.merge_ratings(ratings.merge_ratings(empty, first), second)
+    assert rows_of_spark(merged) == rows_of_spark(ratings.latest_ratings(rated))
+
+    reg = fleet_plans.valid_vehicles(spark, d)
+    half = reg.where("line_pos < 75"), reg.where("line_pos >= 75")
+    empty_v = spark.createDataFrame([], "vehicle_id bigint, name string, state string, service_interval int")
+    merged_v = fleet.merge_vehicles(fleet.merge_vehicles(empty_v, half[0]), half[1])
+    assert rows_of_spark(merged_v) == rows_of_spark(fleet.current_vehicles(reg))
