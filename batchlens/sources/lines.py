@@ -28,22 +28,40 @@ def read_lines(spark: SparkSession, path: str, dedupe: bool = False) -> DataFram
     on the whole row with map-side pre-aggregation, so tables that never
     repeat a row skip it.
     """
-    df = spread(spark.read.schema(LINE_SCHEMA).parquet(path))
+    df = spread(spark.read.schema(LINE_SCHEMA).parquet(path), key=path)
     if dedupe:
         df = distinct_lines(df)
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer partitions than slots.
+# Fewest rows worth a task of their own when a small scan is spread.
+MIN_ROWS_PER_TASK = 1000
 
-    A Parquet row group is read by one task, so a small table stored as one
-    row group would be parsed and tokenized by a single thread. A large input
-    already has at least one split per slot and passes through unchanged.
+_SCAN_SHAPE: dict[tuple[int, str], tuple[int, int]] = {}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan over more tasks when it has fewer splits than it deserves.
+
+    A Parquet row group is read by one task, so a table stored as one row
+    group would be parsed and tokenized by a single thread. The scan is
+    spread to ``min(task slots, rows / MIN_ROWS_PER_TASK)`` partitions: a
+    large input already has more splits and passes through unchanged, and a
+    tiny table on a large cluster does not become thousands of empty tasks.
+    The split count and the row count (read from Parquet metadata) are
+    remembered per session and ``key`` (the table path).
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    sc = df.sparkSession.sparkContext
+    cache_key = (id(sc), key) if key else None
+    shape = _SCAN_SHAPE.get(cache_key) if cache_key else None
+    if shape is None:
+        shape = (df.rdd.getNumPartitions(), df.count())
+        if cache_key:
+            _SCAN_SHAPE[cache_key] = shape
+    splits, rows = shape
+    target = min(sc.defaultParallelism, max(1, rows // MIN_ROWS_PER_TASK))
+    if splits < target:
+        return df.repartition(target)
     return df
 
 
