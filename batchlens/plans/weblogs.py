@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import weblogs
-from batchlens.plans.common import ingest_checked
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import distinct_lines, read_lines
 from batchlens.sources.sinks import write_text_lines

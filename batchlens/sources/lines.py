@@ -9,7 +9,6 @@ line; ``read_lines(..., dedupe=True)`` keeps one of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINE_SCHEMA = T.StructType([

@@ -62,3 +62,13 @@ def _path_part(folder: str) -> str:
     if not path.startswith("/"):
         path = os.path.abspath(path)
     return path.rstrip("/")
+
+
+def ingest_text_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Read a text folder with :func:`read_text_files` and write it as a Parquet line table.
+
+    The table goes to a new folder (the write fails if it exists) and is
+    returned as read back from there.
+    """
+    read_text_files(spark, folder).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)

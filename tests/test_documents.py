@@ -3,8 +3,6 @@
 import datetime as dt
 import gzip
 import json
-import os
-import tempfile
 
 import pytest
 
