@@ -29,16 +29,34 @@ ACCESS_LOG_COLUMNS = ["file_name", "line_pos", "matched", "ip", "identd", "user"
                       "request", "status", "bytes", "referer", "agent"]
 
 
+# The whole line rewritten as its nine groups joined by newlines (see parse_access_log).
+LOG_REWRITE = LOG_PATTERN + r"(?s:.*)\z"
+LOG_GROUPS_JOINED = "\n".join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
+
+
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Typed fields of every line; unmatched lines have ``matched`` false and null fields."""
+    """Typed fields of every line; unmatched lines have ``matched`` false and null fields.
+
+    One regular-expression pass per line: ``regexp_replace`` rewrites a
+    matching line into its nine groups joined by ``\n`` and leaves any other
+    line unchanged, so a line matched exactly when the rewrite changed it, and
+    ``split`` recovers the groups. A physical line holds no ``\n``, so no
+    group can contain the separator; a value that does hold one (not a
+    physical line) is parsed group by group instead.
+    """
     line = F.col("line")
-    matched = line.rlike(LOG_PATTERN)
-    group = {name: F.when(matched, F.regexp_extract(line, LOG_PATTERN, i + 1))
+    rewritten = lines.select("file_name", "line_pos", "line",
+                             F.regexp_replace(line, LOG_REWRITE, LOG_GROUPS_JOINED).alias("_groups"))
+    single = F.instr(line, "\n") == 0
+    matched = F.when(single, F.col("_groups") != line).otherwise(line.rlike(LOG_PATTERN))
+    parts = F.split(F.col("_groups"), "\n", -1)
+    group = {name: F.when(matched, F.when(single, F.get(parts, i))
+                          .otherwise(F.regexp_extract(line, LOG_PATTERN, i + 1)))
              for i, name in enumerate(LOG_FIELDS)}
     raw_bytes = group["bytes"]
     byte_count = (F.when(raw_bytes.rlike(r"^-+\z"), F.lit(0).cast("bigint"))
                   .when(raw_bytes.rlike(r"^[0-9]+\z"), raw_bytes.try_cast("bigint")))
-    return lines.select(
+    return rewritten.select(
         "file_name", "line_pos", "line",
         matched.alias("matched"),
         group["ip"].alias("ip"), group["identd"].alias("identd"), group["user"].alias("user"),

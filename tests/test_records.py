@@ -159,3 +159,12 @@ def test_incremental_merges_equal_one_pass(spark, test_data_dir):
     empty_v = spark.createDataFrame([], "vehicle_id bigint, name string, state string, service_interval int")
     merged_v = fleet.merge_vehicles(fleet.merge_vehicles(empty_v, half[0]), half[1])
     assert rows_of_spark(merged_v) == rows_of_spark(fleet.current_vehicles(reg))
+
+
+def test_log_parse_with_trailing_return_and_embedded_newline(spark):
+    df = lines_from_rows(spark, [("a.log", 0, LOG_B + "\r"), ("a.log", 1, LOG_B + " tail\nnext"),
+                                 ("a.log", 2, "x\n" + LOG_B)])
+    got = {r.line_pos: (r.matched, r.agent, r.bytes) for r in weblogs.parse_access_log(df).collect()}
+    assert got[0] == (True, "Mozilla/4.0 (compatible)", 306)
+    assert got[1] == (True, "Mozilla/4.0 (compatible)", 306)
+    assert got[2] == (False, None, None)
