@@ -168,3 +168,18 @@ def test_log_parse_with_trailing_return_and_embedded_newline(spark):
     assert got[0] == (True, "Mozilla/4.0 (compatible)", 306)
     assert got[1] == (True, "Mozilla/4.0 (compatible)", 306)
     assert got[2] == (False, None, None)
+
+
+def test_bad_line_policies(spark):
+    import pytest
+    from batchlens.operators.validation import apply_policy
+    parsed = ratings.parse_ratings(lines(spark, "1::1::5::1", "1::1::9::1", "x"))
+    cols = ratings.RATING_COLUMNS
+    assert apply_policy(parsed, cols, "drop").count() == 1
+    flagged = {r.line_pos: r.reason for r in apply_policy(parsed, cols, "flag").collect()}
+    assert flagged == {0: None, 1: "rating_out_of_range", 2: "malformed"}
+    with pytest.raises(Exception, match="rating_out_of_range|malformed"):
+        apply_policy(parsed, cols, "fail").select("user_id").collect()
+    assert apply_policy(ratings.parse_ratings(lines(spark, "1::1::5::1")), cols, "fail").count() == 1
+    with pytest.raises(ValueError):
+        apply_policy(parsed, cols, "ignore")
