@@ -9,7 +9,7 @@ converted afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,17 +88,22 @@ def head_rows(events: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` smallest distinct event ids by numeric value, one row each.
 
     Ids are decimal digit strings, so ordering by (length without leading
-    zeros, text) is numeric order for any length. The dense-rank filter plans as
-    a window group limit: each partition keeps only its own ``n`` smallest ids
-    before the single small final window, so no full shuffle or sort happens.
+    zeros, digits) is numeric order for any length; ids of equal value
+    written differently ("11", "011") are distinct ids, ordered by their text. The smallest ids come from
+    a distinct, whose map-side combine collapses copies of an id, followed by
+    a top-n; those at most ``n`` ids are broadcast back to the events, and one
+    row per id (the first in file order) is chosen with a ``min_by``
+    aggregate, so even an id repeated across a large share of the rows never
+    gathers its copies in one task.
     """
     digits = F.regexp_replace(F.col("event_id"), r"^0+(?=.)", "")
-    keyed = events.where(F.col("event_id").isNotNull()).withColumns(
-        {"_len": F.length(digits), "_digits": digits})
-    top = keyed.withColumn("_r", F.dense_rank().over(Window.orderBy("_len", "_digits"))).where(F.col("_r") <= n)
-    first = Window.partitionBy("event_id").orderBy("file_name", "line_pos")
-    return (top.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1)
-            .select("event_id", "event_type", "created_at", "actor"))
+    keyed = events.where(F.col("event_id").isNotNull()).withColumns({"_len": F.length(digits), "_digits": digits})
+    smallest = (keyed.select("_len", "_digits", "event_id").distinct()
+                .orderBy("_len", "_digits", "event_id").limit(n).select("event_id"))
+    chosen = keyed.join(F.broadcast(smallest), "event_id")
+    first = F.min_by(F.struct("event_type", "created_at", "actor"), F.struct("file_name", "line_pos"))
+    return (chosen.groupBy("event_id").agg(first.alias("e"))
+            .select("event_id", "e.event_type", "e.created_at", "e.actor"))
 
 
 def inferred_fields(schema: T.StructType, prefix: str = "") -> list[tuple[str, str, bool]]:

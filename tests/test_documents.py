@@ -113,3 +113,10 @@ def test_writers_refuse_existing_folders(spark, tmp_path):
     write_table(df, str(tmp_path / "p"))
     with pytest.raises(Exception):
         write_table(df, str(tmp_path / "p"))
+
+
+def test_head_rows_keeps_differently_written_ids_apart(spark):
+    rows = [("e", i, event(v)) for i, v in enumerate(["011", "11", "9", "100", "011", "12", "0"])]
+    ev = activity.valid_events(activity.parse_events(lines_from_rows(spark, rows)))
+    got = sorted(r.event_id for r in activity.head_rows(ev, 4).collect())
+    assert got == sorted(["0", "9", "011", "11"])
