@@ -51,14 +51,17 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     remembered per session and ``key`` (the table path).
     """
     sc = df.sparkSession.sparkContext
+    slots = sc.defaultParallelism
     cache_key = (id(sc), key) if key else None
     shape = _SCAN_SHAPE.get(cache_key) if cache_key else None
     if shape is None:
-        shape = (df.rdd.getNumPartitions(), df.count())
+        splits = df.rdd.getNumPartitions()
+        # Only a scan with fewer splits than slots needs its row count.
+        shape = (splits, df.count() if splits < slots else 0)
         if cache_key:
             _SCAN_SHAPE[cache_key] = shape
     splits, rows = shape
-    target = min(sc.defaultParallelism, max(1, rows // MIN_ROWS_PER_TASK))
+    target = min(slots, max(1, rows // MIN_ROWS_PER_TASK))
     if splits < target:
         return df.repartition(target)
     return df
