@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from batchlens.operators import activity, forum
+from batchlens.operators.relational import head_rows as first_rows
 from batchlens.plans.common import ingest_checked
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
@@ -92,6 +93,12 @@ def ingest_posts(spark, tables_dir):
     return ingest_checked(spark, _forum(spark, tables_dir, forum.POSTS), forum.POSTS.columns, "posts")
 
 
+def forum_post_preview(spark, tables_dir):
+    """The five valid posts with the smallest ids (ties by file and line), as a preview of the dump."""
+    posts = forum.valid_rows(_forum(spark, tables_dir, forum.POSTS), forum.POSTS)
+    return first_rows(posts, 5, "id", "file_name", "line_pos")
+
+
 def ingest_forum_users(spark, tables_dir):
     """Typed forum user profiles; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.USERS), forum.USERS.columns, "forum-users")
