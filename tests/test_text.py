@@ -96,3 +96,9 @@ def test_anagram_groups_from_word_list(spark):
     assert groups == {"eilnst": ["enlist", "listen", "silent"], "eilv": ["evil", "vile"]}
     joined = {r.key: r.words_joined for r in anagrams.joined_groups(anagrams.anagram_groups(words, 3)).collect()}
     assert joined == {"eilnst": "enlist listen silent"}
+
+
+def test_anagram_keys_sort_whole_code_points(spark):
+    words = spark.createDataFrame([("a😀b",), ("b😀a",), ("ﬁ😀",), ("😀ﬁ",), ("é",), ("é",)], "word string")
+    groups = {r.key: r.words for r in anagrams.anagram_groups(words, 2).collect()}
+    assert groups == {"ab😀": ["a😀b", "b😀a"], "ﬁ😀": ["ﬁ😀", "😀ﬁ"]}
