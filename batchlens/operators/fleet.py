@@ -80,11 +80,15 @@ def vehicle_usage_join(vehicles: DataFrame, usage: DataFrame) -> DataFrame:
 
 
 def forecast_dates(capture_date, interval, rate, count: int = FORECASTS):
-    """``count`` dates ``capture_date + i * step`` days, step = interval / rate truncated; null for rate 0."""
+    """``count`` dates ``capture_date + i * step`` days, step = interval / rate truncated; null for rate 0.
+
+    The day offsets are computed in 64 bits; an offset or date beyond the
+    representable range gives a null date instead of failing the job.
+    """
     whole = F.expr(f"{interval} div nullif({rate}, 0)")
     return F.when(F.col(rate) != 0, F.transform(
         F.sequence(F.lit(1), F.lit(count)),
-        lambda i: F.date_add(F.col(capture_date), (i.cast("bigint") * whole).cast("int"))))
+        lambda i: F.try_add(F.col(capture_date), (i.cast("bigint") * whole).try_cast("int"))))
 
 
 def service_forecast(joined: DataFrame) -> DataFrame:

@@ -183,3 +183,17 @@ def test_bad_line_policies(spark):
     assert apply_policy(ratings.parse_ratings(lines(spark, "1::1::5::1")), cols, "fail").count() == 1
     with pytest.raises(ValueError):
         apply_policy(parsed, cols, "ignore")
+
+
+def test_forecast_with_huge_interval_does_not_fail(spark):
+    vehicles = fleet.valid(fleet.parse_vehicles(lines(spark, "1,a,b,2000000000", "2,a,b,-10")), fleet.VEHICLE_COLUMNS)
+    usage = fleet.valid(fleet.parse_usage(lines(spark, "1,1,0,2025-01-01", "2,3,0,2025-01-10")), fleet.USAGE_COLUMNS)
+    forecast = fleet.service_forecast(fleet.vehicle_usage_join(vehicles, usage))
+    out = {r.vehicle_id: r.forecast for r in forecast.where("vehicle_id = 2").collect()}
+    assert out[2] == [dt.date(2025, 1, 7), dt.date(2025, 1, 4), dt.date(2025, 1, 1), dt.date(2024, 12, 29),
+                      dt.date(2024, 12, 26)]
+    # Dates far beyond year 9999 are kept by Spark; offsets beyond the int range become null.
+    huge = forecast.where("vehicle_id = 1").selectExpr(
+        "year(forecast[0]) > 9999 AS far", "forecast[1] IS NULL AS second_null",
+        "forecast[4] IS NULL AS last_null").first()
+    assert tuple(huge) == (True, True, True)
