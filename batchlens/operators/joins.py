@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count of a side that is broadcast after its size was checked.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "inner",

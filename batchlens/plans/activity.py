@@ -26,15 +26,16 @@ def ingest_activity_events(spark, tables_dir):
     return ingest_checked(spark, _events(spark, tables_dir), activity.EVENT_COLUMNS, "activity")
 
 
-def infer_activity_schema(spark, tables_dir):
+def infer_activity_schema(spark, tables_dir, sampling_ratio: float = 1.0):
     """The schema Spark infers from the event lines, one row per leaf field.
 
     The lines are written as a JSON-lines folder and read back with schema
-    inference over every line, which is a distributed pass on the executors.
+    inference, a distributed pass on the executors over every line (or the
+    ``sampling_ratio`` share of them).
     """
     out = new_output_dir(spark, "activity-json")
     write_text_lines(read_lines(spark, table_path(tables_dir, "activity_json")), "line", out)
-    schema = spark.read.option("samplingRatio", "1.0").json(out).schema
+    schema = spark.read.option("samplingRatio", str(sampling_ratio)).json(out).schema
     fields = T.StructType([T.StructField("field", T.StringType()), T.StructField("data_type", T.StringType()),
                            T.StructField("nullable", T.BooleanType())])
     return spark.createDataFrame(activity.inferred_fields(schema), fields)
