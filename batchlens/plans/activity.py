@@ -1,12 +1,11 @@
-"""Queries over activity events (``activity_json``) and forum dumps (``forum_dump``)."""
+"""Queries over code-hosting activity events (``activity_json``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from batchlens.operators import activity, forum
-from batchlens.operators.relational import head_rows as first_rows
+from batchlens.operators import activity
 from batchlens.plans.common import ingest_checked
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
@@ -68,38 +67,3 @@ def name_handles(spark, tables_dir):
 def head_rows(spark, tables_dir):
     """The first five events by numeric id."""
     return activity.head_rows(events(spark, tables_dir))
-
-
-def _forum(spark: SparkSession, tables_dir: str, dump: forum.Dump) -> DataFrame:
-    return forum.parse_dump(read_lines(spark, table_path(tables_dir, "forum_dump")), dump)
-
-
-def xml_row_filter(spark, tables_dir):
-    """Only the row element lines of the forum dumps."""
-    return forum.row_lines(read_lines(spark, table_path(tables_dir, "forum_dump")))
-
-
-def ingest_badges(spark, tables_dir):
-    """Typed badges; invalid rows go to the quarantine."""
-    return ingest_checked(spark, _forum(spark, tables_dir, forum.BADGES), forum.BADGES.columns, "badges")
-
-
-def ingest_comments(spark, tables_dir):
-    """Typed comments with defaults; invalid rows go to the quarantine."""
-    return ingest_checked(spark, _forum(spark, tables_dir, forum.COMMENTS), forum.COMMENTS.columns, "comments")
-
-
-def ingest_posts(spark, tables_dir):
-    """Typed posts with defaults; invalid rows go to the quarantine."""
-    return ingest_checked(spark, _forum(spark, tables_dir, forum.POSTS), forum.POSTS.columns, "posts")
-
-
-def forum_post_preview(spark, tables_dir):
-    """The five valid posts with the smallest ids (ties by file and line), as a preview of the dump."""
-    posts = forum.valid_rows(_forum(spark, tables_dir, forum.POSTS), forum.POSTS)
-    return first_rows(posts, 5, "id", "file_name", "line_pos")
-
-
-def ingest_forum_users(spark, tables_dir):
-    """Typed forum user profiles; invalid rows go to the quarantine."""
-    return ingest_checked(spark, _forum(spark, tables_dir, forum.USERS), forum.USERS.columns, "forum-users")

@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchlens.plans import activity, corpus, fleet, movies, streams, weblogs, words
+from batchlens.plans import activity, corpus, fleet, forum, movies, streams, weblogs, words
 
-_MODULES = [corpus, words, weblogs, fleet, movies, activity, streams]
+_MODULES = [corpus, words, weblogs, fleet, movies, activity, forum, streams]
 _HELPERS = {"corpus", "numbered", "word_list", "medal_lines", "access_lines", "events", "valid_vehicles",
             "valid_usage", "valid_ratings", "valid_movies", "valid_viewers", "ingest_checked"}
 
