@@ -102,3 +102,13 @@ def test_anagram_keys_sort_whole_code_points(spark):
     words = spark.createDataFrame([("a😀b",), ("b😀a",), ("ﬁ😀",), ("😀ﬁ",), ("é",), ("é",)], "word string")
     groups = {r.key: r.words for r in anagrams.anagram_groups(words, 2).collect()}
     assert groups == {"ab😀": ["a😀b", "b😀a"], "ﬁ😀": ["ﬁ😀", "😀ﬁ"]}
+
+
+def test_looking_up_absent_words_returns_nothing(spark):
+    numbered = tokens.numbered_lines(lines_from_rows(spark, TWO_LINES))
+    tf = index.term_frequency(numbered)
+    assert index.term_lookup(tf, ["nothere", "If"]).count() == 0
+    found = index.term_lookup(tf, ["you", "nothere"]).collect()
+    assert [(r.word, r.df) for r in found] == [("you", 2)]
+    hist = {r.word: r.histogram for r in index.term_histogram_lookup(tf, ["do", "nothere"]).collect()}
+    assert hist == {"do": {1: 1, 2: 1}}
