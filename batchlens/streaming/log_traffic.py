@@ -22,11 +22,25 @@ KEY = ["ip", "user", "request"]
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
           file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-          available_now: bool = True) -> StreamingQuery:
-    """Start the job; with ``available_now`` it processes what has arrived and stops."""
+          available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
+    """Start the job; with ``available_now`` it processes what has arrived and stops.
+
+    By default every line key ever seen stays in the dedupe state, so a file
+    delivered again at any later time adds nothing. ``redelivery_horizon``
+    (for example ``"2 days"``) bounds that state instead: copies are
+    remembered for that long after their first arrival, and a copy arriving
+    later would be counted again.
+    """
     use_disk_state(spark)
     lines = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    keyed = weblogs.traffic_key(weblogs.parse_access_log(lines)).dropDuplicates(LINE_KEY)
+    keyed = weblogs.traffic_key(weblogs.parse_access_log(lines))
+    if redelivery_horizon:
+        keyed = (keyed.withColumn("_arrived", F.current_timestamp())
+                 .withWatermark("_arrived", redelivery_horizon)
+                 .dropDuplicatesWithinWatermark(LINE_KEY)
+                 .drop("_arrived"))
+    else:
+        keyed = keyed.dropDuplicates(LINE_KEY)
     totals = keyed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes"))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)

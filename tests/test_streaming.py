@@ -58,3 +58,18 @@ def test_rating_ingest_resumes_without_duplicates(spark, test_data_dir, tmp_path
     rejected = rating_ingest.quarantine(spark, out)
     assert rejected.count() == parsed.where("reason is not null").count()
     assert rejected.where("reason is null or line is null").count() == 0
+
+
+def test_log_traffic_with_a_redelivery_horizon(spark, test_data_dir, tmp_path):
+    table = read_lines(spark, os.path.join(test_data_dir, "sf0.01", "access_log.parquet"))
+    parts = split_into_files(spark, table, str(tmp_path / "parts"), 2)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    move_files(parts[0], inbox, "a")
+    log_traffic.start(spark, str(inbox), out, ck, redelivery_horizon="1 day").awaitTermination()
+    move_files(parts[1], inbox, "b")
+    move_files(parts[0], inbox, "again")
+    log_traffic.start(spark, str(inbox), out, ck, redelivery_horizon="1 day").awaitTermination()
+    want = weblogs.log_traffic(weblogs.traffic_key(weblogs.parse_access_log(table)))
+    assert rows_of_spark(log_traffic.current_totals(spark, out)) == rows_of_spark(want)
