@@ -156,10 +156,24 @@ def five_star_counts(ratings: DataFrame, stars: int = 5) -> DataFrame:
     return rank_bounded(counts, [F.col("five_stars").desc(), F.col("movie_id")], "rank")
 
 
+_LOW32 = (1 << 32) - 1
+
+
 def favourite_movie(ratings: DataFrame) -> DataFrame:
-    """Each user's highest-rated movie, ties to the smallest movie id (a map-side aggregate)."""
-    best = F.min_by(F.struct("movie_id", "rating"), F.struct((-F.col("rating")).alias("neg"), F.col("movie_id")))
-    return ratings.groupBy("user_id").agg(best.alias("b")).select("user_id", "b.movie_id", "b.rating")
+    """Each user's highest-rated movie, ties to the smallest movie id.
+
+    Rating and movie id (both validated, non-negative ints) are packed into
+    one long, ``rating * 2^32 + (2^32 - 1 - movie_id)``, whose maximum is the
+    highest rating with the smallest movie id. A plain ``max`` over a long is a
+    code-generated hash aggregate that combines map-side, so a user with a
+    large share of all ratings stays cheap and no partition is sorted.
+    """
+    packed = (F.col("rating").cast("bigint") * F.lit(1 << 32)) + (F.lit(_LOW32) - F.col("movie_id").cast("bigint"))
+    best = ratings.groupBy("user_id").agg(F.max(packed).alias("_best"))
+    return best.select(
+        "user_id",
+        (F.lit(_LOW32) - F.col("_best").bitwiseAND(F.lit(_LOW32))).cast("int").alias("movie_id"),
+        F.shiftright(F.col("_best"), 32).cast("int").alias("rating"))
 
 
 def _per_user_movie(ratings: DataFrame) -> DataFrame:
