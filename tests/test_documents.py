@@ -120,3 +120,20 @@ def test_head_rows_keeps_differently_written_ids_apart(spark):
     ev = activity.valid_events(activity.parse_events(lines_from_rows(spark, rows)))
     got = sorted(r.event_id for r in activity.head_rows(ev, 4).collect())
     assert got == sorted(["0", "9", "011", "11"])
+
+
+def test_raw_json_and_xml_folders(spark, tmp_path):
+    folder = tmp_path / "raw"
+    (folder / "events").mkdir(parents=True)
+    (folder / "dump1").mkdir()
+    with gzip.open(folder / "events" / "a.json.gz", "wt", encoding="utf-8") as fh:
+        fh.write(event(5, actor_attributes=ATTRS) + "\n" + "{broken\n")
+    # Made-up dump rows.
+    (folder / "dump1" / "Badges.xml").write_text(
+        '<?xml version="1.0" encoding="utf-8"?>\n<badges>\n  <row Id="1" UserId="2" Name="Critic" />\n</badges>\n')
+    lines = read_text_files(spark, str(folder))
+    ev = activity.valid_events(activity.parse_events(lines))
+    assert [(r.file_name, r.line_pos, r.event_id) for r in ev.collect()] == [("events/a.json", 0, "5")]
+    badges = forum.valid_rows(forum.parse_dump(lines, forum.BADGES), forum.BADGES)
+    assert [(r.file_name, r.line_pos, r.id, r.name, r.user_id) for r in badges.collect()] == \
+        [("dump1/Badges.xml", 2, 1, "Critic", 2)]
