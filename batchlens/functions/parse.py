@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^-?[0-9]+\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-ISO_MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
+ISO_MILLIS_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{3})\z"
 
 
 def strict_int(text: Column, type_name: str = "int") -> Column:
@@ -40,9 +40,17 @@ def strict_date(text: Column) -> Column:
 
 
 def iso_millis_ntz(text: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.SSS`` without zone, as a TIMESTAMP_NTZ; null otherwise."""
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))
-    return F.when(text.rlike(ISO_MILLIS_TEXT), parsed.cast("timestamp_ntz"))
+    """``yyyy-MM-ddTHH:mm:ss.SSS`` without zone, as a TIMESTAMP_NTZ; null otherwise.
+
+    The value is built from its fields, so no session time zone is involved
+    (a wall-clock time inside a daylight-saving gap stays as written), and an
+    impossible date or time gives null.
+    """
+    def part(i, type_name):
+        return F.regexp_extract(text, ISO_MILLIS_TEXT, i).cast(type_name)
+    built = F.try_make_timestamp_ntz(part(1, "int"), part(2, "int"), part(3, "int"), part(4, "int"),
+                                     part(5, "int"), part(6, "decimal(8,6)"))
+    return F.when(text.rlike(ISO_MILLIS_TEXT), built)
 
 
 def trim_control(text: Column) -> Column:

@@ -137,3 +137,16 @@ def test_raw_json_and_xml_folders(spark, tmp_path):
     badges = forum.valid_rows(forum.parse_dump(lines, forum.BADGES), forum.BADGES)
     assert [(r.file_name, r.line_pos, r.id, r.name, r.user_id) for r in badges.collect()] == \
         [("dump1/Badges.xml", 2, 1, "Critic", 2)]
+
+
+def test_forum_times_do_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from batchlens.functions.parse import iso_millis_ntz
+    df = spark.createDataFrame([("2025-03-09T02:30:00.000",), ("2025-02-30T01:00:00.000",),
+                                ("2025-01-16T24:00:00.000",)], "s string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.t for r in df.select(iso_millis_ntz(F.col("s")).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2025, 3, 9, 2, 30), None, None]
