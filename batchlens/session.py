@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "batchlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs expect.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -30,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "batchlens",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -8,6 +8,7 @@ line; ``read_lines(..., dedupe=True)`` keeps one of them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,8 +46,9 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     A Parquet row group is read by one task, so a table stored as one row
     group would be parsed and tokenized by a single thread. The scan is
     spread to ``min(task slots, rows / MIN_ROWS_PER_TASK)`` partitions: a
-    large input already has more splits and passes through unchanged, and a
-    tiny table on a large cluster does not become thousands of empty tasks.
+    large input already has more splits and passes through unchanged (and is
+    never cached), and a tiny table on a large cluster does not become
+    thousands of empty tasks.
     The split count and the row count (read from Parquet metadata) are
     remembered per session and ``key`` (the table path).
     """
@@ -63,7 +65,13 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     splits, rows = shape
     target = min(slots, max(1, rows // MIN_ROWS_PER_TASK))
     if splits < target:
-        return df.repartition(target)
+        # The spread rows are kept in Spark's cache (memory, spilling to disk).
+        # A cached relation is a boundary the optimizer does not push filters
+        # through: pushed below the exchange, a filter on parsed fields would
+        # run the whole parse in the single scan task again. Identical reads
+        # later in the session reuse the cached rows; lost blocks are
+        # recomputed from the scan.
+        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
     return df
 
 
