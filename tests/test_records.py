@@ -197,3 +197,17 @@ def test_forecast_with_huge_interval_does_not_fail(spark):
         "year(forecast[0]) > 9999 AS far", "forecast[1] IS NULL AS second_null",
         "forecast[4] IS NULL AS last_null").first()
     assert tuple(huge) == (True, True, True)
+
+
+def test_quarantine_folder_holds_rejected_lines_with_reasons(spark, tmp_path):
+    import pytest
+    from batchlens.sources.sinks import read_rejected, read_valid, write_checked
+    parsed = ratings.parse_ratings(lines(spark, "1::1::5::1", "1::1::9::1", "x", "2::3::4::5"))
+    out = str(tmp_path / "ratings")
+    write_checked(parsed, out, ratings.RATING_COLUMNS)
+    valid = sorted((r.user_id, r.movie_id) for r in read_valid(spark, out, ratings.RATING_COLUMNS).collect())
+    assert valid == [(1, 1), (2, 3)]
+    rejected = sorted((r.line_pos, r.line, r.reason) for r in read_rejected(spark, out).collect())
+    assert rejected == [(1, "1::1::9::1", "rating_out_of_range"), (2, "x", "malformed")]
+    with pytest.raises(Exception):
+        write_checked(parsed, out, ratings.RATING_COLUMNS)
