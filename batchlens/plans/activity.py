@@ -16,16 +16,16 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.parse_events(read_lines(spark, table_path(tables_dir, "activity_json")))
 
 
-def events(spark, tables_dir):
+def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.valid_events(_events(spark, tables_dir))
 
 
-def ingest_activity_events(spark, tables_dir):
+def ingest_activity_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed nested events; lines that are not one JSON object go to the quarantine."""
     return ingest_checked(spark, _events(spark, tables_dir), activity.EVENT_COLUMNS, "activity")
 
 
-def infer_activity_schema(spark, tables_dir, sampling_ratio: float = 1.0):
+def infer_activity_schema(spark: SparkSession, tables_dir: str, sampling_ratio: float = 1.0) -> DataFrame:
     """The schema Spark infers from the event lines, one row per leaf field.
 
     The lines are written as a JSON-lines folder and read back with schema
@@ -40,30 +40,30 @@ def infer_activity_schema(spark, tables_dir, sampling_ratio: float = 1.0):
     return spark.createDataFrame(activity.inferred_fields(schema), fields)
 
 
-def actor_profiles(spark, tables_dir):
+def actor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The actor attribute fields of every event."""
     return activity.actor_profiles(events(spark, tables_dir))
 
 
-def actor_blogs(spark, tables_dir):
+def actor_blogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The activity job: actor name and blog per event, written as text part files."""
     blogs = activity.actor_blogs(events(spark, tables_dir))
     write_text_lines(activity.blog_lines(blogs), "value", new_output_dir(spark, "actor-blogs"))
     return blogs
 
 
-def repo_organizations(spark, tables_dir):
+def repo_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repository organization of every event that has one."""
     return activity.repo_organizations(events(spark, tables_dir))
 
 
-def name_handles(spark, tables_dir):
+def name_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actor display names with handles, written to a new folder."""
     out = new_output_dir(spark, "name-handles")
     write_table(activity.name_handles(events(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
-def head_rows(spark, tables_dir):
+def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five events by numeric id."""
     return activity.head_rows(events(spark, tables_dir))

@@ -32,107 +32,107 @@ def _tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.term_frequency(numbered(spark, tables_dir))
 
 
-def numbered_lines(spark, tables_dir):
+def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every corpus line with a dense 0-based line number in file order."""
     return numbered(spark, tables_dir)
 
 
-def corpus_tokens(spark, tables_dir):
+def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token occurrence beside its line number and position."""
     return tokens.corpus_tokens(numbered(spark, tables_dir))
 
 
-def token_counts(spark, tables_dir):
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each distinct token."""
     return tokens.token_counts(corpus(spark, tables_dir))
 
 
-def token_ranking(spark, tables_dir):
+def token_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All distinct tokens by frequency with a dense 1-based rank."""
     return tokens.token_ranking(corpus(spark, tables_dir))
 
 
-def vocabulary_size(spark, tables_dir):
+def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct tokens."""
     return tokens.vocabulary_size(corpus(spark, tables_dir))
 
 
-def approx_vocabulary_size(spark, tables_dir):
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tokens from a fixed-size sketch."""
     return tokens.approx_vocabulary_size(corpus(spark, tables_dir))
 
 
-def bigram_counts(spark, tables_dir):
+def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each distinct adjacent word pair."""
     return _counts(spark, tables_dir)
 
 
-def bigram_total(spark, tables_dir):
+def bigram_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of adjacent word-pair occurrences."""
     return ngrams.bigram_total(_counts(spark, tables_dir))
 
 
-def bigram_distinct(spark, tables_dir):
+def bigram_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct adjacent word pairs."""
     return ngrams.bigram_distinct(_counts(spark, tables_dir))
 
 
-def bigram_singletons(spark, tables_dir):
+def bigram_singletons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of pairs seen exactly once."""
     return ngrams.bigram_singletons(_counts(spark, tables_dir))
 
 
-def top_bigrams(spark, tables_dir):
+def top_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent pairs."""
     return ngrams.top_bigrams(_counts(spark, tables_dir), TOP_K)
 
 
-def bigram_top_share(spark, tables_dir):
+def bigram_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of pair occurrences taken by the ten most frequent pairs."""
     return ngrams.bigram_top_share(_counts(spark, tables_dir), TOP_K)
 
 
-def successor_lists(spark, tables_dir):
+def successor_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's following words with counts."""
     return ngrams.successor_lists(_counts(spark, tables_dir))
 
 
-def first_word_totals(spark, tables_dir):
+def first_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair occurrences started by each word."""
     return ngrams.first_word_totals(_counts(spark, tables_dir))
 
 
-def bigram_probabilities(spark, tables_dir):
+def bigram_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-word probability of every pair."""
     return ngrams.bigram_probabilities(_counts(spark, tables_dir))
 
 
-def top_successors(spark, tables_dir):
+def top_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most likely next words of 'the', 'of' and 'and'."""
     return ngrams.top_successors(_counts(spark, tables_dir), LOOKUP_WORDS, TOP_K)
 
 
-def next_word(spark, tables_dir):
+def next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word's single most likely next word."""
     return ngrams.next_word(_counts(spark, tables_dir))
 
 
-def bigram_density(spark, tables_dir):
+def bigram_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct pairs over vocabulary squared."""
     return ngrams.bigram_density(corpus(spark, tables_dir))
 
 
-def bigram_summary(spark, tables_dir):
+def bigram_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All bigram statistics in one row."""
     return ngrams.bigram_summary(corpus(spark, tables_dir), TOP_K)
 
 
-def approx_distinct_bigrams(spark, tables_dir):
+def approx_distinct_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct pairs from a fixed-size sketch."""
     return ngrams.approx_distinct_bigrams(corpus(spark, tables_dir))
 
 
-def bigram_report(spark, tables_dir):
+def bigram_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bigram job: count pairs, join first-word totals, write probabilities.
 
     The result is written as Parquet to a new folder under the shared folder
@@ -149,37 +149,37 @@ def run_bigram_report(spark: SparkSession, corpus_path: str, out_dir: str) -> No
     write_table(ngrams.bigram_probabilities(ngrams.bigram_counts(lines)), out_dir)
 
 
-def term_frequency(spark, tables_dir):
+def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word in each numbered line."""
     return _tf(spark, tables_dir)
 
 
-def document_frequency(spark, tables_dir):
+def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of lines containing each word."""
     return index.document_frequency(_tf(spark, tables_dir))
 
 
-def inverted_index(spark, tables_dir):
+def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's df and sorted postings."""
     return index.inverted_index(_tf(spark, tables_dir))
 
 
-def tf_histogram(spark, tables_dir):
+def tf_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per word and term frequency."""
     return index.tf_histogram(_tf(spark, tables_dir))
 
 
-def term_lookup(spark, tables_dir):
+def term_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index entries of 'the', 'of', 'and' and a word that never occurs."""
     return index.term_lookup(_tf(spark, tables_dir), TERM_LOOKUP_WORDS)
 
 
-def term_histogram_lookup(spark, tables_dir):
+def term_histogram_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf histograms (tf -> lines) of 'the', 'of' and 'and' as maps."""
     return index.term_histogram_lookup(_tf(spark, tables_dir), LOOKUP_WORDS)
 
 
-def index_report_lines(spark, tables_dir):
+def index_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index as tab-separated report lines, one per word.
 
     The job writes the lines as text part files to a new folder
@@ -196,7 +196,7 @@ def run_index_report(report: DataFrame, out_dir: str) -> None:
     write_text_lines(report, "report", out_dir)
 
 
-def inverted_index_build(spark, tables_dir):
+def inverted_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index job: number lines, build postings, write the index, read it back.
 
     See :func:`run_inverted_index` for the lookup step.

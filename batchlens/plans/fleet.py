@@ -21,25 +21,25 @@ def _usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.parse_usage(read_lines(spark, table_path(tables_dir, "fleet_usage")))
 
 
-def valid_vehicles(spark, tables_dir):
+def valid_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.valid(_vehicles(spark, tables_dir), fleet.VEHICLE_COLUMNS)
 
 
-def valid_usage(spark, tables_dir):
+def valid_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.valid(_usage(spark, tables_dir), fleet.USAGE_COLUMNS)
 
 
-def ingest_vehicles(spark, tables_dir):
+def ingest_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed register lines; malformed lines go to the quarantine with a reason."""
     return ingest_checked(spark, _vehicles(spark, tables_dir), fleet.VEHICLE_COLUMNS, "vehicles")
 
 
-def ingest_usage(spark, tables_dir):
+def ingest_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings; malformed lines go to the quarantine with a reason."""
     return ingest_checked(spark, _usage(spark, tables_dir), fleet.USAGE_COLUMNS, "usage")
 
 
-def current_vehicles(spark, tables_dir):
+def current_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vehicle table keyed by id, later register lines replacing earlier ones.
 
     The register is merged into an empty vehicle table stored under the shared
@@ -57,19 +57,19 @@ def run_vehicle_merge(spark: SparkSession, table_dir: str, registrations: DataFr
     return spark.read.parquet(new_dir)
 
 
-def vehicle_usage_join(spark, tables_dir):
+def vehicle_usage_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every registration paired with every reading of the vehicle."""
     return fleet.vehicle_usage_join(valid_vehicles(spark, tables_dir), valid_usage(spark, tables_dir))
 
 
-def service_forecast(spark, tables_dir):
+def service_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fleet job: five service dates per reading, written to a new folder."""
     out = new_output_dir(spark, "service-forecast")
     write_table(fleet.service_forecast(vehicle_usage_join(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
-def vehicle_forecast_lookup(spark, tables_dir):
+def vehicle_forecast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecasts of the pool vehicle 1000."""
     return fleet.vehicle_forecast_lookup(valid_vehicles(spark, tables_dir), valid_usage(spark, tables_dir),
                                          LOOKUP_VEHICLE)

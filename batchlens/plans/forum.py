@@ -15,32 +15,32 @@ def _forum(spark: SparkSession, tables_dir: str, dump: forum.Dump) -> DataFrame:
     return forum.parse_dump(read_lines(spark, table_path(tables_dir, "forum_dump")), dump)
 
 
-def xml_row_filter(spark, tables_dir):
+def xml_row_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the row element lines of the forum dumps."""
     return forum.row_lines(read_lines(spark, table_path(tables_dir, "forum_dump")))
 
 
-def ingest_badges(spark, tables_dir):
+def ingest_badges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed badges; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.BADGES), forum.BADGES.columns, "badges")
 
 
-def ingest_comments(spark, tables_dir):
+def ingest_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed comments with defaults; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.COMMENTS), forum.COMMENTS.columns, "comments")
 
 
-def ingest_posts(spark, tables_dir):
+def ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed posts with defaults; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.POSTS), forum.POSTS.columns, "posts")
 
 
-def forum_post_preview(spark, tables_dir):
+def forum_post_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five valid posts with the smallest ids (ties by file and line), as a preview of the dump."""
     posts = forum.valid_rows(_forum(spark, tables_dir, forum.POSTS), forum.POSTS)
     return head_rows(posts, 5, "id", "file_name", "line_pos")
 
 
-def ingest_forum_users(spark, tables_dir):
+def ingest_forum_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed forum user profiles; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.USERS), forum.USERS.columns, "forum-users")

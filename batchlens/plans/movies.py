@@ -23,49 +23,49 @@ def _parsed_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.parse_viewers(read_lines(spark, table_path(tables_dir, "viewer_lines")))
 
 
-def valid_ratings(spark, tables_dir):
+def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.valid(_parsed_ratings(spark, tables_dir), r.RATING_COLUMNS)
 
 
-def valid_movies(spark, tables_dir):
+def valid_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.valid(_parsed_movies(spark, tables_dir), r.MOVIE_COLUMNS)
 
 
-def valid_viewers(spark, tables_dir):
+def valid_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.valid(_parsed_viewers(spark, tables_dir), r.VIEWER_COLUMNS)
 
 
-def ingest_movies(spark, tables_dir):
+def ingest_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalog rows; bad lines go to the quarantine with a reason."""
     return ingest_checked(spark, _parsed_movies(spark, tables_dir), r.MOVIE_COLUMNS, "movies")
 
 
-def ingest_viewers(spark, tables_dir):
+def ingest_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewer profiles with decoded codes; unknown codes go to the quarantine."""
     return ingest_checked(spark, _parsed_viewers(spark, tables_dir), r.VIEWER_COLUMNS, "viewers")
 
 
-def ingest_ratings(spark, tables_dir):
+def ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ratings table; malformed and out-of-range lines go to the quarantine."""
     return ingest_checked(spark, _parsed_ratings(spark, tables_dir), r.RATING_COLUMNS, "ratings")
 
 
-def validate_ratings(spark, tables_dir):
+def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating line with the reason it fails validation (null when valid)."""
     return _parsed_ratings(spark, tables_dir).select("file_name", "line_pos", "reason")
 
 
-def split_title_year(spark, tables_dir):
+def split_title_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog titles split into title and year."""
     return r.split_title_year(read_lines(spark, table_path(tables_dir, "movie_lines")))
 
 
-def dedup_ratings(spark, tables_dir):
+def dedup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ratings without exact repeats."""
     return r.dedup_ratings(valid_ratings(spark, tables_dir))
 
 
-def latest_ratings(spark, tables_dir):
+def latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ratings table keyed by (user, movie), later ratings replacing earlier ones.
 
     The valid ratings are merged into an empty ratings table stored under the
@@ -82,37 +82,37 @@ def run_rating_merge(spark: SparkSession, table_dir: str, new_ratings: DataFrame
     return spark.read.parquet(new_dir)
 
 
-def ratings_per_user(spark, tables_dir):
+def ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings per user, largest first."""
     return r.ratings_per_user(valid_ratings(spark, tables_dir))
 
 
-def most_rated_movie(spark, tables_dir):
+def most_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The movie with the most ratings."""
     return r.most_rated_movie(valid_ratings(spark, tables_dir))
 
 
-def five_star_counts(spark, tables_dir):
+def five_star_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-star ratings per movie, ranked."""
     return r.five_star_counts(valid_ratings(spark, tables_dir))
 
 
-def favourite_movie(spark, tables_dir):
+def favourite_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's highest-rated movie."""
     return r.favourite_movie(valid_ratings(spark, tables_dir))
 
 
-def user_rated_genres(spark, tables_dir):
+def user_rated_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings per user and genre."""
     return r.user_rated_genres(valid_ratings(spark, tables_dir), valid_movies(spark, tables_dir))
 
 
-def genre_rating_stats(spark, tables_dir):
+def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, mean rating and raters per genre."""
     return r.genre_rating_stats(valid_ratings(spark, tables_dir), valid_movies(spark, tables_dir))
 
 
-def age_band_genre_ratings(spark, tables_dir):
+def age_band_genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings and mean rating per viewer age band and genre."""
     return r.age_band_genre_ratings(valid_ratings(spark, tables_dir), valid_movies(spark, tables_dir),
                                     valid_viewers(spark, tables_dir))

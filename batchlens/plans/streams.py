@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+
 from batchlens.session import new_output_dir
 from batchlens.streaming import log_traffic, rating_ingest
 
 
-def streaming_log_traffic(spark, tables_dir):
+def streaming_log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming traffic job over the access log as it stands and return the current totals.
 
     The job is started twice on the same checkpoint: the second run resumes
@@ -19,7 +21,7 @@ def streaming_log_traffic(spark, tables_dir):
     return log_traffic.current_totals(spark, f"{out}/totals")
 
 
-def streaming_rating_ingest(spark, tables_dir):
+def streaming_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming rating ingestion over the rating lines as they stand; return the valid rows."""
     out = new_output_dir(spark, "stream-ratings")
     for _ in range(2):

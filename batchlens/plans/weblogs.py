@@ -16,7 +16,7 @@ def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, "access_log"))
 
 
-def ingest_access_log(spark, tables_dir):
+def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed log lines, one per distinct line; unmatched lines also go to the quarantine."""
     parsed = weblogs.parse_access_log(distinct_lines(access_lines(spark, tables_dir)))
     checked = parsed.withColumn("reason", F.when(~F.col("matched"), F.lit("no_match")))
@@ -34,23 +34,23 @@ def _ingest_keep_all(spark: SparkSession, checked: DataFrame) -> DataFrame:
     return spark.read.parquet(out).select(*weblogs.ACCESS_LOG_COLUMNS)
 
 
-def log_traffic(spark, tables_dir):
+def log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per client IP, user and request."""
     return weblogs.log_traffic(weblogs.traffic_key(weblogs.parse_access_log(access_lines(spark, tables_dir))))
 
 
-def log_report_lines(spark, tables_dir):
+def log_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic totals as report lines, written as text part files to a new folder."""
     report = weblogs.report_lines(log_traffic(spark, tables_dir))
     write_text_lines(report, "report", new_output_dir(spark, "log-report"))
     return report
 
 
-def error_request_count(spark, tables_dir):
+def error_request_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct matched lines with status 400 or above."""
     return weblogs.error_request_count(weblogs.parse_access_log(access_lines(spark, tables_dir)))
 
 
-def approx_distinct_clients(spark, tables_dir):
+def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client IPs per UTC day."""
     return weblogs.approx_distinct_clients(weblogs.parse_access_log(access_lines(spark, tables_dir)))

@@ -23,38 +23,38 @@ def medal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, "medal_lines"))
 
 
-def anagram_groups(spark, tables_dir):
+def anagram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-list anagram job: groups of two or more distinct words, written to a new folder."""
     out = new_output_dir(spark, "anagram-groups")
     write_table(anagrams.anagram_groups(word_list(spark, tables_dir), 2), out)
     return spark.read.parquet(out)
 
 
-def anagram_groups_joined(spark, tables_dir):
+def anagram_groups_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of three or more distinct listed words as one space-joined string, written to a new folder."""
     out = new_output_dir(spark, "anagram-groups-joined")
     write_table(anagrams.joined_groups(anagrams.anagram_groups(word_list(spark, tables_dir), 3)), out)
     return spark.read.parquet(out)
 
 
-def anagram_groups_text(spark, tables_dir):
+def anagram_groups_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anagram groups over the tokens of the corpus."""
     words = tokens(corpus(spark, tables_dir)).select(F.col("token").alias("word"))
     return anagrams.anagram_groups(words, 2)
 
 
-def drop_header_lines(spark, tables_dir):
+def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Medal lines without blank and header lines."""
     return medals.drop_header_lines(medal_lines(spark, tables_dir))
 
 
-def ingest_medals(spark, tables_dir):
+def ingest_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed medal rows; invalid lines go to the quarantine with a reason."""
     parsed = medals.parse_medals(medal_lines(spark, tables_dir))
     return ingest_checked(spark, parsed, medals.MEDAL_COLUMNS, "medals")
 
 
-def medals_per_country(spark, tables_dir):
+def medals_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The medal job: stored totals per country, largest first, written to a new folder."""
     ranking = medals.medals_per_country(medals.valid_medals(medals.parse_medals(medal_lines(spark, tables_dir))))
     out = new_output_dir(spark, "medals-per-country")
@@ -62,6 +62,6 @@ def medals_per_country(spark, tables_dir):
     return spark.read.parquet(out)
 
 
-def country_medal_table(spark, tables_dir):
+def country_medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country medal sums and count of lines whose total disagrees with the medals."""
     return medals.country_medal_table(medals.valid_medals(medals.parse_medals(medal_lines(spark, tables_dir))))
