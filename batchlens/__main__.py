@@ -3,6 +3,7 @@
     python -m batchlens list
     python -m batchlens run bigram_report --tables /data/tables --out /data/out/bigrams
     python -m batchlens run log_traffic --tables /data/tables --show 20
+    python -m batchlens run top_successors --tables /data/tables --explain
 
 ``--out`` writes the result as Parquet into a new folder (the run fails if it
 exists); ``--show`` prints rows instead. ``--master`` is only needed outside
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="new folder for the result (Parquet)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
 
     registry = named_queries()
@@ -40,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown query {args.query!r}; see `python -m batchlens list`")
     spark = build_session(args.master)
     df = registry[args.query](spark, args.tables)
+    if args.explain:
+        df.explain("formatted")
     if args.out:
         write_table(df, args.out)
     if args.show or not args.out:
