@@ -126,6 +126,7 @@ def test_raw_json_and_xml_folders(spark, tmp_path):
     folder = tmp_path / "raw"
     (folder / "events").mkdir(parents=True)
     (folder / "dump1").mkdir()
+    # Made-up events; the second line is deliberately broken JSON.
     with gzip.open(folder / "events" / "a.json.gz", "wt", encoding="utf-8") as fh:
         fh.write(event(5, actor_attributes=ATTRS) + "\n" + "{broken\n")
     # Made-up dump rows.
