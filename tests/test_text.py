@@ -7,6 +7,7 @@ from batchlens.operators import anagrams, index, ngrams, tokens
 from batchlens.operators.numbering import number_rows
 from batchlens.sources.lines import lines_from_rows
 
+# Corpus lines made up for the tests.
 TWO_LINES = [("t.txt", 0, "if you prick us do we not bleed"),
              ("t.txt", 1, "if you tickle us do you we not laugh do")]
 
