@@ -10,55 +10,44 @@ two, which need no padding. No row is shuffled.
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from batchlens.llm.text import text_of
 
 LENGTH = 2048
 OPEN_SEQUENCES = 32
-# Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 400_000
-
-# Byte-level BPE never joins characters across a space before a word, so words can be encoded on their own.
-# Where a space stands inside a run of white space, cutting at every space would split the run.
-_UNEVEN_SPACE = re.compile(r"\s (?:\s|\Z)")
-_BEFORE_WORD = re.compile(r"(?= \S)")
-
-
-class WordTokenizer:
-    """Token ids of texts by a byte-level BPE vocabulary, remembering frequent words."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as 32-bit integers."""
-        parts = [self._words(text) for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        known = self.known
-        new = list({word for words in parts for word in words if word not in known})
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4") for words in parts]
-
-    def _words(self, text: str) -> list[str]:
-        if any(token in text for token in self.special):
-            return [text]
-        if _UNEVEN_SPACE.search(text):
-            return _BEFORE_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+# How byte-level BPE vocabularies cut a text into words before merging bytes.
+SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+END_TOKEN = "<|endoftext|>"
+# The encoder fails on white space of about a million characters. All but the last before a word is one piece anyway,
+# so in texts that may hold so much, long runs are encoded on their own.
+_LONG_TEXT = 500_000
+_LONG_SPACE = re.compile(r"(\s{1000,})(?=\s\S)")
+
+
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE encoding whose ranks a file lists, one base64 token and its id a line.
+
+    ``END_TOKEN`` in a text stands for one special id after all others.
+    """
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_TOKEN: len(ranks)})
+
+
+def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The token ids of a text of any length."""
+    parts = _LONG_SPACE.split(text) if len(text) > _LONG_TEXT else [text]
+    return [number for part in parts for number in encoding.encode(part, allowed_special="all")]
 
 
 class Packer:
@@ -111,7 +100,7 @@ class Packer:
             yield sequence
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = LENGTH,
+def pack_documents(docs: DataFrame, ranks_path: str, end_id: int, length: int = LENGTH,
                    open_sequences: int = OPEN_SEQUENCES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of all packed sequences, one row each.
 
@@ -120,8 +109,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     ``doc_tokens``, ``sequence_id`` and ``offset`` (tokens before the piece in
     its sequence). A document's tokens are those of its text and ``end_id``, so
     null and empty texts have one. Every token lies in exactly one piece.
-    ``tokenizer_path`` must name a byte-level BPE vocabulary that executors can
-    read; ``length`` must be a power of two. Repeated rows are packed each.
+    ``ranks_path`` names a file for :func:`load_encoding` that executors can read; ``length`` must be a power of two. Repeated rows are packed each.
     """
     if length & (length - 1):
         raise ValueError(f"length must be a power of two, not {length}")
@@ -129,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     schema = (f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), Packer(length, open_sequences)
+        encoding, packer = load_encoding(ranks_path), Packer(length, open_sequences)
         number, seen = TaskContext.get().partitionId() << 33, 0
         held: dict[int, tuple[object, np.ndarray, int]] = {}  # id, tokens and tokens not yet emitted of unfinished documents
         rows: list[tuple] = []
@@ -157,8 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
             types = [chunk.schema.types[0], pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             for at in range(0, chunk.num_rows, 256):
                 part = chunk.slice(at, 256)
-                for key, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = np.array([*encode(text, encoding), end_id], dtype="<u4")
                     held[seen] = (key, ids, len(ids))
                     emit(packer.add(seen, len(ids)))
                     seen += 1

@@ -28,7 +28,7 @@ LANGUAGES = ("de", "en", "es", "fr")
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
 SOURCE_WEIGHTS = (5, 2, 1)
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
 URL_RULES = (
     ("com", "/", "allow"),
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def vocabulary_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
