@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^-?[0-9]+\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-ISO_MILLIS_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{3})\z"
+ISO_MILLIS_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9]\.[0-9]{3})\z"
 
 
 def strict_int(text: Column, type_name: str = "int") -> Column:

@@ -23,30 +23,42 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("created_at", T.StringType()),
     T.StructField("actor", T.StringType()),
-    T.StructField("actor_attributes", T.StructType([T.StructField(f, T.StringType()) for f in ACTOR_FIELDS])),
-    T.StructField("repository", T.StructType([T.StructField("organization", T.StringType())])),
-    T.StructField("payload", T.StructType([T.StructField("actor", T.StringType())])),
+    T.StructField("actor_attributes", T.StringType()),
+    T.StructField("repository", T.StringType()),
+    T.StructField("payload", T.StringType()),
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+ATTRIBUTES_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ACTOR_FIELDS])
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
 EVENT_COLUMNS = ["file_name", "line_pos", "event_id", "event_type", "created_at", "actor", "actor_attributes",
                  "organization", "payload_actor"]
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """Typed events beside their line; ``reason`` is null for a line holding one JSON object."""
-    j = F.from_json(F.col("line"), EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    parsed = lines.select("file_name", "line_pos", "line", j.alias("j"))
-    ok = F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull()
+    """Typed events beside their line; ``reason`` is null for a line holding one JSON object.
+
+    Nested fields are read as text and then parsed on their own, so that one of
+    another shape gives null and not an invalid line. Spark's parser stops at
+    the end of the first value; set inside an array and inside an object, a line
+    with anything after its object no longer parses as one element.
+    """
+    j = F.from_json(F.col("line"), EVENT_SCHEMA, STRICT_JSON)
+    listed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"v":'), "line", F.lit("}")), "v string, _corrupt_record string", STRICT_JSON)
+    alone = (F.size(listed) == 1) & held[CORRUPT].isNull()
+    parsed = lines.select("file_name", "line_pos", "line", j.alias("j"), alone.alias("alone"))
+    ok = F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull() & F.coalesce("alone", F.lit(False))
     return parsed.select(
         "file_name", "line_pos", "line",
         F.col("j.id").alias("event_id"),
         F.col("j.type").alias("event_type"),
         F.try_to_timestamp(F.col("j.created_at")).alias("created_at"),
         F.col("j.actor").alias("actor"),
-        F.col("j.actor_attributes").alias("actor_attributes"),
-        F.col("j.repository.organization").alias("organization"),
-        F.col("j.payload.actor").alias("payload_actor"),
+        F.from_json("j.actor_attributes", ATTRIBUTES_SCHEMA).alias("actor_attributes"),
+        F.get_json_object("j.repository", "$.organization").alias("organization"),
+        F.get_json_object("j.payload", "$.actor").alias("payload_actor"),
         F.when(~ok, F.lit("not_a_json_object")).alias("reason"))
 
 

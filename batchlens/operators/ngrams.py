@@ -28,6 +28,10 @@ def bigrams(lines: DataFrame) -> DataFrame:
     return words.select(F.inline(pairs))
 
 
+# Groups among which the pairs of one first word are split.
+JOIN_SALTS = 16
+
+
 def bigram_counts(lines: DataFrame) -> DataFrame:
     """Each distinct pair with its occurrences: w1, w2, n."""
     return bigrams(lines).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
@@ -41,12 +45,13 @@ def first_word_totals(counts: DataFrame) -> DataFrame:
 def bigram_probabilities(counts: DataFrame) -> DataFrame:
     """Next-word probability of each pair: w1, w2, n, total, p = n / total.
 
-    The totals are joined back rather than computed with a window over ``w1``:
-    a window keeps all pairs of one first word in one task, while adaptive
-    execution can split a skewed join partition.
+    The totals are joined back. As one first word may start a large share of
+    all pairs, its pairs are dealt to ``JOIN_SALTS`` groups by their second
+    word, and each total is repeated once for every group.
     """
-    totals = first_word_totals(counts)
-    return (counts.join(totals, "w1")
+    salt = F.pmod(F.hash("w2"), F.lit(JOIN_SALTS))
+    totals = first_word_totals(counts).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    return (counts.withColumn("salt", salt).join(totals, ["w1", "salt"])
             .select("w1", "w2", "n", "total", (F.col("n") / F.col("total")).alias("p")))
 
 

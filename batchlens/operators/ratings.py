@@ -1,9 +1,8 @@
 """Movie catalog, viewer profiles and ratings, all ``::``-separated.
 
 Ratings grow with the data; the catalog (a few thousand movies) and the viewer
-table (a few thousand viewers) do not. Joins with them therefore broadcast the
-small side after checking its row count (:func:`join_small`), and ratings are
-pre-aggregated per (user, movie) before any join so that repeated and hot keys
+table (a few thousand viewers) do not. Spark broadcasts them where their size
+allows, and ratings are pre-aggregated per (user, movie) before any join so that repeated and hot keys
 shrink before they travel.
 """
 
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.codes import AGE_BANDS, GENDERS, GENRES, OCCUPATIONS, decode, literal_map
 from batchlens.functions.parse import field, split_fields, strict_int
-from batchlens.operators.joins import join_small
 from batchlens.operators.numbering import rank_bounded
 
 SEP = "::"
@@ -190,13 +188,13 @@ def _movie_genres(movies: DataFrame) -> DataFrame:
 
 def user_rated_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings per (user, genre); a rating counts once for each genre of its movie."""
-    joined = join_small(_per_user_movie(ratings), _movie_genres(movies), "movie_id")
+    joined = _per_user_movie(ratings).join(_movie_genres(movies), "movie_id")
     return joined.groupBy("user_id", "genre").agg(F.sum("n").cast("bigint").alias("ratings"))
 
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: ratings, mean rating and distinct raters, from two combining aggregations."""
-    joined = join_small(_per_user_movie(ratings), _movie_genres(movies), "movie_id")
+    joined = _per_user_movie(ratings).join(_movie_genres(movies), "movie_id")
     per_user = joined.groupBy("genre", "user_id").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("s"))
     return per_user.groupBy("genre").agg(
         F.sum("n").cast("bigint").alias("ratings"),
@@ -207,7 +205,7 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def age_band_genre_ratings(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Ratings and mean rating per (viewer age band, genre)."""
     ages = viewers.where(F.col("user_id").between(*USER_RANGE)).select("user_id", "age")
-    joined = join_small(join_small(_per_user_movie(ratings), _movie_genres(movies), "movie_id"), ages, "user_id")
+    joined = _per_user_movie(ratings).join(_movie_genres(movies), "movie_id").join(ages, "user_id")
     return joined.groupBy("age", "genre").agg(
         F.sum("n").cast("bigint").alias("ratings"),
         (F.sum("rating_sum").cast("double") / F.sum("n").cast("double")).alias("mean_rating"))

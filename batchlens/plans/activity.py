@@ -9,7 +9,7 @@ from batchlens.operators import activity
 from batchlens.plans.common import ingest_checked
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_table, write_text_lines
+from batchlens.sources.sinks import write_and_read, write_text_lines
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def actor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def actor_blogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The activity job: actor name and blog per event, written as text part files."""
-    blogs = activity.actor_blogs(events(spark, tables_dir))
+    blogs = write_and_read(activity.actor_blogs(events(spark, tables_dir)), new_output_dir(spark, "actor-blogs-table"))
     write_text_lines(activity.blog_lines(blogs), "value", new_output_dir(spark, "actor-blogs"))
     return blogs
 
@@ -59,9 +59,7 @@ def repo_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actor display names with handles, written to a new folder."""
-    out = new_output_dir(spark, "name-handles")
-    write_table(activity.name_handles(events(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return write_and_read(activity.name_handles(events(spark, tables_dir)), new_output_dir(spark, "name-handles"))
 
 
 def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

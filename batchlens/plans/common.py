@@ -11,5 +11,5 @@ from batchlens.sources.sinks import read_valid, write_checked
 def ingest_checked(spark: SparkSession, parsed: DataFrame, columns: list[str], name: str) -> DataFrame:
     """Write typed rows and their quarantine to a new folder; return the typed rows read back."""
     out = new_output_dir(spark, name)
-    write_checked(parsed, out, columns)
-    return read_valid(spark, out, columns)
+    schema = write_checked(parsed, out, columns)
+    return read_valid(spark, out, columns, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchlens.operators import index, ngrams, tokens
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_table, write_text_lines
+from batchlens.sources.sinks import write_and_read, write_table, write_text_lines
 
 LOOKUP_WORDS = ["the", "of", "and"]
 TERM_LOOKUP_WORDS = ["the", "of", "and", "qorvexil"]
@@ -32,6 +32,12 @@ def _tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.term_frequency(numbered(spark, tables_dir))
 
 
+def _tf_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term frequencies where lines need to be told apart but not numbered."""
+    place = F.struct("file_name", "line_pos").alias("line_no")
+    return index.term_frequency(corpus(spark, tables_dir).select(place, "line"))
+
+
 def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every corpus line with a dense 0-based line number in file order."""
     return numbered(spark, tables_dir)
@@ -156,7 +162,7 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of lines containing each word."""
-    return index.document_frequency(_tf(spark, tables_dir))
+    return index.document_frequency(_tf_by_position(spark, tables_dir))
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +172,7 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per word and term frequency."""
-    return index.tf_histogram(_tf(spark, tables_dir))
+    return index.tf_histogram(_tf_by_position(spark, tables_dir))
 
 
 def term_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +182,7 @@ def term_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_histogram_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf histograms (tf -> lines) of 'the', 'of' and 'and' as maps."""
-    return index.term_histogram_lookup(_tf(spark, tables_dir), LOOKUP_WORDS)
+    return index.term_histogram_lookup(_tf_by_position(spark, tables_dir), LOOKUP_WORDS)
 
 
 def index_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +192,8 @@ def index_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     (:func:`run_index_report`); a word may itself contain tabs, so the query
     returns the word beside its line rather than parsing the text back.
     """
-    report = index.index_report(index.inverted_index(_tf(spark, tables_dir)))
+    report = write_and_read(index.index_report(index.inverted_index(_tf(spark, tables_dir))),
+                            new_output_dir(spark, "index-report-table"))
     run_index_report(report, new_output_dir(spark, "index-report"))
     return report
 

@@ -8,7 +8,7 @@ from batchlens.operators import fleet
 from batchlens.plans.common import ingest_checked
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_table
+from batchlens.sources.sinks import write_and_read, write_table
 
 LOOKUP_VEHICLE = 1000
 
@@ -64,9 +64,8 @@ def vehicle_usage_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def service_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fleet job: five service dates per reading, written to a new folder."""
-    out = new_output_dir(spark, "service-forecast")
-    write_table(fleet.service_forecast(vehicle_usage_join(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return write_and_read(fleet.service_forecast(vehicle_usage_join(spark, tables_dir)),
+                          new_output_dir(spark, "service-forecast"))
 
 
 def vehicle_forecast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

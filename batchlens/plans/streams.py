@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchlens.session import new_output_dir
+from batchlens.session import new_output_dir, table_path
 from batchlens.streaming import log_traffic, rating_ingest
 
 
+def _files_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder to watch for a table and the pattern of its files, be it one file or a folder of parts."""
+    path = table_path(tables_dir, name)
+    if all(file.endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles()):
+        return tables_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
 def streaming_log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming traffic job over the access log as it stands and return the current totals.
 
@@ -15,16 +23,16 @@ def streaming_log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     from the recorded progress and finds nothing new, so totals stay unchanged.
     """
     out = new_output_dir(spark, "stream-traffic")
+    folder, files = _files_of(spark, tables_dir, "access_log")
     for _ in range(2):
-        log_traffic.start(spark, tables_dir, f"{out}/totals", f"{out}/checkpoint",
-                          file_glob="access_log.parquet").awaitTermination()
+        log_traffic.start(spark, folder, f"{out}/totals", f"{out}/checkpoint", file_glob=files).awaitTermination()
     return log_traffic.current_totals(spark, f"{out}/totals")
 
 
 def streaming_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming rating ingestion over the rating lines as they stand; return the valid rows."""
     out = new_output_dir(spark, "stream-ratings")
+    folder, files = _files_of(spark, tables_dir, "rating_lines")
     for _ in range(2):
-        rating_ingest.start(spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
-                            file_glob="rating_lines.parquet").awaitTermination()
+        rating_ingest.start(spark, folder, f"{out}/table", f"{out}/checkpoint", file_glob=files).awaitTermination()
     return rating_ingest.valid_ratings(spark, f"{out}/table")

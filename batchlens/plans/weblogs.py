@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchlens.operators import weblogs
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import distinct_lines, read_lines
-from batchlens.sources.sinks import write_text_lines
+from batchlens.sources.sinks import read_text_lines, write_text_lines
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,11 +27,11 @@ def _ingest_keep_all(spark: SparkSession, checked: DataFrame) -> DataFrame:
     out = new_output_dir(spark, "access-log")
     # Every line is part of the typed table (unmatched ones flagged); the
     # quarantine folder holds the text of the unmatched lines.
-    (checked.select(*weblogs.ACCESS_LOG_COLUMNS, F.when(~F.col("matched"), F.col("line")).alias("line"),
+    rows = checked.select(*weblogs.ACCESS_LOG_COLUMNS, F.when(~F.col("matched"), F.col("line")).alias("line"),
                     F.when(F.col("matched"), F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
                     "reason")
-     .write.mode("errorifexists").partitionBy("outcome").parquet(out))
-    return spark.read.parquet(out).select(*weblogs.ACCESS_LOG_COLUMNS)
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*weblogs.ACCESS_LOG_COLUMNS)
 
 
 def log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic totals as report lines, written as text part files to a new folder."""
-    report = weblogs.report_lines(log_traffic(spark, tables_dir))
-    write_text_lines(report, "report", new_output_dir(spark, "log-report"))
-    return report
+    out = new_output_dir(spark, "log-report")
+    write_text_lines(weblogs.report_lines(log_traffic(spark, tables_dir)), "report", out)
+    return read_text_lines(spark, out, "report")
 
 
 def error_request_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from batchlens.plans.common import ingest_checked
 from batchlens.plans.corpus import corpus
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_table
+from batchlens.sources.sinks import write_and_read
 
 
 def word_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,16 +25,14 @@ def medal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anagram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-list anagram job: groups of two or more distinct words, written to a new folder."""
-    out = new_output_dir(spark, "anagram-groups")
-    write_table(anagrams.anagram_groups(word_list(spark, tables_dir), 2), out)
-    return spark.read.parquet(out)
+    return write_and_read(anagrams.anagram_groups(word_list(spark, tables_dir), 2),
+                          new_output_dir(spark, "anagram-groups"))
 
 
 def anagram_groups_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of three or more distinct listed words as one space-joined string, written to a new folder."""
-    out = new_output_dir(spark, "anagram-groups-joined")
-    write_table(anagrams.joined_groups(anagrams.anagram_groups(word_list(spark, tables_dir), 3)), out)
-    return spark.read.parquet(out)
+    return write_and_read(anagrams.joined_groups(anagrams.anagram_groups(word_list(spark, tables_dir), 3)),
+                          new_output_dir(spark, "anagram-groups-joined"))
 
 
 def anagram_groups_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +55,8 @@ def ingest_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def medals_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The medal job: stored totals per country, largest first, written to a new folder."""
     ranking = medals.medals_per_country(medals.valid_medals(medals.parse_medals(medal_lines(spark, tables_dir))))
-    out = new_output_dir(spark, "medals-per-country")
-    write_table(ranking, out)
-    return spark.read.parquet(out)
+    return write_and_read(ranking,
+                          new_output_dir(spark, "medals-per-country"))
 
 
 def country_medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OUTCOME_COL = "outcome"
 VALID = "valid"
@@ -19,6 +20,12 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` into a new folder and return it as read from there, also if it has no rows."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_text_lines(df: DataFrame, line: Column | str, path: str) -> None:
     """Write one text line per row into part files of a new folder."""
     col = F.col(line) if isinstance(line, str) else line
@@ -31,13 +38,14 @@ def read_text_lines(spark: SparkSession, path: str, name: str = "line") -> DataF
 
 
 def write_checked(parsed: DataFrame, path: str, valid_cols: list[str],
-                  reason_col: str = "reason", line_col: str = "line") -> None:
+                  reason_col: str = "reason", line_col: str = "line") -> T.StructType:
     """Write parsed rows and their quarantine in one pass over the input.
 
     ``parsed`` holds every input line with its typed fields and a ``reason``
     that is null for valid lines. Rows land in ``path/outcome=valid`` with the
     typed columns, or in ``path/outcome=rejected`` with the raw line and the
     reason. One partitioned write avoids scanning or caching the input twice.
+    Returns the schema of the folder, which a folder without rows does not tell.
     """
     valid = F.col(reason_col).isNull()
     out = parsed.select(
@@ -48,11 +56,15 @@ def write_checked(parsed: DataFrame, path: str, valid_cols: list[str],
         F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias(OUTCOME_COL),
     )
     out.write.mode("errorifexists").partitionBy(OUTCOME_COL).parquet(path)
+    return out.schema
 
 
-def read_valid(spark: SparkSession, path: str, valid_cols: list[str]) -> DataFrame:
-    """The valid rows of a folder written by :func:`write_checked`."""
-    return (spark.read.parquet(path).where(F.col(OUTCOME_COL) == VALID).select(*valid_cols))
+def read_valid(spark: SparkSession, path: str, valid_cols: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """The valid rows of a folder written by :func:`write_checked`, whose result is ``schema``.
+
+    Without it, the schema is taken from the files, of which there must be one.
+    """
+    return (spark.read.load(path, format="parquet", schema=schema).where(F.col(OUTCOME_COL) == VALID).select(*valid_cols))
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:

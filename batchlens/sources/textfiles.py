@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
            .option("recursiveFileLookup", "true")
            .text(folder)
            .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("path"),
+                   _decoded(F.col("_metadata.file_path")).alias("path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("read_seq")))
     anchor = _path_part(folder) + "/"
@@ -56,6 +56,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
                     "line"))
 
 
+def _decoded(path: Column) -> Column:
+    """A file path as it was written; Spark gives it with spaces and other characters as %xx, but + as itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _path_part(folder: str) -> str:
     """The folder without URI scheme or trailing slash, as it appears in file paths."""
     path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", folder)

@@ -1,23 +1,31 @@
-"""Reading line tables: spreading small scans and removing copies of lines."""
+"""Reading line tables as they stand, and jobs over tables without rows or stored as folders."""
 
+from batchlens.plans import activity, forum, movies, streams, weblogs, words
 from batchlens.sources.lines import LINE_SCHEMA, read_lines
 
 
-def test_small_single_split_scan_is_spread_and_cached(spark, tmp_path):
-    rows = [("f", i, f"line {i}") for i in range(5000)]
-    path = str(tmp_path / "one.parquet")
-    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(path)
-    df = read_lines(spark, path)
-    assert df.is_cached
-    assert df.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 5)
-    assert df.count() == 5000
+def test_rows_that_arrive_between_reads_are_seen(spark, tmp_path):
+    path = str(tmp_path / "growing.parquet")
+    for file in ("a", "b"):
+        rows = [(file, i, f"line {i}") for i in range(5000)]
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        df = read_lines(spark, path)
+        assert df.count() == (5000 if file == "a" else 10_000)
+        assert not df.is_cached
 
 
-def test_tiny_scan_is_left_alone(spark, tmp_path):
-    path = str(tmp_path / "tiny.parquet")
-    spark.createDataFrame([("f", 0, "x")], LINE_SCHEMA).coalesce(1).write.parquet(path)
-    df = read_lines(spark, path)
-    assert not df.is_cached and df.count() == 1
+def test_ingestion_of_tables_without_rows(spark, tmp_path):
+    jobs = {"medal_lines": words.ingest_medals, "access_log": weblogs.ingest_access_log, "forum_dump": forum.ingest_badges,
+            "rating_lines": movies.ingest_ratings, "activity_json": activity.ingest_activity_events}
+    for table, job in jobs.items():
+        spark.createDataFrame([], LINE_SCHEMA).write.parquet(str(tmp_path / f"{table}.parquet"))
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    lines = [("r", i, f"{i + 1}::7::5::1750000000") for i in range(20)]
+    spark.createDataFrame(lines, LINE_SCHEMA).repartition(3).write.parquet(str(tmp_path / "rating_lines.parquet"))
+    assert streams.streaming_rating_ingest(spark, str(tmp_path)).count() == 20
 
 
 def test_copies_of_a_line_count_once(spark, tmp_path):

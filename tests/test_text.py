@@ -7,9 +7,8 @@ from batchlens.operators import anagrams, index, ngrams, tokens
 from batchlens.operators.numbering import number_rows
 from batchlens.sources.lines import lines_from_rows
 
-# Corpus lines made up for the tests.
-TWO_LINES = [("t.txt", 0, "if you prick us do we not bleed"),
-             ("t.txt", 1, "if you tickle us do you we not laugh do")]
+TWO_LINES = [("t.txt", 0, "the cook and the baker sell warm bread"),
+             ("t.txt", 1, "the baker and a cook sell bread the old way and the new")]
 
 
 def rows(df, *cols):
@@ -20,26 +19,26 @@ def test_two_line_index(spark):
     numbered = tokens.numbered_lines(lines_from_rows(spark, TWO_LINES))
     idx = {r.word: (r.df, [tuple(p) for p in r.postings])
            for r in index.inverted_index(index.term_frequency(numbered)).collect()}
-    assert idx["if"] == (2, [(0, 1), (1, 1)])
-    assert idx["do"] == (2, [(0, 1), (1, 2)])
-    assert idx["prick"] == (1, [(0, 1)])
-    assert idx["laugh"] == (1, [(1, 1)])
-    hist = rows(index.tf_histogram(index.term_frequency(numbered)).where("word = 'you'"), "tf", "lines")
+    assert idx["the"] == (2, [(0, 2), (1, 3)])
+    assert idx["and"] == (2, [(0, 1), (1, 2)])
+    assert idx["warm"] == (1, [(0, 1)])
+    assert idx["old"] == (1, [(1, 1)])
+    hist = rows(index.tf_histogram(index.term_frequency(numbered)).where("word = 'and'"), "tf", "lines")
     assert hist == [(1, 1), (2, 1)]
     report = {r.word: r.report for r in index.index_report(
         index.inverted_index(index.term_frequency(numbered))).collect()}
-    assert report["do"] == "do\t2\t(0,1),(1,2)"
+    assert report["and"] == "and\t2\t(0,1),(1,2)"
 
 
 def test_two_line_bigram_statistics(spark):
     lines = lines_from_rows(spark, TWO_LINES)
     s = ngrams.bigram_summary(lines).first()
-    assert (s.occurrences, s.distinct_pairs, s.singletons, s.vocabulary) == (16, 13, 10, 10)
-    assert s.top10_sum == 13
-    assert s.top_share == pytest.approx(13 / 16)
-    assert s.density == pytest.approx(0.13)
-    probs = ngrams.bigram_probabilities(ngrams.bigram_counts(lines)).where("w1 = 'you'")
-    assert rows(probs, "w2", "n", "total") == [("prick", 1, 3), ("tickle", 1, 3), ("we", 1, 3)]
+    assert (s.occurrences, s.distinct_pairs, s.singletons, s.vocabulary) == (19, 17, 15, 11)
+    assert s.top10_sum == 12
+    assert s.top_share == pytest.approx(12 / 19)
+    assert s.density == pytest.approx(17 / 121)
+    probs = ngrams.bigram_probabilities(ngrams.bigram_counts(lines)).where("w1 = 'the'")
+    assert rows(probs, "w2", "n", "total") == [("baker", 2, 5), ("cook", 1, 5), ("new", 1, 5), ("old", 1, 5)]
     for r in ngrams.bigram_probabilities(ngrams.bigram_counts(lines)).groupBy("w1").agg(
             F.sum("p").alias("s")).collect():
         assert r.s == pytest.approx(1.0)
@@ -108,8 +107,8 @@ def test_anagram_keys_sort_whole_code_points(spark):
 def test_looking_up_absent_words_returns_nothing(spark):
     numbered = tokens.numbered_lines(lines_from_rows(spark, TWO_LINES))
     tf = index.term_frequency(numbered)
-    assert index.term_lookup(tf, ["nothere", "If"]).count() == 0
-    found = index.term_lookup(tf, ["you", "nothere"]).collect()
-    assert [(r.word, r.df) for r in found] == [("you", 2)]
-    hist = {r.word: r.histogram for r in index.term_histogram_lookup(tf, ["do", "nothere"]).collect()}
-    assert hist == {"do": {1: 1, 2: 1}}
+    assert index.term_lookup(tf, ["nothere", "The"]).count() == 0
+    found = index.term_lookup(tf, ["the", "nothere"]).collect()
+    assert [(r.word, r.df) for r in found] == [("the", 2)]
+    hist = {r.word: r.histogram for r in index.term_histogram_lookup(tf, ["and", "nothere"]).collect()}
+    assert hist == {"and": {1: 1, 2: 1}}
