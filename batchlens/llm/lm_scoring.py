@@ -25,6 +25,8 @@ ORDER = 4
 SLOTS = 1 << 18
 # How many observations the estimate of the next shorter context counts for.
 SMOOTHING = 8.0
+# The target model learns from at most so many of the chosen documents, so that their ids can be broadcast.
+MAX_CHOSEN = 100_000
 
 
 def count_ngrams(docs: DataFrame, text_col: str, chosen_col: str) -> DataFrame:
@@ -74,19 +76,21 @@ def token_losses(text: str, models: np.ndarray) -> tuple[int, np.ndarray]:
     return len(data) - ORDER + 1, losses
 
 
-def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    max_chosen: int = MAX_CHOSEN) -> DataFrame:
     """Per-byte losses of each document and their difference.
 
     ``chosen`` holds the ids of the documents that the target model learns
-    from. Returns the id, ``tokens`` (bytes), ``target_loss``,
+    from; if there are more than ``max_chosen``, those with the least hashes.
+    The background model always learns from all of ``docs``. Returns the id, ``tokens`` (bytes), ``target_loss``,
     ``background_loss`` and ``score`` (background less target: the higher, the
     more a document is like the chosen ones). Null and empty texts have 0 tokens
     and null losses. With no document chosen, both models know only their
     smoothing and scores follow the background alone. Rows repeated in ``docs``
     count and return each.
     """
-    picked = chosen.select(F.col(id_col), F.lit(True).alias("_chosen")).distinct()
-    flagged = docs.select(id_col, text_col).join(picked, id_col, "left").withColumn("_chosen", F.coalesce("_chosen", F.lit(False)))
+    picked = chosen.select(id_col, F.lit(True).alias("_chosen")).distinct().orderBy(F.xxhash64(id_col), id_col).limit(max_chosen)
+    flagged = docs.select(id_col, text_col).join(F.broadcast(picked), id_col, "left").withColumn("_chosen", F.coalesce("_chosen", F.lit(False)))
     counts = count_ngrams(flagged, text_col, "_chosen").toPandas()
     models = np.zeros((2, ORDER, SLOTS), dtype=np.float32)
     for row, name in enumerate(("chosen", "total")):
