@@ -105,5 +105,12 @@ def parse_dump(lines: DataFrame, dump: Dump) -> DataFrame:
     return rows.select("file_name", "line_pos", "line", *cols, reason.alias("reason"))
 
 
+def comments_per_user(comments: DataFrame) -> DataFrame:
+    """Comments of each user: user_id, comments. Of comments that repeat an id, the last line counts."""
+    author = F.max_by("user_id", F.struct("file_name", "line_pos"))
+    return (comments.groupBy("id").agg(author.alias("user_id")).where("user_id IS NOT NULL")
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("comments")))
+
+
 def valid_rows(parsed: DataFrame, dump: Dump) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*dump.columns)

@@ -192,6 +192,14 @@ def user_rated_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.groupBy("user_id", "genre").agg(F.sum("n").cast("bigint").alias("ratings"))
 
 
+def genre_five_star_share(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: ratings, those of five stars, and their share."""
+    per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating") == 5).alias("best"))
+    totals = (per_movie.join(_movie_genres(movies), "movie_id").groupBy("genre")
+              .agg(F.sum("n").alias("ratings"), F.sum("best").alias("five_stars")))
+    return totals.withColumn("share", F.col("five_stars") / F.col("ratings"))
+
+
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: ratings, mean rating and distinct raters, from two combining aggregations."""
     joined = _per_user_movie(ratings).join(_movie_genres(movies), "movie_id")

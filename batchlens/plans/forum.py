@@ -30,6 +30,11 @@ def ingest_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_checked(spark, _forum(spark, tables_dir, forum.COMMENTS), forum.COMMENTS.columns, "comments")
 
 
+def comment_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of forum comments each user wrote, the system account included."""
+    return forum.comments_per_user(forum.valid_rows(_forum(spark, tables_dir, forum.COMMENTS), forum.COMMENTS))
+
+
 def ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed posts with defaults; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.POSTS), forum.POSTS.columns, "posts")

@@ -107,6 +107,11 @@ def user_rated_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.user_rated_genres(valid_ratings(spark, tables_dir), valid_movies(spark, tables_dir))
 
 
+def genre_five_star_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each genre's ratings that give five stars."""
+    return r.genre_five_star_share(valid_ratings(spark, tables_dir), valid_movies(spark, tables_dir))
+
+
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, mean rating and raters per genre."""
     return r.genre_rating_stats(valid_ratings(spark, tables_dir), valid_movies(spark, tables_dir))

@@ -102,6 +102,15 @@ def test_forum_rows(spark):
     assert users[3].reason == "bad Reputation"
 
 
+def test_comments_per_user_count_an_id_once(spark):
+    row = '<row Id="{}" CreationDate="2025-04-09T06:21:55.250"{} />'
+    rows = [("b/Comments.xml", 0, row.format(1, ' UserId="8"')), ("a/Comments.xml", 5, row.format(1, ' UserId="7"')),
+            ("a/Comments.xml", 6, row.format(2, ' UserId="8"')), ("a/Comments.xml", 7, row.format(3, "")),
+            ("a/Comments.xml", 8, row.format(4, ' UserId="-1"'))]
+    comments = forum.valid_rows(forum.parse_dump(lines_from_rows(spark, rows), forum.COMMENTS), forum.COMMENTS)
+    assert {r.user_id: r.comments for r in forum.comments_per_user(comments).collect()} == {8: 2, -1: 1}
+
+
 def test_text_folder_round_trip(spark, tmp_path):
     folder = tmp_path / "texts"
     (folder / "sub").mkdir(parents=True)

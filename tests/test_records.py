@@ -86,6 +86,14 @@ def test_movie_titles_and_genres(spark):
     assert got[6][:2] == ("x", None)
 
 
+def test_five_star_share_of_genres(spark):
+    movies = ratings.parse_movies(lines(spark, "1::A (2001)::Drama|War", "2::B (2002)::War", "3::C (2003)::Comedy"))
+    scores = ratings.parse_ratings(lines(spark, "1::1::5::1", "2::1::4::1", "1::2::5::1", "1::2::5::1", "1::3::2::1", "1::9::5::1"))
+    found = ratings.genre_five_star_share(ratings.valid(scores, ratings.RATING_COLUMNS), movies.where("reason IS NULL"))
+    assert {r.genre: (r.ratings, r.five_stars, r.share) for r in found.collect()} == {
+        "Drama": (2, 1, 0.5), "War": (4, 3, 0.75), "Comedy": (1, 0, 0.0)}
+
+
 def test_viewer_codes(spark):
     # Viewer profiles made up for the test.
     df = lines(spark, "7::F::25::12::02139", "8::M::30::1::1", "9::M::1::21::1", "10::X::1::1::1",
