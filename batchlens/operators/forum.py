@@ -21,6 +21,7 @@ from batchlens.functions.parse import iso_millis_ntz, strict_int
 ROW_LINE = r"^\s*<row\b"
 REQUIRED = "required"
 NULL_IF_ABSENT = "null"
+QUESTION, ANSWER = 1, 2  # values of PostTypeId
 
 
 @dataclass(frozen=True)
@@ -80,10 +81,16 @@ def _typed(raw: Column, kind: str) -> Column:
     return raw
 
 
-def parse_dump(lines: DataFrame, dump: Dump) -> DataFrame:
-    """Typed rows of one dump file kind; ``reason`` names the first failing attribute, null when valid."""
+def parse_dump(lines: DataFrame, dump: Dump, links: dict[str, str] | None = None) -> DataFrame:
+    """Typed rows of one dump file kind; ``reason`` names the first failing attribute, null when valid.
+
+    ``links`` maps further attributes that hold ids to column names. They do not
+    decide whether a row is valid: one that is absent or unreadable gives null.
+    """
+    links = links or {}
     mine = row_lines(lines).where(F.element_at(F.split(F.col("file_name"), "/"), -1) == dump.file)
-    schema = T.StructType([T.StructField("_" + a.name, T.StringType()) for a in dump.attrs])
+    names = [a.name for a in dump.attrs] + list(links)
+    schema = T.StructType([T.StructField("_" + name, T.StringType()) for name in names])
     xml = F.from_xml(F.col("line"), schema, {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"})
     rows = mine.select("file_name", "line_pos", "line", xml.alias("x"))
     cols, reason = [], F.lit(None).cast("string")
@@ -102,15 +109,77 @@ def parse_dump(lines: DataFrame, dump: Dump) -> DataFrame:
                   .when(bad, F.lit(f"bad {a.name}")).otherwise(reason))
         cast_to = {"int": "bigint", "str": "string", "time": "timestamp_ntz"}[a.kind]
         cols.insert(0, value.cast(cast_to).alias(a.column))
+    cols += [strict_int(F.col(f"x._{name}"), "bigint").alias(column) for name, column in links.items()]
     return rows.select("file_name", "line_pos", "line", *cols, reason.alias("reason"))
 
 
+def valid_rows(parsed: DataFrame, dump: Dump, *links: str) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select(*dump.columns, *links)
+
+
+def last_of_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """``id`` and ``columns`` of the last row, by file and line, of each id."""
+    last = F.max_by(F.struct(*columns), F.struct("file_name", "line_pos"))
+    return rows.groupBy("id").agg(last.alias("_last")).select("id", "_last.*")
+
+
 def comments_per_user(comments: DataFrame) -> DataFrame:
     """Comments of each user: user_id, comments. Of comments that repeat an id, the last line counts."""
-    author = F.max_by("user_id", F.struct("file_name", "line_pos"))
-    return (comments.groupBy("id").agg(author.alias("user_id")).where("user_id IS NOT NULL")
+    return (last_of_id(comments, "user_id").where("user_id IS NOT NULL")
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("comments")))
 
 
-def valid_rows(parsed: DataFrame, dump: Dump) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*dump.columns)
+def answered_questions(posts: DataFrame) -> DataFrame:
+    """One row per question: question_id, tags, answers and has_accepted.
+
+    ``posts`` are valid posts with ``parent_id``. A question meets its accepted
+    answer by grouping on the ids of both, which needs no join and combines
+    map-side however many answers one question has.
+    """
+    asked = F.col("post_type_id") == QUESTION
+    pairs = (last_of_id(posts, "post_type_id", "accepted_answer_id", "parent_id", "tags")
+             .where(F.col("post_type_id").isin(QUESTION, ANSWER))
+             .select(F.when(asked, F.col("id")).otherwise(F.col("parent_id")).alias("question_id"),
+                     F.when(asked, F.col("accepted_answer_id")).otherwise(F.col("id")).alias("answer_id"),
+                     asked.alias("asked"), F.when(asked, F.col("tags")).alias("tags"))
+             .where("question_id IS NOT NULL")
+             .groupBy("question_id", "answer_id")
+             .agg(F.count_if(~F.col("asked")).alias("answers"), F.bool_or("asked").alias("asked"), F.max("tags").alias("tags")))
+    return (pairs.groupBy("question_id")
+            .agg(F.bool_or("asked").alias("asked"), F.max("tags").alias("tags"), F.sum("answers").alias("answers"),
+                 F.bool_or(F.col("asked") & (F.col("answers") > 0)).alias("has_accepted"))
+            .where("asked").drop("asked"))
+
+
+def tag_stats(questions: DataFrame) -> DataFrame:
+    """Per tag of :func:`answered_questions`: questions, those answered, those with an accepted answer, and answers."""
+    tags = F.array_distinct(F.regexp_extract_all("tags", F.lit("<([^<>]+)>"), 1))
+    return (questions.select(F.explode(tags).alias("tag"), "answers", "has_accepted").groupBy("tag")
+            .agg(F.count(F.lit(1)).alias("questions"), F.count_if(F.col("answers") > 0).alias("answered"),
+                 F.count_if("has_accepted").alias("accepted"), F.sum("answers").alias("answers")))
+
+
+def user_summary(users: DataFrame, posts: DataFrame, comments: DataFrame, badges: DataFrame) -> DataFrame:
+    """Each user's profile beside the numbers of their questions, answers, comments and badges.
+
+    ``posts`` carry ``owner_user_id``. Users without a profile have null
+    ``display_name`` and ``reputation``. All rows are counted in one grouping.
+    """
+    counts = ("questions", "answers", "comments", "badges")
+
+    def rows(user: str, table: DataFrame, **given: Column) -> DataFrame:
+        profile = [given.get("display_name", F.lit(None).cast("string")).alias("display_name"),
+                   given.get("reputation", F.lit(None).cast("bigint")).alias("reputation")]
+        return table.select(F.col(user).alias("user_id"), *profile,
+                            *[given.get(name, F.lit(False)).cast("int").alias(name) for name in counts])
+
+    kind = F.col("post_type_id")
+    every = (rows("id", last_of_id(users, "display_name", "reputation"),
+                  display_name=F.col("display_name"), reputation=F.col("reputation"))
+             .unionByName(rows("owner_user_id", last_of_id(posts, "post_type_id", "owner_user_id"),
+                               questions=kind == QUESTION, answers=kind == ANSWER))
+             .unionByName(rows("user_id", last_of_id(comments, "user_id"), comments=F.lit(True)))
+             .unionByName(rows("user_id", last_of_id(badges, "user_id"), badges=F.lit(True))))
+    return (every.where("user_id IS NOT NULL").groupBy("user_id")
+            .agg(F.max("display_name").alias("display_name"), F.max("reputation").alias("reputation"),
+                 *[F.sum(name).alias(name) for name in counts]))

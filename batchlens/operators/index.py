@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.operators.relational import count_each, explode_with_parent
 from batchlens.operators.tokens import token_array
 
 POSTING_ORDER = "line_no"
@@ -18,13 +19,13 @@ POSTING_ORDER = "line_no"
 
 def term_frequency(numbered: DataFrame) -> DataFrame:
     """Occurrences of each word in each line: word, line_no, tf."""
-    words = numbered.select("line_no", F.explode(token_array(F.col("line"))).alias("word"))
-    return words.groupBy("word", "line_no").agg(F.count(F.lit(1)).alias("tf"))
+    words = explode_with_parent(numbered.select("line_no", "line"), token_array(F.col("line")), "word")
+    return count_each(words, "word", "line_no", name="tf")
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
     """Lines containing each word: word, df."""
-    return tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    return count_each(tf, "word", name="df")
 
 
 def inverted_index(tf: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def inverted_index(tf: DataFrame) -> DataFrame:
 
 def tf_histogram(tf: DataFrame) -> DataFrame:
     """Lines per (word, tf): word, tf, lines."""
-    return tf.groupBy("word", "tf").agg(F.count(F.lit(1)).alias("lines"))
+    return count_each(tf, "word", "tf", name="lines")
 
 
 def term_lookup(tf: DataFrame, words: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.parse import field, split_fields, strict_int
-from batchlens.operators.numbering import number_rows
+from batchlens.operators.relational import ranked_desc
 
 HEADER_PREFIX = "Athlete"
 MEDAL_COLUMNS = ["file_name", "line_pos", "name", "country", "year", "category",
@@ -50,7 +50,7 @@ def valid_medals(parsed: DataFrame) -> DataFrame:
 def medals_per_country(medals: DataFrame) -> DataFrame:
     """Summed stored totals per country with a 1-based rank (medals desc, country asc)."""
     sums = medals.groupBy("country").agg(F.sum("total").cast("bigint").alias("medals"))
-    ranked = number_rows(sums, [F.col("medals").desc(), F.col("country").asc()], "rank", start=1)
+    ranked = ranked_desc(sums, "medals", ["country"])
     return ranked.select("country", "medals", F.col("rank").cast("int"))
 
 

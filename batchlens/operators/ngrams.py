@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.operators.relational import count_each, count_where, sort_desc
 from batchlens.operators.tokens import token_array, tokens
 
 
@@ -34,7 +35,7 @@ JOIN_SALTS = 16
 
 def bigram_counts(lines: DataFrame) -> DataFrame:
     """Each distinct pair with its occurrences: w1, w2, n."""
-    return bigrams(lines).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    return count_each(bigrams(lines), "w1", "w2", name="n")
 
 
 def first_word_totals(counts: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def top_bigrams(counts: DataFrame, k: int = 10) -> DataFrame:
     k rows per partition; the rank is then numbered over those k rows.
     """
     order = [F.col("n").desc(), F.col("w1"), F.col("w2")]
-    top = counts.orderBy(*order).limit(k)
+    top = sort_desc(counts, "n", "w1", "w2").limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "w1", "w2", "n")
 
 
@@ -146,7 +147,7 @@ def bigram_distinct(counts: DataFrame) -> DataFrame:
 
 def bigram_singletons(counts: DataFrame) -> DataFrame:
     """One row: singletons = distinct pairs seen exactly once."""
-    return counts.agg(F.count_if(F.col("n") == 1).alias("singletons"))
+    return count_where(counts, F.col("n") == 1, "singletons")
 
 
 def bigram_top_share(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -8,12 +8,15 @@ shrink before they travel.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.codes import AGE_BANDS, GENDERS, GENRES, OCCUPATIONS, decode, literal_map
 from batchlens.functions.parse import field, split_fields, strict_int
 from batchlens.operators.numbering import rank_bounded
+from batchlens.operators.relational import count_each, distinct_rows, head_rows
 
 SEP = "::"
 # Valid id and rating ranges, inclusive.
@@ -107,7 +110,7 @@ def valid(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def dedup_ratings(ratings: DataFrame) -> DataFrame:
-    return ratings.select("user_id", "movie_id", "rating", "rated_at").distinct()
+    return distinct_rows(ratings.select("user_id", "movie_id", "rating", "rated_at"))
 
 
 RATING_KEY = ["user_id", "movie_id"]
@@ -138,13 +141,12 @@ def merge_ratings(table: DataFrame, new_ratings: DataFrame) -> DataFrame:
 
 def ratings_per_user(ratings: DataFrame) -> DataFrame:
     """Ratings per user with a rank; at most 6040 users, so the ranking window stays small."""
-    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))
+    counts = count_each(ratings, "user_id", name="ratings")
     return rank_bounded(counts, [F.col("ratings").desc(), F.col("user_id")], "rank")
 
 
 def most_rated_movie(ratings: DataFrame) -> DataFrame:
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
-    return counts.orderBy(F.col("ratings").desc(), F.col("movie_id")).limit(1)
+    return head_rows(count_each(ratings, "movie_id", name="ratings"), 1, F.col("ratings").desc(), "movie_id")
 
 
 def five_star_counts(ratings: DataFrame, stars: int = 5) -> DataFrame:
@@ -155,6 +157,7 @@ def five_star_counts(ratings: DataFrame, stars: int = 5) -> DataFrame:
 
 
 _LOW32 = (1 << 32) - 1
+_MOVIE_SLICES = 16
 
 
 def favourite_movie(ratings: DataFrame) -> DataFrame:
@@ -174,6 +177,43 @@ def favourite_movie(ratings: DataFrame) -> DataFrame:
         F.shiftright(F.col("_best"), 32).cast("int").alias("rating"))
 
 
+def similar_movies(latest: DataFrame, k: int = 10) -> DataFrame:
+    """For each movie the ``k`` others that its viewers rated most alike: movie_id, rank, similar_movie_id, raters, similarity.
+
+    ``latest`` has one valid rating per user and movie. Similarity is the cosine
+    of two movies' ratings. Listing all pairs of movies that each user rated
+    would grow with the square of a busy user's ratings. Valid ids bound the
+    ratings of one movie by the number of users, and all of them to some 24
+    million, so each group instead multiplies a slice of the movies with all.
+    """
+    vectors = latest.groupBy("movie_id").agg(F.collect_list("user_id").alias("users"), F.collect_list("rating").alias("stars"))
+    slices = F.explode(F.array(*[F.lit(i) for i in range(_MOVIE_SLICES)])).alias("slice")
+
+    def nearest(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("movie_id")
+        ids = group["movie_id"].to_numpy()
+        # Sums of products of ratings stay far below 2**24, so 32-bit floats hold them exactly.
+        stars = np.zeros((len(ids), USER_RANGE[1] + 1), dtype=np.float32)
+        for row, (users, given) in enumerate(zip(group["users"], group["stars"])):
+            stars[row, users] = given
+        mine = np.flatnonzero(ids % _MOVIE_SLICES == group["slice"].iloc[0])
+        raters = (stars[mine] > 0).astype(np.float32) @ (stars > 0).astype(np.float32).T
+        squares = np.square(stars).sum(axis=1, dtype=np.float64)
+        cosine = (stars[mine] @ stars.T) / np.sqrt(squares[mine][:, None] * squares)
+        cosine = np.floor(cosine * 1e6 + 0.5) / 1e6
+        found = []
+        for at, movie in enumerate(mine):
+            others = np.flatnonzero(raters[at])
+            others = others[others != movie]
+            best = others[np.lexsort((ids[others], -raters[at, others], -cosine[at, others]))][:k]
+            found.append(pd.DataFrame({"movie_id": ids[movie], "rank": np.arange(1, len(best) + 1), "similar_movie_id": ids[best],
+                                       "raters": raters[at, best].astype(np.int64), "similarity": cosine[at, best]}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["movie_id", "rank", "similar_movie_id", "raters", "similarity"])
+
+    return (vectors.select(slices, "movie_id", "users", "stars").groupBy("slice")
+            .applyInPandas(nearest, "movie_id int, rank int, similar_movie_id int, raters long, similarity double"))
+
+
 def _per_user_movie(ratings: DataFrame) -> DataFrame:
     """Ratings pre-aggregated per (user, movie): n and the rating sum."""
     return ratings.groupBy("user_id", "movie_id").agg(

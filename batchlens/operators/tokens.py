@@ -7,10 +7,13 @@ part of a token, and tokens compare by exact code points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.operators.numbering import number_rows
+from batchlens.operators.relational import count_each, ranked_desc
+
+
+_BLOCK_BITS = 16  # lines of a file are numbered in blocks of 65,536 positions
 
 
 def token_array(line: Column) -> Column:
@@ -18,13 +21,32 @@ def token_array(line: Column) -> Column:
     return F.array_remove(F.split(line, " ", -1), "")
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Number distinct lines 0..N-1 by (file_name, line_pos), in code-point order.
+def line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``: 0..N-1 by (file_name, line_pos), in code-point order, for distinct lines.
 
-    Columns: file_name, line_pos, line_no, line.
+    Lines are counted per block of a file, from their keys alone. The counts
+    tell where each block starts, and lines are ranked inside their block. No
+    task ever holds more than one block, and nothing is sorted as a whole.
     """
-    return (number_rows(lines, ["file_name", "line_pos"], "line_no")
-            .select("file_name", "line_pos", "line_no", "line"))
+    block = F.shiftright("line_pos", _BLOCK_BITS).alias("_block")
+    blocks = lines.groupBy("file_name", block).agg(F.count(F.lit(1)).alias("_lines"))
+    # One row per file, whose running sum is taken in one task.
+    files = blocks.groupBy("file_name").agg(F.sum("_lines").alias("_lines"))
+    earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier_files), F.lit(0))
+    inside = F.coalesce(F.sum("_lines").over(earlier_blocks), F.lit(0))
+    starts = (blocks.select("file_name", "_block", inside.alias("_inside"))
+              .join(files.select("file_name", before.alias("_before")), "file_name")
+              .select("file_name", "_block", (F.col("_before") + F.col("_inside")).alias("_first")))
+    place = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_pos"))
+    return (lines.select("*", block).join(starts, ["file_name", "_block"])
+            .withColumn("line_no", F.col("_first") + place - 1).select(*lines.columns, "line_no"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their number: file_name, line_pos, line_no, line."""
+    return line_numbers(lines).select("file_name", "line_pos", "line_no", "line")
 
 
 def corpus_tokens(numbered: DataFrame) -> DataFrame:
@@ -42,14 +64,12 @@ def tokens(lines: DataFrame) -> DataFrame:
 
 def token_counts(lines: DataFrame) -> DataFrame:
     """Occurrences of each distinct token: token, n."""
-    return tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    return count_each(tokens(lines), "token", name="n")
 
 
 def token_ranking(lines: DataFrame) -> DataFrame:
     """Every distinct token with its count and 1-based rank (n desc, token asc)."""
-    counts = token_counts(lines)
-    ranked = number_rows(counts, [F.col("n").desc(), F.col("token").asc()], "rank", start=1)
-    return ranked.select("token", "n", "rank")
+    return ranked_desc(token_counts(lines), "n", ["token"]).select("token", "n", "rank")
 
 
 def vocabulary_size(lines: DataFrame) -> DataFrame:

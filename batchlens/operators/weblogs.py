@@ -12,7 +12,7 @@ line_pos)`` afterwards, which shuffles fewer and smaller rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.sources.lines import LINE_KEY
@@ -118,3 +118,25 @@ def approx_distinct_clients(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("event_time")) / 86400).cast("int"))
     return (timed.select(day.alias("day"), "ip")
             .groupBy("day").agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("clients_estimate")))
+
+
+def client_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each client: ip, started_at, ended_at, requests, bytes.
+
+    A visit ends when the client's next request comes more than ``gap_seconds``
+    later. Requests in one slot of that length always share a visit, so slots
+    are summed up first, map-side. What is then ordered per client grows with
+    the days the logs span, not with the client's requests.
+    """
+    gap = gap_seconds * 1_000_000
+    timed = (parsed.where(F.col("matched") & F.col("event_time").isNotNull())
+             .select(*LINE_KEY, "ip", F.unix_micros("event_time").alias("at"), F.coalesce("bytes", F.lit(0)).alias("bytes")).distinct())
+    slots = (timed.groupBy("ip", (F.col("at") - F.pmod("at", F.lit(gap))).alias("slot"))
+             .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    new = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
+    visits = slots.withColumn("new", new).withColumn("visit", F.sum("new").over(in_order))
+    return (visits.groupBy("ip", "visit")
+            .agg(F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
+                 F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+            .drop("visit"))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import index, ngrams, tokens
+from batchlens.operators.search import search_lines
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_and_read, write_table, write_text_lines
 
 LOOKUP_WORDS = ["the", "of", "and"]
 TERM_LOOKUP_WORDS = ["the", "of", "and", "qorvexil"]
+SEARCHES = ["unto thee", "that he shall qorvexil"]
 TOP_K = 10
 
 
@@ -32,6 +34,14 @@ def _tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.term_frequency(numbered(spark, tables_dir))
 
 
+def _numbered_postings(spark: SparkSession, tables_dir: str, words: list[str]) -> DataFrame:
+    """Term frequencies of some words; only the keys of the corpus are numbered, not its text."""
+    lines = corpus(spark, tables_dir)
+    found = index.term_frequency(lines.select(F.struct("file_name", "line_pos").alias("line_no"), "line")).where(F.col("word").isin(words))
+    return (found.select("word", "line_no.*", "tf").join(tokens.line_numbers(lines.select("file_name", "line_pos")), ["file_name", "line_pos"])
+            .select("word", "line_no", "tf"))
+
+
 def _tf_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term frequencies where lines need to be told apart but not numbered."""
     place = F.struct("file_name", "line_pos").alias("line_no")
@@ -177,7 +187,7 @@ def tf_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index entries of 'the', 'of', 'and' and a word that never occurs."""
-    return index.term_lookup(_tf(spark, tables_dir), TERM_LOOKUP_WORDS)
+    return index.term_lookup(_numbered_postings(spark, tables_dir, TERM_LOOKUP_WORDS), TERM_LOOKUP_WORDS)
 
 
 def term_histogram_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,3 +232,8 @@ def run_inverted_index(spark: SparkSession, corpus_path: str, out_dir: str, look
     lines = tokens.numbered_lines(read_lines(spark, corpus_path))
     write_table(index.inverted_index(index.term_frequency(lines)), f"{out_dir}/index")
     write_table(spark.read.parquet(f"{out_dir}/index").where(F.col("word").isin(lookup)), f"{out_dir}/lookup")
+
+
+def ranked_line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten corpus lines that match each of two searches best; one holds a word that never occurs."""
+    return search_lines(corpus(spark, tables_dir), SEARCHES, TOP_K)

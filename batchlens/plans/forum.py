@@ -35,6 +35,30 @@ def comment_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame
     return forum.comments_per_user(forum.valid_rows(_forum(spark, tables_dir, forum.COMMENTS), forum.COMMENTS))
 
 
+def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = forum.parse_dump(read_lines(spark, table_path(tables_dir, "forum_dump")), forum.POSTS, {"ParentId": "parent_id"})
+    return forum.answered_questions(forum.valid_rows(parsed, forum.POSTS, "parent_id"))
+
+
+def forum_answer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many answers each question has, and whether the one it accepted is among them."""
+    return _questions(spark, tables_dir).select("question_id", "answers", "has_accepted")
+
+
+def forum_tag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag: its questions, how many were answered or have an accepted answer, and all answers."""
+    return forum.tag_stats(_questions(spark, tables_dir))
+
+
+def forum_user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forum job: load all four dumps, quarantine invalid rows, and sum up what each user wrote and earned."""
+    lines = read_lines(spark, table_path(tables_dir, "forum_dump"))
+    owned = forum.parse_dump(lines, forum.POSTS, {"OwnerUserId": "owner_user_id"})
+    posts = ingest_checked(spark, owned, [*forum.POSTS.columns, "owner_user_id"], "posts")
+    return forum.user_summary(ingest_forum_users(spark, tables_dir), posts, ingest_comments(spark, tables_dir),
+                              ingest_badges(spark, tables_dir))
+
+
 def ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed posts with defaults; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.POSTS), forum.POSTS.columns, "posts")

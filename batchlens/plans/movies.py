@@ -121,3 +121,8 @@ def age_band_genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings and mean rating per viewer age band and genre."""
     return r.age_band_genre_ratings(valid_ratings(spark, tables_dir), valid_movies(spark, tables_dir),
                                     valid_viewers(spark, tables_dir))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommendation job: for each movie the ten that the same viewers rated most alike."""
+    return r.similar_movies(r.latest_ratings(valid_ratings(spark, tables_dir)))

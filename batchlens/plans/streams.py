@@ -1,11 +1,11 @@
-"""Streaming versions of the log-traffic and rating-ingest jobs, run over what has arrived."""
+"""The streaming jobs, run over what has arrived."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.session import new_output_dir, table_path
-from batchlens.streaming import log_traffic, rating_ingest
+from batchlens.streaming import event_counts, log_traffic, rating_ingest
 
 
 def _files_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -36,3 +36,12 @@ def streaming_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         rating_ingest.start(spark, folder, f"{out}/table", f"{out}/checkpoint", file_glob=files).awaitTermination()
     return rating_ingest.valid_ratings(spark, f"{out}/table")
+
+
+def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming event counts over the activity events as they stand, resume once, and return the counts."""
+    out = new_output_dir(spark, "stream-events")
+    folder, files = _files_of(spark, tables_dir, "activity_json")
+    for _ in range(2):
+        event_counts.start(spark, folder, f"{out}/counts", f"{out}/checkpoint", file_glob=files).awaitTermination()
+    return event_counts.current_counts(spark, f"{out}/counts")

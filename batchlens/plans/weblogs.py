@@ -54,3 +54,8 @@ def error_request_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client IPs per UTC day."""
     return weblogs.approx_distinct_clients(weblogs.parse_access_log(access_lines(spark, tables_dir)))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's visits, apart by more than 30 minutes, with their length, requests and bytes."""
+    return weblogs.client_sessions(weblogs.parse_access_log(access_lines(spark, tables_dir)))

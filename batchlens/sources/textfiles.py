@@ -4,9 +4,9 @@ Spark splits a plain text file into blocks that different tasks read; a gzip
 file is one block. A line belongs to the block it starts in, and blocks of a
 file are ordered by their start offset. The position of a line inside its file
 is therefore its position inside its block plus the number of lines in the
-file's earlier blocks. Neither part moves lines between tasks: the in-block
-position comes from the read order of the block, and the per-block line counts
-form a small table (one row per block) that is joined back.
+file's earlier blocks. Where blocks begin depends on the executors at hand, so
+the folder is read once and stored with its blocks; counting them and placing
+the lines both use what was stored.
 """
 
 from __future__ import annotations
@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.session import new_output_dir
+from batchlens.sources.sinks import write_and_read
+
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` into ``(file_name, line_pos, line)``.
 
+    The lines are stored in a new folder under the shared folder first.
     ``file_name`` is the path relative to ``folder`` with a ``.gz`` suffix
     removed; lines are split on ``\\n`` only, so a trailing ``\\r`` stays.
     """
@@ -38,7 +42,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     anchor = _path_part(folder) + "/"
     start = F.instr(F.col("path"), F.lit(anchor)) + F.lit(len(anchor))
     rel = F.regexp_replace(F.col("path").substr(start, F.lit(1 << 30)), r"\.gz$", "")
-    raw = raw.withColumn("file_name", rel)
+    raw = write_and_read(raw.withColumn("file_name", rel), new_output_dir(spark, "text-blocks"))
 
     # Rows of one block are read by one task in file order, so their read
     # sequence numbers are consecutive: the first number of a block and the

@@ -15,14 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators import weblogs
 from batchlens.sources.lines import LINE_KEY
-from batchlens.streaming.common import batch_writer, line_stream, use_disk_state
+from batchlens.streaming.common import line_stream, use_disk_state
+from batchlens.streaming.totals import SNAPSHOT_EVERY, latest_totals, totals_writer
 
 KEY = ["ip", "user", "request"]
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
           file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-          available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
+          available_now: bool = True, redelivery_horizon: str | None = None,
+          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the job; with ``available_now`` it processes what has arrived and stops.
 
     By default every line key ever seen stays in the dedupe state, so a file
@@ -44,13 +46,11 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
     totals = keyed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes"))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_writer(out_dir)))
+              .foreachBatch(totals_writer(out_dir, KEY, snapshot_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest totals of every key: for each key, its row from the last batch that changed it."""
-    versions = spark.read.parquet(out_dir)
-    latest = F.max_by(F.struct("requests", "bytes"), F.col("batch_id"))
-    return versions.groupBy(*KEY).agg(latest.alias("t")).select(*KEY, "t.requests", "t.bytes")
+    """The latest totals of every key."""
+    return latest_totals(spark, out_dir, KEY)

@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from batchlens.operators import ratings, weblogs
+from batchlens.operators import activity, ratings, weblogs
 from batchlens.sources.lines import read_lines
-from batchlens.streaming import log_traffic, rating_ingest
+from batchlens.streaming import event_counts, log_traffic, rating_ingest
+from batchlens.streaming.totals import latest_totals, totals_writer
 from tests.oracle import rows_of_spark
 
 
@@ -73,3 +74,33 @@ def test_log_traffic_with_a_redelivery_horizon(spark, test_data_dir, tmp_path):
     log_traffic.start(spark, str(inbox), out, ck, redelivery_horizon="1 day").awaitTermination()
     want = weblogs.log_traffic(weblogs.traffic_key(weblogs.parse_access_log(table)))
     assert rows_of_spark(log_traffic.current_totals(spark, out)) == rows_of_spark(want)
+
+
+def test_totals_fold_into_snapshots_and_survive_a_replay(spark, tmp_path):
+    out, want = str(tmp_path / "totals"), {}
+    write = totals_writer(out, ["k"], snapshot_every=3)
+    for batch in range(8):
+        changed = {"all": batch, f"k{batch % 4}": 10 * batch}
+        rows = spark.createDataFrame(list(changed.items()), "k string, n int")
+        write(rows, batch)
+        if batch in (3, 4, 6):
+            write(rows, batch)
+        want |= changed
+        assert dict(map(tuple, latest_totals(spark, out, ["k"]).collect())) == want
+    assert sorted(os.listdir(tmp_path / "totals" / "kind=snapshot")) == ["batch_id=2", "batch_id=5"]
+
+
+def test_event_counts_take_late_and_repeated_events(spark, test_data_dir, tmp_path):
+    table = read_lines(spark, os.path.join(test_data_dir, "sf0.001", "activity_json.parquet"))
+    parts = split_into_files(spark, table, str(tmp_path / "parts"), 2)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    move_files(parts[1], inbox, "b")
+    event_counts.start(spark, str(inbox), out, ck).awaitTermination()
+    move_files(parts[0], inbox, "a")
+    move_files(parts[1], inbox, "again")
+    event_counts.start(spark, str(inbox), out, ck, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    events = activity.valid_events(activity.parse_events(table)).where("event_id IS NOT NULL AND created_at IS NOT NULL")
+    want = events.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "event_type").agg(F.count_distinct("event_id"))
+    assert rows_of_spark(event_counts.current_counts(spark, out)) == rows_of_spark(want)
