@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.groups import join_groups
 from batchlens.llm.prefix_sums import sum_before
-from batchlens.llm.text import SPACE_CLASS, text_of
+from batchlens.llm.text import SPACE_CLASS, text_of, whole_row
 from batchlens.session import shared_dir
 
 MAX_EPOCHS = 3
@@ -98,13 +98,15 @@ def repeat_documents(docs: DataFrame, weights: DataFrame, size: Column, text_col
     The last copy of a document holds only its first words where the budget
     ends inside it. Rows with equal id and text share what they are given.
     """
-    names = docs.columns
-    keyed = docs.withColumn("_key", F.struct(F.col(id_col), F.xxhash64(text_of(text_col)))).withColumn("_text_size", size)
-    shares = (mix_sources(keyed, weights, size, id_col="_key", source_col=source_col)
+    keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text")).alias("_key"),
+                        F.col(source_col).alias("_source"), size.alias("_text_size"), whole_row(docs))
+    shares = (mix_sources(keyed, weights, F.col("_text_size"), id_col="_key", source_col="_source")
               .groupBy(F.xxhash64("_key").alias("_hash"), "_key")
               .agg(F.floor(F.avg("taken")).cast("long").alias("_taken")).where("_taken > 0"))
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_text_size")).cast("int")))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_text_size")
-    cut = F.when(left < F.col("_text_size"), first_words(F.col(text_col), left)).otherwise(F.col(text_col))
+    text = F.col("_row")[text_col]
+    cut = F.when(left < F.col("_text_size"), first_words(text, left)).otherwise(text)
     return (keyed.withColumn("_hash", F.xxhash64("_key")).join(shares.drop("_key"), "_hash")
-            .withColumn("_copy", copies).withColumn(text_col, cut).select(*names))
+            .withColumn("_copy", copies)
+            .select(*[(cut if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The ASCII white-space characters, as the inside of a character class.
@@ -15,6 +15,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one, ``_row``, so that columns added beside it cannot clash with them."""
+    return F.struct(*[F.col(c) for c in df.columns]).alias("_row")
+
+
 def word_count(column: str) -> Column:
     """Number of words, that is, runs of characters other than white space."""
     return F.regexp_count(text_of(column), F.lit(WORD)).cast("long")

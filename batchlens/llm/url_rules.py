@@ -51,14 +51,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     long but should not hold millions of paths for a single host.
 
     Hosts and pages are sorted together by range partitioning, which may split
-    a frequent host over tasks. What a partition starts with comes from the
+    a frequent host, and even a frequent or missing URL, over tasks. What a partition starts with comes from the
     earlier ones: one row per partition.
     """
     shared_dir(pages.sparkSession)
     url = F.col(url_col)
     kept = [F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     urls = pages.select(F.struct(*kept, host_of(url).alias("host"), path_of(url).alias("path")).alias("page"))
-    urls = urls.select(host_key(F.col("page.host")).alias("key"), F.xxhash64("page.path").alias("tie"), "page")
+    # Maps cannot be hashed.
+    spread = F.xxhash64(*[f"page.`{name}`" for name, kind in urls.select("page.*").dtypes if "map<" not in kind])
+    urls = urls.select(host_key(F.col("page.host")).alias("key"), spread.alias("tie"), "page")
     entry = F.struct((F.length("host") + F.length("path")).alias("length"), F.length("host").alias("host_length"),
                      (F.col("verdict") == BLOCK).cast("int").alias("strict"), "host", "path", "verdict")
     hosts = (rules.where("host != ''").groupBy(host_key(F.col("host")).alias("key")).agg(F.collect_set(entry).alias("entries"))
