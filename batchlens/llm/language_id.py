@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.byte_ngrams import blocks, hashed
 from batchlens.llm.groups import join_groups
-from batchlens.llm.text import text_of, whole_row
+from batchlens.llm.text import document_key, text_of, whole_row
 from batchlens.session import shared_dir
 
 ORDER = 3
@@ -134,7 +134,7 @@ def identify_languages(docs: DataFrame, languages: Sequence[str], id_col: str =
 def drop_unidentified(docs: DataFrame, languages: Sequence[str], host: Column | None = None, id_col: str = "doc_id",
                       text_col: str = "text", declared_col: str = "lang") -> DataFrame:
     """``docs`` without the documents whose language stays unknown. Rows with equal id and text share their fate."""
-    key = F.xxhash64(F.col(id_col), text_of(text_col)).alias("_key")
+    key = document_key(id_col, text_col)
     host = (host if host is not None else F.lit(None).cast("string")).alias("host")
     read = docs.select(key, F.col(text_col).alias("text"), F.col(declared_col).alias("declared"), host)
     rejected = (identify_languages(read, languages, "_key", "text", "declared", F.col("host"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.components import connected_components
 from batchlens.llm.groups import join_groups
-from batchlens.llm.text import WORD
+from batchlens.llm.text import WORD, document_key, whole_row
 from batchlens.session import shared_dir
 
 SHARED_BANDS = 3
@@ -126,7 +126,12 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose group has a smaller id. Rows without an id stay."""
-    surplus = (near_duplicates(docs, shingle, max_bits, id_col, text_col)
-               .where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
-    return docs.join(surplus, id_col, "left_anti")
+    """One document of each group: that with the smallest id, null ids last.
+
+    Rows that share an id but not the text are judged each; those that repeat
+    both are one document, which stays or goes as a whole.
+    """
+    keyed = docs.select(document_key(id_col, text_col), whole_row(docs))
+    surplus = (near_duplicates(keyed.select("_key", F.col("_row")[text_col].alias("text")), shingle, max_bits, "_key", "text")
+               .where("_key != component_id").select("_key").distinct())
+    return keyed.join(surplus, "_key", "left_anti").select("_row.*")

@@ -20,6 +20,12 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in df.columns]).alias("_row")
 
 
+def document_key(id_col: str, text_col: str) -> Column:
+    """Id and text hash as one column, ``_key``: rows that share an id but not the text stay apart. Null ids sort last."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                    F.xxhash64(text_of(text_col)).alias("text")).alias("_key")
+
+
 def word_count(column: str) -> Column:
     """Number of words, that is, runs of characters other than white space."""
     return F.regexp_count(text_of(column), F.lit(WORD)).cast("long")

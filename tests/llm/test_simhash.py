@@ -84,7 +84,15 @@ def test_documents_link_through_others(spark):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in found if r.doc_id is not None} == {i: (prints[i], least[i]) for i in prints}
     assert least[902] == 900 and least[904] == 903
     kept = drop_near_duplicates(docs, 4, 4)
-    assert {r.doc_id for r in kept.collect()} == {None} | set(least.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
+
+
+def test_rows_that_share_an_id_are_judged_each(spark):
+    rng = random.Random(8)
+    first, second, third = (" ".join(str(rng.random()) for _ in range(60)) for _ in range(3))
+    rows = [(1, first), (2, first), (2, second), (2, second + " "), (None, third), (None, third + " "), (None, first)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert sorted((r.doc_id or 0, r.text.strip().lower()) for r in kept) == sorted([(1, first), (2, second), (0, third)])
 
 
 def test_empty_table(spark):
