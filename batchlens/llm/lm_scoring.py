@@ -25,33 +25,25 @@ ORDER = 4
 SLOTS = 1 << 18
 # How many observations the estimate of the next shorter context counts for.
 SMOOTHING = 8.0
-# The target model learns from at most so many of the chosen documents, so that their ids can be broadcast.
-MAX_CHOSEN = 100_000
 
 
-def count_ngrams(docs: DataFrame, text_col: str, chosen_col: str) -> DataFrame:
-    """``order``, ``slot``, ``chosen`` and ``total``: n-gram counts over the chosen and over all documents."""
+def count_ngrams(docs: DataFrame, text_col: str) -> DataFrame:
+    """``order``, ``slot`` and ``count`` of the n-grams of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((2, ORDER, SLOTS), dtype=np.int64)
+        tables = np.zeros((ORDER, SLOTS), dtype=np.int64)
         for batch in batches:
-            texts, chosen = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for group in (False, True):
-                for data in blocks([t for t, c in zip(texts, chosen) if c is group], ORDER):
-                    for order in range(1, ORDER + 1):
-                        # Shorter n-grams end where the longest does, so that contexts and continuations add up.
-                        seen = np.bincount(hashed(data[ORDER - order:], order, SLOTS))
-                        tables[int(group), order - 1, :len(seen)] += seen
-        total = tables.sum(axis=0)
-        for order in range(ORDER):
-            slots = np.flatnonzero(total[order])
-            yield pa.record_batch({"order": pa.array(np.full(len(slots), order + 1, dtype=np.int32)),
-                                   "slot": pa.array(slots.astype(np.int32)),
-                                   "chosen": pa.array(tables[1, order, slots]), "total": pa.array(total[order, slots])})
-
-    rows = docs.select(text_of(text_col).alias("text"), F.col(chosen_col).alias("chosen"))
-    parts = rows.mapInArrow(count, "order int, slot int, chosen long, total long")
-    return parts.groupBy("order", "slot").agg(F.sum("chosen").alias("chosen"), F.sum("total").alias("total"))
+            for data in blocks(batch.column(0).to_pylist(), ORDER):
+                for order in range(1, ORDER + 1):
+                    # Shorter n-grams end where the longest does, so that contexts and continuations add up.
+                    seen = np.bincount(hashed(data[ORDER - order:], order, SLOTS))
+                    tables[order - 1, :len(seen)] += seen
+        order, slot = np.nonzero(tables)
+        yield pa.record_batch({"order": pa.array((order + 1).astype(np.int32)), "slot": pa.array(slot.astype(np.int32)),
+                               "count": pa.array(tables[order, slot])})
+
+    parts = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "order int, slot int, count long")
+    return parts.groupBy("order", "slot").agg(F.sum("count").alias("count"))
 
 
 def token_losses(text: str, models: np.ndarray) -> tuple[int, np.ndarray]:
@@ -76,25 +68,24 @@ def token_losses(text: str, models: np.ndarray) -> tuple[int, np.ndarray]:
     return len(data) - ORDER + 1, losses
 
 
-def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    max_chosen: int = MAX_CHOSEN) -> DataFrame:
+def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per-byte losses of each document and their difference.
 
     ``chosen`` holds the ids of the documents that the target model learns
-    from; if there are more than ``max_chosen``, those with the least hashes.
-    The background model always learns from all of ``docs``. Returns the id, ``tokens`` (bytes), ``target_loss``,
+    from, and it learns from all of them; the background model learns from all
+    of ``docs``. Returns the id, ``tokens`` (bytes), ``target_loss``,
     ``background_loss`` and ``score`` (background less target: the higher, the
     more a document is like the chosen ones). Null and empty texts have 0 tokens
     and null losses. With no document chosen, both models know only their
-    smoothing and scores follow the background alone. Rows repeated in ``docs``
-    count and return each.
+    smoothing and all scores are 0. Rows repeated in ``docs`` count and return
+    each.
     """
-    picked = chosen.select(id_col, F.lit(True).alias("_chosen")).distinct().orderBy(F.xxhash64(id_col), id_col).limit(max_chosen)
-    flagged = docs.select(id_col, text_col).join(F.broadcast(picked), id_col, "left").withColumn("_chosen", F.coalesce("_chosen", F.lit(False)))
-    counts = count_ngrams(flagged, text_col, "_chosen").toPandas()
+    # The ids may be too many to broadcast, so texts move to them, at any size.
+    picked = docs.select(id_col, text_col).join(chosen.select(id_col).hint("merge"), id_col, "left_semi")
     models = np.zeros((2, ORDER, SLOTS), dtype=np.float32)
-    for row, name in enumerate(("chosen", "total")):
-        models[row, counts["order"] - 1, counts["slot"]] = counts[name]
+    for model, read in zip(models, (picked, docs)):
+        counts = count_ngrams(read, text_col).toPandas()
+        model[counts["order"] - 1, counts["slot"]] = counts["count"]
     read = models[:, 0].sum(axis=1)
     if read[1]:
         models[1] *= read[0] / read[1]

@@ -73,3 +73,9 @@ def test_scores_single_out_held_out_documents_like_the_chosen(spark):
     assert min(like) > max(unlike)
     assert found[900].tokens == 0 and found[900].score is None
     assert score_documents(docs.limit(0), chosen).count() == 0
+
+
+def test_every_chosen_document_counts(spark):
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).substr(1, 12).alias("text"))
+    # With all documents chosen, both models have read the same.
+    assert score_documents(docs, docs).agg(F.max(F.abs("score"))).first()[0] == pytest.approx(0, abs=1e-9)
