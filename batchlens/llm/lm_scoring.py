@@ -2,15 +2,20 @@
 
 The target model learns from chosen documents, the background model from the
 whole corpus. Both are byte n-gram models: they share the vocabulary of 256
-bytes, the order, the smoothing and the table size, and the background counts
-are scaled to the amount of target text, so only what they have read differs.
-The tables have a fixed size, so models are collected and broadcast at any
-scale, while every document is counted.
+bytes, the order and the smoothing, and the background counts are scaled to the
+amount of target text, so only what they have read differs.
+
+Every n-gram has a count of its own, in a table that grows with the corpus.
+A model's loss for a byte depends on the n-gram that ends there alone, so
+documents are scored against one range of n-grams after another, and the
+losses are added up. A range has a bounded size, so it fits into memory at any
+scale.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,57 +23,104 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.byte_ngrams import BLOCK, EDGE, blocks, hashed
-from batchlens.llm.text import text_of
+from batchlens.llm.byte_ngrams import BLOCK, EDGE, blocks
+from batchlens.llm.text import document_key, text_of
+from batchlens.session import shared_dir
 
 ORDER = 4
-SLOTS = 1 << 18
 # How many observations the estimate of the next shorter context counts for.
 SMOOTHING = 8.0
+# The same for the estimate that all bytes are equally frequent.
+UNIFORM = 256.0
+# Different n-grams that documents are scored against at once, at 12 bytes each.
+RANGE = 1 << 22
+
+
+def packed(data: np.ndarray) -> np.ndarray:
+    """The n-gram of ``ORDER`` bytes at each place as one number, its first byte the highest."""
+    size = max(0, len(data) - ORDER + 1)
+    value = data[:size].astype(np.uint32)
+    for i in range(1, ORDER):
+        value = value << np.uint32(8) | data[i:size + i]
+    return value
 
 
 def count_ngrams(docs: DataFrame, text_col: str) -> DataFrame:
-    """``order``, ``slot`` and ``count`` of the n-grams of all documents."""
+    """``gram`` and ``count``: how often each n-gram occurs in a part of the documents; n-grams recur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((ORDER, SLOTS), dtype=np.int64)
         for batch in batches:
             for data in blocks(batch.column(0).to_pylist(), ORDER):
-                for order in range(1, ORDER + 1):
-                    # Shorter n-grams end where the longest does, so that contexts and continuations add up.
-                    seen = np.bincount(hashed(data[ORDER - order:], order, SLOTS))
-                    tables[order - 1, :len(seen)] += seen
-        order, slot = np.nonzero(tables)
-        yield pa.record_batch({"order": pa.array((order + 1).astype(np.int32)), "slot": pa.array(slot.astype(np.int32)),
-                               "count": pa.array(tables[order, slot])})
+                grams, counts = np.unique(packed(data), return_counts=True)
+                yield pa.record_batch({"gram": pa.array(grams.astype(np.int64)), "count": pa.array(counts.astype(np.int64))})
+
+    return docs.select(text_of(text_col).alias("text")).mapInArrow(count, "gram long, count long")
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row the summed counts of all rows with its key, by model; ``keys`` are sorted."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return np.repeat(np.add.reduceat(counts, starts, axis=1), np.diff(starts, append=len(keys)), axis=1)
+
 
-    parts = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "order int, slot int, count long")
-    return parts.groupBy("order", "slot").agg(F.sum("count").alias("count"))
+def _shares(grams: np.ndarray, counts: np.ndarray, shorter: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
+    """The probability of each n-gram's last byte after the others, by model.
 
+    ``grams`` are sorted and hold all continuations of their contexts;
+    ``shorter`` has the probabilities without the first byte.
+    """
+    return (counts + smoothing * shorter) / (_sums(grams >> 8, counts) + smoothing)
+
+
+def _collected(counts: DataFrame, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted n-grams and their scaled counts by model."""
+    rows = counts.toArrow().sort_by("gram")
+    return rows["gram"].to_numpy(), np.stack([rows[c].to_numpy() * s for c, s in zip(("chosen", "total"), scale)])
 
-def token_losses(text: str, models: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of bytes of a text and the summed loss of each, in nats, under every model.
 
-    ``models`` holds counts by model, order and slot.
+def loss_ranges(table: DataFrame, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted n-grams and the loss of their last byte, in nats, under both models, in ranges of about ``most`` n-grams.
+
+    ``table`` has ``gram``, ``chosen`` and ``total``. N-grams of up to three
+    bytes are few enough to be held at once.
     """
+    both = [F.sum(c).alias(c) for c in ("chosen", "total")]
+    chosen, total = table.agg(*both).first()
+    if not total:
+        return
+    scale = np.array([1.0, (chosen or 0) / total])
+    grams, counts = _collected(table.groupBy(F.col("gram").bitwiseAND(0xFFFFFF).alias("gram")).agg(*both), scale)
+    known, shares = np.zeros(1, dtype=np.int64), np.full((2, 1), 1 / 256)
+    for order in range(1, ORDER):
+        # Shorter n-grams end where the longest does, so that contexts and continuations add up.
+        own, place = np.unique(grams & ((1 << 8 * order) - 1), return_inverse=True)
+        seen = np.stack([np.bincount(place, c, len(own)) for c in counts])
+        shorter = shares[:, np.searchsorted(known, own & ((1 << 8 * (order - 1)) - 1))]
+        known, shares = own, _shares(own, seen, shorter, SMOOTHING if order > 1 else UNIFORM)
+
+    # Ranges end between first pairs of bytes, so that no context is divided.
+    pairs = table.groupBy(F.shiftright("gram", 16).alias("pair")).count().toPandas().sort_values("pair")
+    number = (pairs["count"].cumsum() - pairs["count"]) // most
+    for _, part in pairs.groupby(number):
+        first, last = int(part["pair"].iloc[0]) << 16, (int(part["pair"].iloc[-1]) + 1 << 16) - 1
+        grams, counts = _collected(table.where(F.col("gram").between(first, last)), scale)
+        losses = -np.log(_shares(grams, counts, shares[:, np.searchsorted(known, grams & 0xFFFFFF)]))
+        yield grams.astype(np.uint32), losses.astype(np.float32)
+
+
+def text_losses(text: str, grams: np.ndarray, losses: np.ndarray) -> tuple[int, float, float]:
+    """The number of bytes of a text, and the summed loss under each model of those whose n-gram is in ``grams``."""
     data = EDGE * (ORDER - 1) + text.encode("utf-8")
-    losses = np.zeros(len(models))
+    sums = np.zeros(2)
     for at in range(0, len(data) - ORDER + 1, BLOCK):
-        block = np.frombuffer(data[at:at + BLOCK + ORDER - 1], dtype=np.uint8)
-        grams = [hashed(block[ORDER - order:], order, SLOTS) for order in range(1, ORDER + 1)]
-        contexts = [hashed(block[ORDER - order:-1], order - 1, SLOTS) for order in range(2, ORDER + 1)]
-        for m, counts in enumerate(models):
-            share = (counts[0][grams[0]] + 1) / (counts[0].sum() + 256)
-            for order in range(2, ORDER + 1):
-                seen = counts[order - 2][contexts[order - 2]]
-                # A context shares its slot with others, so its count may be less than that of its continuation.
-                here = np.minimum(counts[order - 1][grams[order - 1]], seen)
-                share = (here + SMOOTHING * share) / (seen + SMOOTHING)
-            losses[m] -= np.log(share).sum()
-    return len(data) - ORDER + 1, losses
-
-
-def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        seen = packed(np.frombuffer(data[at:at + BLOCK + ORDER - 1], dtype=np.uint8))
+        place = np.minimum(np.searchsorted(grams, seen), len(grams) - 1)
+        sums += losses[:, place[grams[place] == seen]].sum(axis=1, dtype=np.float64)
+    return len(data) - ORDER + 1, *sums
+
+
+def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    most: int = RANGE) -> DataFrame:
     """Per-byte losses of each document and their difference.
 
     ``chosen`` holds the ids of the documents that the target model learns
@@ -78,22 +130,31 @@ def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id",
     more a document is like the chosen ones). Null and empty texts have 0 tokens
     and null losses. With no document chosen, both models know only their
     smoothing and all scores are 0. Rows repeated in ``docs`` count and return
-    each.
+    each. ``most`` bounds the n-grams held in memory and changes no result.
     """
+    shared_dir(docs.sparkSession)
     # The ids may be too many to broadcast, so texts move to them, at any size.
     picked = docs.select(id_col, text_col).join(chosen.select(id_col).hint("merge"), id_col, "left_semi")
-    models = np.zeros((2, ORDER, SLOTS), dtype=np.float32)
-    for model, read in zip(models, (picked, docs)):
-        counts = count_ngrams(read, text_col).toPandas()
-        model[counts["order"] - 1, counts["slot"]] = counts["count"]
-    read = models[:, 0].sum(axis=1)
-    if read[1]:
-        models[1] *= read[0] / read[1]
-
-    @F.pandas_udf("tokens long, target_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        rows = [(size, *(total / size if size else (None, None))) for size, total in (token_losses(t, models) for t in texts)]
-        return pd.DataFrame(rows, columns=["tokens", "target_loss", "background_loss"])
-
-    return (docs.select(F.col(id_col), losses(text_of(text_col)).alias("_loss")).select(id_col, "_loss.*")
+    table = (count_ngrams(docs, text_col).select("gram", F.lit(0).alias("chosen"), F.col("count").alias("total"))
+             .union(count_ngrams(picked, text_col).select("gram", "count", F.lit(0)))
+             .groupBy("gram").agg(F.sum("chosen").alias("chosen"), F.sum("total").alias("total")).checkpoint())
+    texts = docs.select(document_key(id_col, text_col), text_of(text_col).alias("text"))
+
+    def scored(grams: np.ndarray, losses: np.ndarray) -> DataFrame:
+        @F.pandas_udf("tokens long, target double, background double")
+        def score(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([text_losses(t, grams, losses) for t in texts], columns=["tokens", "target", "background"])
+
+        return texts.select("_key", score("text").alias("_loss")).select("_key", "_loss.*")
+
+    ranges = [scored(*part) for part in loss_ranges(table, most)] or [scored(np.zeros(1, np.uint32), np.zeros((2, 1), np.float32))]
+    # Each range returns each row once, and equal rows have equal losses.
+    rows = F.count(F.lit(1)) / len(ranges)
+    size = F.when(F.col("tokens") > 0, F.col("tokens"))
+    return (reduce(DataFrame.union, ranges).groupBy("_key")
+            .agg(rows.cast("long").alias("_rows"), F.max("tokens").alias("tokens"),
+                 (F.sum("target") / rows).alias("_target"), (F.sum("background") / rows).alias("_background"))
+            .withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
+            .select(F.col("_key.id").alias(id_col), "tokens", (F.col("_target") / size).alias("target_loss"),
+                    (F.col("_background") / size).alias("background_loss"))
             .withColumn("score", F.col("background_loss") - F.col("target_loss")))

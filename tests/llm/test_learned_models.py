@@ -1,6 +1,8 @@
 """Fingerprints, language ID and language-model scores on invented texts with known answers."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +81,43 @@ def test_every_chosen_document_counts(spark):
     docs = spark.range(120_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).substr(1, 12).alias("text"))
     # With all documents chosen, both models have read the same.
     assert score_documents(docs, docs).agg(F.max(F.abs("score"))).first()[0] == pytest.approx(0, abs=1e-9)
+
+
+def test_losses_follow_exact_counts_of_many_ngrams(spark):
+    rng = random.Random(6)
+    texts = ["".join(chr(rng.randrange(32, 127)) for _ in range(4_000)) for _ in range(100)] + ["abc", "abc"]
+    docs = spark.createDataFrame([(min(i, 100), t) for i, t in enumerate(texts)], "doc_id long, text string")
+    chosen = spark.createDataFrame([(i,) for i in range(0, 101, 2)], "doc_id long")
+
+    def grams(text, edge=b""):
+        data = b"\xff" * 3 + text.encode() + edge
+        return [data[i:i + 4] for i in range(len(data) - 3)]
+
+    models = []
+    for read in (texts[::2] + texts[101:], texts):
+        # Text ends count too, once for each place that the end can take in an n-gram.
+        seen = Counter(g for t in read for g in grams(t, b"\xff" * 3))
+        models.append([Counter() for _ in range(8)])
+        for gram, count in seen.items():
+            for order in range(1, 5):
+                models[-1][order - 1][gram[-order:]] += count
+                models[-1][order + 3][gram[-order:-1]] += count
+    scale = models[0][4][b""] / models[1][4][b""]
+
+    def loss(text, model, scale):
+        total = 0
+        for gram in grams(text):
+            share = 1 / 256
+            for order in range(1, 5):
+                weight = 8 if order > 1 else 256
+                share = (model[order - 1][gram[-order:]] * scale + weight * share) / (model[order + 3][gram[-order:-1]] * scale + weight)
+            total -= math.log(share)
+        return total / len(text)
+
+    whole = score_documents(docs, chosen).orderBy("doc_id").collect()
+    assert [r.doc_id for r in whole] == [*range(101), 100]
+    for i in (0, 1, 100, 101):
+        assert whole[i].target_loss == pytest.approx(loss(texts[i], models[0], 1), rel=1e-5)
+        assert whole[i].background_loss == pytest.approx(loss(texts[i], models[1], scale), rel=1e-5)
+    for r, other in zip(whole, score_documents(docs, chosen, most=100_000).orderBy("doc_id").collect()):
+        assert (r.doc_id, r.tokens) == (other.doc_id, other.tokens) and r.score == pytest.approx(other.score, abs=1e-9)
