@@ -5,6 +5,10 @@ model of each language, the language that the markup declares, the suffix of the
 address, and the languages seen on the same host. Host shares are smoothed
 towards those of the suffix, and these towards the whole corpus, so a host with
 few documents says little on its own.
+
+A text may also be in none of the languages. Its words then fit each model
+worse than those of documents that declare the language, about as badly as the
+words of the other languages do.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.byte_ngrams import blocks, hashed
+from batchlens.llm.byte_ngrams import EDGE, blocks, hashed
 from batchlens.llm.groups import join_groups
 from batchlens.llm.text import document_key, text_of, whole_row
 from batchlens.session import shared_dir
@@ -27,6 +31,10 @@ SLOTS = 1 << 16
 UNKNOWN = "und"
 # Documents that the next more general level counts for when host shares are estimated.
 PRIOR_DOCUMENTS = 10.0
+# Odds, before a text is read, that it is in none of the languages; a few letters cannot outweigh them.
+OTHER_ODDS = 1e-4
+# Bytes of a text that are taken to be in one language when several known ones may be mixed.
+PIECE = 64
 
 
 def train_models(docs: DataFrame, text_col: str, declared_col: str, languages: Sequence[str]) -> np.ndarray:
@@ -52,18 +60,46 @@ def train_models(docs: DataFrame, text_col: str, declared_col: str, languages: S
     return np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def text_evidence(text: str, models: np.ndarray) -> list[float]:
-    """Log-likelihood of a text for each language, less that of the best; empty for a text without letters.
+def text_evidence(text: str, models: np.ndarray) -> tuple[list[float], list[float], float | None, int]:
+    """What a text says about each language, by all its trigrams and by those inside words.
 
-    Each byte lies in three trigrams, so their sum is divided by three.
+    Returns the log-likelihood for each language, less that of the best; the
+    mean log-probability of the trigrams of letters alone, which numbers and
+    symbols leave as it is; the same mean with the best language for each piece
+    of the text; and the number of these trigrams. Lists are empty and the mean
+    is null for a text without letters or without such trigrams. Each byte lies
+    in three trigrams, so the sum of the likelihoods is divided by three.
     """
     text = text.lower()
     if not any(c.isalpha() for c in text):
-        return []
-    total = np.zeros(len(models))
+        return [], [], None, 0
+    total, words, mixed, size = np.zeros(len(models)), np.zeros(len(models)), 0.0, 0
     for data in blocks([text], ORDER):
-        total += models[:, hashed(data, ORDER, SLOTS)].sum(axis=1, dtype=np.float64)
-    return ((total - total.max()) / ORDER).tolist()
+        found = models[:, hashed(data, ORDER, SLOTS)]
+        total += found.sum(axis=1, dtype=np.float64)
+        letter = (data >= ord("a")) & (data <= ord("z")) | (data >= 0x80) & (data < EDGE[0])
+        inside = letter[:-2] & letter[1:-1] & letter[2:]
+        pieces = np.add.reduceat(found * inside, np.arange(0, len(inside), PIECE), axis=1)
+        words += pieces.sum(axis=1, dtype=np.float64)
+        mixed += float(pieces.max(axis=0).sum(dtype=np.float64))
+        size += int(inside.sum())
+    return ((total - total.max()) / ORDER).tolist(), (words / size).tolist() if size else [], mixed / size if size else None, size
+
+
+def word_limits(read: DataFrame, count: int) -> list[float | None]:
+    """For each language the mean log-probability below which words are rather not in it.
+
+    It lies midway between the median document that declares the language and
+    that of the nearest other language. Null for a language that none declares.
+    """
+    medians = [F.percentile_approx(F.when(F.col("_declared") == j, F.get("_words", F.lit(i))), 0.5)
+               for i in range(count) for j in range(count)]
+    found = np.array(read.agg(F.array(*medians)).first()[0], dtype=object).reshape(count, count)
+    limits = []
+    for i, row in enumerate(found):
+        others = [m for j, m in enumerate(row) if j != i and m is not None]
+        limits.append(None if row[i] is None else (row[i] + max(others, default=-float(np.log(SLOTS)))) / 2)
+    return limits
 
 
 def _normal(weights: Column) -> Column:
@@ -82,32 +118,39 @@ def identify_languages(docs: DataFrame, languages: Sequence[str], id_col: str =
     ``declared_col`` holds the language that the markup declares, ``host`` the
     name of the host (default: unknown); the last label of a name with dots is
     its suffix. Returns the id, ``language``, ``confidence`` (its posterior
-    probability), ``text_language`` (by the text alone) and ``accepted``. Texts
-    without letters, null ones included, are ``und`` and rejected, and so is a
-    text whose best language stays below ``least_confidence``. Missing or
+    probability), ``text_language`` (the nearest by the text alone) and
+    ``accepted``. Texts without letters, null ones included, are ``und`` and
+    rejected, and so is a text whose best language stays below
+    ``least_confidence``, as it does for texts in other languages. Missing or
     unknown declarations and hosts say nothing.
     """
     shared_dir(docs.sparkSession)
     models = train_models(docs, text_col, declared_col, languages)
     places = F.sequence(F.lit(0), F.lit(len(languages) - 1))
 
-    @F.pandas_udf("array<double>")
-    def evidence(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_evidence(text, models) for text in texts])
+    @F.pandas_udf("_text array<double>, _words array<double>, _mixed double, _letters long")
+    def evidence(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_evidence(text, models) for text in texts], columns=["_text", "_words", "_mixed", "_letters"])
 
     host = F.coalesce(F.lower(host) if host is not None else F.lit(None), F.lit(""))
     declared = F.array_position(F.array(*[F.lit(c) for c in languages]), F.coalesce(F.col(declared_col), F.lit(""))).cast("int") - 1
-    read = (docs.select(F.col(id_col), declared.alias("_declared"), host.alias("_host"), evidence(text_of(text_col)).alias("_text"))
+    read = (docs.select(F.col(id_col), declared.alias("_declared"), host.alias("_host"), evidence(text_of(text_col)).alias("_evidence"))
+            .select(id_col, "_declared", "_host", "_evidence.*")
             .withColumn("_suffix", F.when(F.contains("_host", F.lit(".")), F.substring_index("_host", ".", -1)).otherwise(""))
             .withColumn("_best", F.when(F.size("_text") > 0, F.array_position("_text", F.array_max("_text")).cast("int") - 1))
             .checkpoint())
+    limits = F.array(*[F.lit(limit).cast("double") for limit in word_limits(read, len(languages))])
+    # A text is in another language only if its words fit none of the known ones, nor a mix of them.
+    misfit = F.least(F.array_min(F.zip_with(limits, "_words", lambda limit, mean: limit - mean)),
+                     F.array_max(limits) - F.col("_mixed")) * F.col("_letters") / ORDER
+    read = read.withColumn("_known", F.coalesce(1 / (1 + OTHER_ODDS * F.exp(misfit)), F.lit(1.0)))
 
     def votes(by: list[str]) -> DataFrame:
-        counted = F.array(*[F.count_if(F.col("_best") == i).cast("double") for i in range(len(languages))])
+        counted = F.array(*[F.count_if((F.col("_best") == i) & (F.col("_known") >= 0.5)).cast("double") for i in range(len(languages))])
         return read.groupBy(*by).agg(counted.alias("_votes"), F.count(F.lit(1)).alias("_rows"))
 
     # How often the markup is right where the text decides.
-    right, told = read.where("_best IS NOT NULL AND _declared >= 0").agg(F.count_if(F.expr("_declared = _best")), F.count(F.lit(1))).first()
+    right, told = read.where("_best IS NOT NULL AND _declared >= 0 AND _known >= 0.5").agg(F.count_if(F.expr("_declared = _best")), F.count(F.lit(1))).first()
     trust = (right + 1) / (told + 2)
     overall = votes([]).first()
     corpus = [(v + 1) / (sum(overall["_votes"]) + len(languages)) for v in overall["_votes"]]
@@ -122,8 +165,8 @@ def identify_languages(docs: DataFrame, languages: Sequence[str], id_col: str =
     prior = F.zip_with(F.when(F.col("_host") == "", everywhere).otherwise(F.col("_by_host")), markup, lambda a, b: a * b)
     posterior = _normal(F.zip_with(prior, F.col("_text"), lambda share, log: share * F.exp(log)))
     names = F.array(*[F.lit(c) for c in languages])
-    confidence = F.when(F.col("_best").isNotNull(), F.array_max("_posterior"))
-    language = F.element_at(names, F.array_position("_posterior", confidence).cast("int"))
+    confidence = F.when(F.col("_best").isNotNull(), F.array_max("_posterior") * F.col("_known"))
+    language = F.element_at(names, F.array_position("_posterior", F.array_max("_posterior")).cast("int"))
     accepted = F.coalesce(confidence >= least_confidence, F.lit(False))
     return (join_groups(read, hosts, ["_host"], "_rows")
             .withColumn("_posterior", F.when(F.col("_best").isNotNull(), posterior))

@@ -55,6 +55,22 @@ def test_languages_of_texts_with_false_or_no_declaration(spark):
     assert identify_languages(docs.limit(0), ["aa", "bb"]).count() == 0
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    rng = random.Random(7)
+    rows = [(i, words(rng, language, 30), language, f"{language}.example") for i, language in enumerate(["aa", "bb"] * 100)]
+    # Made-up texts: each language with numbers and symbols around its words, both mixed, then other languages and random letters.
+    rows += [(300, "### 4711-0815 $$$ " * 9 + words(rng, "aa", 9), "aa", None), (301, words(rng, "bb", 9).upper() + " 99 %%%" * 9, None, None),
+             (302, words(rng, "aa", 40) + " " + words(rng, "bb", 40), "aa", None)]
+    others = ["Il governo ha annunciato ieri una nuova serie di misure.", "Rząd ogłosił wczoraj nowy pakiet środków.",
+              "Правительство объявило вчера о новых мерах.", "政府昨天宣布了一系列新措施。", "xkqjw vbzrd plmwq oeiry zzxcv nmasd qpwoe"]
+    rows += [(900 + i, text, None, "aa.example") for i, text in enumerate(others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, site string")
+    found = {r.doc_id: r for r in identify_languages(docs, ["aa", "bb"], host=F.col("site")).collect()}
+    assert {i for i, r in found.items() if not r.accepted} == {i for i, r in found.items() if r.language == "und"} == set(range(900, 905))
+    kept = drop_unidentified(docs, ["aa", "bb"], host=F.col("site"))
+    assert {r.doc_id for r in kept.collect()} == {row[0] for row in rows if row[0] < 900}
+
+
 def test_host_decides_where_the_text_does_not(spark):
     rng = random.Random(4)
     rows = [(i, words(rng, language, 30), language, f"{language}.example") for i, language in enumerate(["aa", "bb"] * 60)]
