@@ -26,7 +26,9 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], size: str) ->
     large = F.col(size) > F.lit(total / SHARES)
     values = [c for c in groups.columns if c not in on]
     heavy = groups.where(large).select(*on, F.struct(*values).alias("_heavy"))
-    light = groups.where(~large).select(*on, F.struct(*values).alias("_light"), F.lit(0).alias("_lane"))
+    # Always 0, but not a constant: the planner would drop a constant from the join's keys, and with it the spreading.
+    zero = F.pmod(F.xxhash64(*on), F.lit(1)).cast("int")
+    light = groups.where(~large).select(*on, F.struct(*values).alias("_light"), zero.alias("_lane"))
     served = F.col("_heavy").isNotNull()
     lane = F.when(served, F.lit(1) + F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)).cast("int")).otherwise(0)
     joined = (rows.join(F.broadcast(heavy), on, "left")
