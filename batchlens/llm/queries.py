@@ -2,7 +2,7 @@
 
 Each function takes a session and a folder of Parquet tables. ``documents`` has
 ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` marks documents of
-good quality; ``pages`` has ``page_id`` and ``url``.
+good quality and toxic ones; ``pages`` has ``page_id``, ``url`` and ``html``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.exact_dedup import exact_duplicates
+from batchlens.llm.filter_audit import failed_filters, order_report
 from batchlens.llm.language_id import identify_languages
 from batchlens.llm.lm_scoring import score_documents
 from batchlens.llm.mixing import mix_sources
@@ -21,8 +22,9 @@ from batchlens.llm.personal_data import BASE_KINDS, find_personal_data
 from batchlens.llm.simhash import near_duplicates
 from batchlens.llm.text import word_count
 from batchlens.llm.url_rules import judge_urls
+from batchlens.llm.web_archive import archived_pages, write_archives
 from batchlens.operators.numbering import number_rows
-from batchlens.session import table_path
+from batchlens.session import new_output_dir, table_path
 
 LANGUAGES = ("de", "en", "es", "fr")
 SHINGLE_WORDS = 4
@@ -109,3 +111,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document the one that stays of all with the same text, white space aside."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def filter_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can run."""
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return order_report(failed_filters(read_table(spark, tables_dir, "documents")), labels)
+
+
+def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to new web archives, and describe each page's payload as read from there."""
+    pages = read_table(spark, tables_dir, "pages")
+    path = new_output_dir(spark, "archives")
+    write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return archived_pages(spark, path).select(F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                              F.col("refers_to").cast(kind).alias("refers_to"))
