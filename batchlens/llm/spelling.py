@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.text import text_of
 from batchlens.operators.numbering import number_rows
-from batchlens.session import shared_dir
+from batchlens.session import new_output_dir, shared_dir
 
 # Letters of a word: the ASCII ones and U+00C0 to U+00FF.
 LETTERS = "[A-Za-z\\u00C0-\\u00FF]+"
@@ -33,9 +33,17 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word`` and ``n``: how often each word occurs in all texts, A to Z lower-cased. Null texts have no words."""
-    lower = F.translate(text_of(text_col), _UPPER, _UPPER.lower())
-    words = docs.select(F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(0))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    written = (docs.select(F.explode(F.regexp_extract_all(text_of(text_col), F.lit(LETTERS), F.lit(0))).alias("word"))
+               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    # Each spelling is lower-cased once, not at each occurrence.
+    return written.groupBy(F.translate("word", _UPPER, _UPPER.lower()).alias("word")).agg(F.sum("n").alias("n"))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder, in less space than a checkpoint takes, and read back."""
+    path = new_output_dir(df.sparkSession, "spelling")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _from(text: str, start: Column | int) -> Column:
@@ -44,67 +52,68 @@ def _from(text: str, start: Column | int) -> Column:
     return F.substring(text, start + 1, F.length(text))
 
 
-def _both_ways(words: DataFrame, least: int) -> DataFrame:
-    """Each word read forwards and backwards, at every position where it may be left.
+def _both_ways(words: DataFrame) -> DataFrame:
+    """Each word read forwards and backwards, at every position in its second half, the end included.
 
-    ``at`` runs over the second half of the forward word and over that of the
-    reversed one, so each letter belongs to one of the two. Edges are needed
-    from depth ``least // 2`` on.
+    Each letter then belongs to one of the two ways. Earlier edges are never
+    needed: words one edit apart are as long or one letter shorter, and are
+    searched from the middle on.
     """
     size = F.length("word")
     ways = F.array(F.struct(F.lit(False).alias("back"), F.col("word").alias("read"), F.floor(size / 2).cast("int").alias("half")),
                    F.struct(F.lit(True).alias("back"), F.reverse("word").alias("read"), F.ceil(size / 2).cast("int").alias("half")))
-    return (words.select("id", F.explode(ways).alias("way")).select("id", "way.*")
-            .withColumn("read", F.concat("read", F.lit(END)))
-            .withColumn("at", F.explode(F.sequence(F.lit(least // 2), F.length("read") - 1))))
-
-
-def _edges(paths: DataFrame) -> DataFrame:
-    """The trie's edges: ``node``, ``letter``, ``child``, ``words`` below it, and of a single one its id and what follows."""
-    return (paths.select(_node(F.col("at")).alias("node"), F.ascii(F.substring("read", F.col("at") + 1, F.lit(1))).alias("letter"),
-                         _node(F.col("at") + 1).alias("child"), F.xxhash64(_from("read", F.col("at") + 1)).alias("tail"), "id")
-            .groupBy("node", "letter", "child")
-            .agg(F.count(F.lit(1)).alias("words"), F.min("tail").alias("tail"), F.min("id").alias("found")))
+    return (words.select("id", F.explode(ways).alias("way")).select("id", "way.back", F.concat("way.read", F.lit(END)).alias("read"), "way.half")
+            .select("id", "back", "read", F.explode(F.sequence(F.col("half"), F.length("read") - 1)).alias("at")))
 
 
 def _node(depth: Column) -> Column:
     return F.xxhash64("back", F.substring("read", F.lit(1), depth))
 
 
-def _first(text: str) -> Column:
-    return F.ascii(F.substring(text, 1, 1))
+def _letter(at: Column) -> Column:
+    return F.ascii(F.substring("read", at + 1, F.lit(1)))
+
+
+def _edges(paths: DataFrame) -> DataFrame:
+    """The trie's edges: ``node``, ``letter``, ``found`` and ``next``.
+
+    If a single word lies beyond the edge, ``found`` is its id and ``next`` the hash
+    of its remaining letters; otherwise ``found`` is null and ``next`` the node there.
+    """
+    single = F.col("words") == 1
+    return (paths.select(_node(F.col("at")).alias("node"), _letter(F.col("at")).alias("letter"), _node(F.col("at") + 1).alias("child"),
+                         F.xxhash64(_from("read", F.col("at") + 1)).alias("tail"), "id")
+            .groupBy("node", "letter", "child")
+            .agg(F.count(F.lit(1)).alias("words"), F.min("tail").alias("tail"), F.min("id").alias("id"))
+            .select("node", "letter", F.when(single, F.col("id")).alias("found"), F.when(single, F.col("tail")).otherwise(F.col("child")).alias("next")))
 
 
-def _settled(states: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of the states that have found their word, and the states that must read on."""
-    found = states.where((F.col("words") == 1) & (F.col("tail") == F.xxhash64("rest"))).select("id", "found")
-    return found, states.where("words > 1").select("id", "rest", F.col("child").alias("node"))
+def _arrived(states: DataFrame) -> DataFrame:
+    """States that crossed an edge, without those for which no word is left."""
+    return states.where(F.col("found").isNull() | (F.col("next") == F.xxhash64("rest"))).select("id", "found", "next", "rest")
 
 
-def _trie_pairs(words: DataFrame, least: int) -> DataFrame:
+def _trie_pairs(words: DataFrame) -> DataFrame:
     """``id`` and ``found`` of all words one edit apart, each pair once, for words of up to ``TRIE_LETTERS`` letters."""
-    paths = _both_ways(words, least)
-    edges = _edges(paths).checkpoint()
-    own, next_own = F.substring("read", F.col("at") + 1, F.lit(1)), F.substring("read", F.col("at") + 2, F.lit(1))
-    before = F.substring("read", F.col("at"), F.lit(1))
+    paths = _both_ways(words)
+    edges = _stored(_edges(paths))
+    own, next_own, before = _letter(F.col("at")), _letter(F.col("at") + 1), _letter(F.col("at") - 1)
     # Of equal letters in a row only the last can be deleted, so that a pair is found once.
     deletable = F.when(F.col("back"), own != before).otherwise(own != next_own)
-    leaving = (paths.where((F.col("at") >= F.col("half")) & (F.col("at") < F.length("read") - 1))
-               .select("id", _node(F.col("at")).alias("node"), F.ascii(own).alias("own"),
-                       F.when(deletable, F.ascii(next_own)).alias("next"), _from("read", F.col("at") + 1).alias("rest")))
+    leaving = (paths.where(F.col("at") < F.length("read") - 1)
+               .select("id", _node(F.col("at")).alias("node"), own.alias("own"), F.when(deletable, next_own).alias("after"),
+                       _from("read", F.col("at") + 1).alias("rest")))
     # Replaced letters only grow: the pair's other word would find the same replacement backwards.
     replaced = (F.col("letter") > F.col("own")) & (F.col("letter") != ord(END))
-    deleted = F.col("letter") == F.col("next")
-    left = (leaving.join(edges, "node").where(replaced | deleted)
-            .select("id", "child", "words", "tail", "found",
-                    F.explode(F.array_compact(F.array(F.when(replaced, F.col("rest")), F.when(deleted, _from("rest", 1))))).alias("rest"))
-            .checkpoint())
-    pairs, states = _settled(left)
-    while not states.isEmpty():
-        moved = (states.withColumn("letter", _first("rest")).join(edges, ["node", "letter"])
-                 .select("id", "child", "words", "tail", "found", _from("rest", 1).alias("rest")).checkpoint())
-        found, states = _settled(moved)
-        pairs = pairs.union(found)
+    deleted = F.col("letter") == F.col("after")
+    left = F.array(F.when(replaced, F.col("rest")), F.when(deleted, _from("rest", 1)))
+    states = _stored(_arrived(leaving.join(edges, "node").where(replaced | deleted)
+                              .select("id", "found", "next", F.explode(F.array_compact(left)).alias("rest"))))
+    pairs = states.where("found IS NOT NULL").select("id", "found")
+    while not (reading := states.where("found IS NULL")).isEmpty():
+        onward = reading.select("id", F.col("next").alias("node"), F.ascii(F.substring("rest", 1, 1)).alias("letter"), _from("rest", 1).alias("rest"))
+        states = _stored(_arrived(onward.join(edges, ["node", "letter"])))
+        pairs = pairs.union(states.where("found IS NOT NULL").select("id", "found"))
     return pairs
 
 
@@ -157,7 +166,7 @@ def spelling_variants(counts: DataFrame, least_letters: int = 5, least_count: in
     chosen = counts.where((F.length("word") >= least_letters) & (F.col("n") >= least_count)).select("word", "n")
     # Numbered by frequency, the smallest number among the near words is that of the form.
     words = number_rows(chosen, [F.desc("n"), "word"], "id").checkpoint()
-    pairs = _trie_pairs(words.where(F.length("word") <= TRIE_LETTERS), least_letters).union(_long_pairs(words))
+    pairs = _trie_pairs(words.where(F.length("word") <= TRIE_LETTERS)).union(_long_pairs(words))
     near = (pairs.union(pairs.select("found", "id")).groupBy("id")
             .agg(F.count(F.lit(1)).alias("n_near"), F.min("found").alias("form_id")))
     forms = words.select(F.col("id").alias("form_id"), F.col("word").alias("form"), F.col("n").alias("form_n"))

@@ -83,14 +83,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     date = (written_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col(body_col).cast("binary"), F.lit(b""))
     url = F.replace(F.replace(F.col(url_col), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    rows = pages.select(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id")).alias("page"), url.alias("url"),
-                        body.alias("body"), F.sha2(body, 256).alias("content"))
-    copies = rows.groupBy("content").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
-    first = F.coalesce("first", "page")
+    rows = pages.select(F.col(id_col).alias("id"), url.alias("url"), body.alias("body"), F.sha2(body, 256).alias("content"))
+    copies = rows.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
+    first = F.coalesce("first", "id")
     named = (join_groups(rows, copies, ["content"], "copies")
-             .withColumn("name", _urn(F.col("page.id"), F.col("content"))).withColumn("revisit", F.col("page") != first)
+             .withColumn("name", _urn(F.col("id"), F.col("content"))).withColumn("revisit", ~F.col("id").eqNullSafe(first))
              .withColumn("block", F.when(F.col("revisit"), HTTP_HEAD).otherwise(F.concat(F.lit(HTTP_HEAD), _chunked(F.col("body")))).cast("binary"))
-             .select("page.id", "url", "name", "revisit", _urn(first["id"], F.col("content")).alias("stored"), payload_digest(F.col("body")).alias("digest"),
+             .select("id", "url", "name", "revisit", _urn(first, F.col("content")).alias("stored"), payload_digest(F.col("body")).alias("digest"),
                      F.octet_length("block").alias("total"), F.posexplode(_pieces(F.col("block"), SEGMENT_BYTES)).alias("at", "piece")))
     whole, later, last = F.col("total") <= SEGMENT_BYTES, F.col("at") > 0, (F.col("at") + 1) * SEGMENT_BYTES >= F.col("total")
     header = _header({
