@@ -9,7 +9,7 @@ converted afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,13 +23,12 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("created_at", T.StringType()),
     T.StructField("actor", T.StringType()),
-    T.StructField("actor_attributes", T.StringType()),
-    T.StructField("repository", T.StringType()),
-    T.StructField("payload", T.StringType()),
     T.StructField(CORRUPT, T.StringType()),
 ])
 
-ATTRIBUTES_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ACTOR_FIELDS])
+# The objects inside an event, and their fields in use.
+NESTED_SCHEMA = (f"actor_attributes struct<{', '.join(f'{field}: string' for field in ACTOR_FIELDS)}>, "
+                 "repository struct<organization: string>, payload struct<actor: string>")
 STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 EVENT_COLUMNS = ["file_name", "line_pos", "event_id", "event_type", "created_at", "actor", "actor_attributes",
@@ -39,8 +38,8 @@ EVENT_COLUMNS = ["file_name", "line_pos", "event_id", "event_type", "created_at"
 def parse_events(lines: DataFrame) -> DataFrame:
     """Typed events beside their line; ``reason`` is null for a line holding one JSON object.
 
-    Nested fields are read as text and then parsed on their own, so that one of
-    another shape gives null and not an invalid line. Spark's parser stops at
+    Nested fields are parsed on their own, so that one of another shape, text that
+    looks like an object included, gives null and not an invalid line. Spark's parser stops at
     the end of the first value; set inside an array and inside an object, a line
     with anything after its object no longer parses as one element.
     """
@@ -48,7 +47,8 @@ def parse_events(lines: DataFrame) -> DataFrame:
     listed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
     held = F.from_json(F.concat(F.lit('{"v":'), "line", F.lit("}")), "v string, _corrupt_record string", STRICT_JSON)
     alone = (F.size(listed) == 1) & held[CORRUPT].isNull()
-    parsed = lines.select("file_name", "line_pos", "line", j.alias("j"), alone.alias("alone"))
+    nested = F.from_json("line", NESTED_SCHEMA)
+    parsed = lines.select("file_name", "line_pos", "line", j.alias("j"), nested.alias("nested"), alone.alias("alone"))
     ok = F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull() & F.coalesce("alone", F.lit(False))
     return parsed.select(
         "file_name", "line_pos", "line",
@@ -56,9 +56,9 @@ def parse_events(lines: DataFrame) -> DataFrame:
         F.col("j.type").alias("event_type"),
         F.try_to_timestamp(F.col("j.created_at")).alias("created_at"),
         F.col("j.actor").alias("actor"),
-        F.from_json("j.actor_attributes", ATTRIBUTES_SCHEMA).alias("actor_attributes"),
-        F.get_json_object("j.repository", "$.organization").alias("organization"),
-        F.get_json_object("j.payload", "$.actor").alias("payload_actor"),
+        F.col("nested.actor_attributes").alias("actor_attributes"),
+        F.col("nested.repository.organization").alias("organization"),
+        F.col("nested.payload.actor").alias("payload_actor"),
         F.when(~ok, F.lit("not_a_json_object")).alias("reason"))
 
 
@@ -118,6 +118,20 @@ def head_rows(events: DataFrame, n: int = 5) -> DataFrame:
             .select("event_id", "e.event_type", "e.created_at", "e.actor"))
 
 
+def actor_retention(events: DataFrame) -> DataFrame:
+    """How many actors come back: first_day, days_later, actors, share (of all actors first seen that day).
+
+    Days are UTC days of ``created_at``. What is gathered per actor is bounded by
+    the days that the events span.
+    """
+    day = F.floor(F.unix_seconds("created_at") / 86_400).cast("int")
+    seen = (events.where("actor IS NOT NULL AND created_at IS NOT NULL").groupBy("actor").agg(F.collect_set(day).alias("days"))
+            .select(F.array_min("days").alias("first"), F.explode("days").alias("day")))
+    counts = seen.groupBy("first", (F.col("day") - F.col("first")).alias("days_later")).agg(F.count(F.lit(1)).alias("actors"))
+    everyone = F.max(F.when(F.col("days_later") == 0, F.col("actors"))).over(Window.partitionBy("first"))
+    return counts.select(F.date_from_unix_date("first").alias("first_day"), "days_later", "actors", (F.col("actors") / everyone).alias("share"))
+
+
 def inferred_fields(schema: T.StructType, prefix: str = "") -> list[tuple[str, str, bool]]:
     """Leaf fields of a schema as (dotted path, type, nullable)."""
     out = []

@@ -151,6 +151,31 @@ def answered_questions(posts: DataFrame) -> DataFrame:
             .where("asked").drop("asked"))
 
 
+def answer_votes(posts: DataFrame) -> DataFrame:
+    """How often each user was answered by another: voter (who asked), chosen (who answered), n.
+
+    ``posts`` are valid posts with ``parent_id`` and ``owner_user_id``.
+    """
+    latest = last_of_id(posts, "post_type_id", "parent_id", "owner_user_id").where("owner_user_id IS NOT NULL")
+    questions = latest.where(F.col("post_type_id") == QUESTION).select(F.col("id").alias("parent_id"), F.col("owner_user_id").alias("voter"))
+    # One user's answers to one question are added up before they meet it.
+    answers = (latest.where(F.col("post_type_id") == ANSWER).groupBy("parent_id", F.col("owner_user_id").alias("chosen"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    return answers.join(questions, "parent_id").where("voter <> chosen").groupBy("voter", "chosen").agg(F.sum("n").alias("n"))
+
+
+def first_answers(posts: DataFrame) -> DataFrame:
+    """How long each answered question waited: question_id, asked_at, first_answer_at, wait_ms.
+
+    ``posts`` has one row per id: ``post_type_id``, ``parent_id`` and ``creation_date``.
+    """
+    asked, answered = F.col("post_type_id") == QUESTION, F.col("post_type_id") == ANSWER
+    waits = (posts.where(asked | answered).groupBy(F.when(asked, F.col("id")).otherwise(F.col("parent_id")).alias("question_id"))
+             .agg(F.min(F.when(asked, F.col("creation_date"))).alias("asked_at"), F.min(F.when(answered, F.col("creation_date"))).alias("first_answer_at")))
+    return (waits.where("question_id IS NOT NULL AND asked_at IS NOT NULL AND first_answer_at IS NOT NULL")
+            .withColumn("wait_ms", F.timestamp_diff("MILLISECOND", F.col("asked_at"), F.col("first_answer_at"))))
+
+
 def tag_stats(questions: DataFrame) -> DataFrame:
     """Per tag of :func:`answered_questions`: questions, those answered, those with an accepted answer, and answers."""
     tags = F.array_distinct(F.regexp_extract_all("tags", F.lit("<([^<>]+)>"), 1))

@@ -8,9 +8,11 @@ shrink before they travel.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.codes import AGE_BANDS, GENDERS, GENRES, OCCUPATIONS, decode, literal_map
@@ -182,36 +184,61 @@ def similar_movies(latest: DataFrame, k: int = 10) -> DataFrame:
 
     ``latest`` has one valid rating per user and movie. Similarity is the cosine
     of two movies' ratings. Listing all pairs of movies that each user rated
-    would grow with the square of a busy user's ratings. Valid ids bound the
-    ratings of one movie by the number of users, and all of them to some 24
-    million, so each group instead multiplies a slice of the movies with all.
+    would grow with the square of a busy user's ratings. The movies are dealt to
+    slices instead, and each group multiplies the ratings of two slices; valid
+    ids bound the users of a movie and so the size of a group.
     """
     vectors = latest.groupBy("movie_id").agg(F.collect_list("user_id").alias("users"), F.collect_list("rating").alias("stars"))
-    slices = F.explode(F.array(*[F.lit(i) for i in range(_MOVIE_SLICES)])).alias("slice")
+    mine, other = (F.col("movie_id") % _MOVIE_SLICES).alias("slice"), F.explode(F.sequence(F.lit(0), F.lit(_MOVIE_SLICES - 1))).alias("other")
 
-    def nearest(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("movie_id")
-        ids = group["movie_id"].to_numpy()
+    def matrix(rows: pd.DataFrame) -> np.ndarray:
         # Sums of products of ratings stay far below 2**24, so 32-bit floats hold them exactly.
-        stars = np.zeros((len(ids), USER_RANGE[1] + 1), dtype=np.float32)
-        for row, (users, given) in enumerate(zip(group["users"], group["stars"])):
+        stars = np.zeros((len(rows), USER_RANGE[1] + 1), dtype=np.float32)
+        for row, (users, given) in enumerate(zip(rows["users"], rows["stars"])):
             stars[row, users] = given
-        mine = np.flatnonzero(ids % _MOVIE_SLICES == group["slice"].iloc[0])
-        raters = (stars[mine] > 0).astype(np.float32) @ (stars > 0).astype(np.float32).T
-        squares = np.square(stars).sum(axis=1, dtype=np.float64)
-        cosine = (stars[mine] @ stars.T) / np.sqrt(squares[mine][:, None] * squares)
-        cosine = np.floor(cosine * 1e6 + 0.5) / 1e6
-        found = []
-        for at, movie in enumerate(mine):
-            others = np.flatnonzero(raters[at])
-            others = others[others != movie]
-            best = others[np.lexsort((ids[others], -raters[at, others], -cosine[at, others]))][:k]
-            found.append(pd.DataFrame({"movie_id": ids[movie], "rank": np.arange(1, len(best) + 1), "similar_movie_id": ids[best],
-                                       "raters": raters[at, best].astype(np.int64), "similarity": cosine[at, best]}))
-        return pd.concat(found) if found else pd.DataFrame(columns=["movie_id", "rank", "similar_movie_id", "raters", "similarity"])
-
-    return (vectors.select(slices, "movie_id", "users", "stars").groupBy("slice")
-            .applyInPandas(nearest, "movie_id int, rank int, similar_movie_id int, raters long, similarity double"))
+        return stars
+
+    def best(ids: np.ndarray, others: np.ndarray, raters: np.ndarray, cosine: np.ndarray) -> Iterator[pd.DataFrame]:
+        """The nearest of ``others`` for each of ``ids``."""
+        for at, movie in enumerate(ids):
+            shared = np.flatnonzero((raters[at] > 0) & (others != movie))
+            top = shared[np.lexsort((others[shared], -raters[at, shared], -cosine[at, shared]))][:k]
+            yield pd.DataFrame({"movie_id": movie, "similar_movie_id": others[top], "raters": raters[at, top].astype(np.int64), "similarity": cosine[at, top]})
+
+    def nearest(group: pd.DataFrame) -> pd.DataFrame:
+        low, high = group["low"].iloc[0], group["high"].iloc[0]
+        first, second = (group[group["slice"] == s] for s in (low, high))
+        a, b = matrix(first), matrix(second)
+        squares = [np.square(m).sum(axis=1, dtype=np.float64) for m in (a, b)]
+        raters = (a > 0).astype(np.float32) @ (b > 0).astype(np.float32).T
+        cosine = np.floor((a @ b.T) / np.sqrt(squares[0][:, None] * squares[1]) * 1e6 + 0.5) / 1e6
+        ids, others = first["movie_id"].to_numpy(), second["movie_id"].to_numpy()
+        found = [*best(ids, others, raters, cosine), *(best(others, ids, raters.T, cosine.T) if low != high else [])]
+        return pd.concat(found) if found else pd.DataFrame(columns=["movie_id", "similar_movie_id", "raters", "similarity"])
+
+    pairs = (vectors.select(mine, other, "movie_id", "users", "stars")
+             .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}).drop("other")
+             .groupBy("low", "high").applyInPandas(nearest, "movie_id int, similar_movie_id int, raters long, similarity double"))
+    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("raters"), "similar_movie_id")
+    return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("movie_id", "rank", "similar_movie_id", "raters", "similarity"))
+
+
+def recommended_movies(latest: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies that suit each user best of those they have not rated: user_id, rank, movie_id, score.
+
+    Each rated movie speaks for its neighbours in ``similar``, or against them if
+    it was rated below three stars. Similarities have six decimals, so scores are
+    added up as whole millionths. Movies that do not score above 0 are left out.
+    """
+    votes = (latest.where("rating <> 3").join(similar, "movie_id")
+             .select("user_id", F.col("similar_movie_id").alias("movie_id"),
+                     (F.round(F.col("similarity") * 1_000_000).cast("bigint") * (F.col("rating") - 3)).alias("vote")))
+    scores = votes.groupBy("user_id", "movie_id").agg(F.sum("vote").alias("score")).where("score > 0")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
+    return (scores.join(latest.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "movie_id", (F.col("score") / 1_000_000).alias("score")))
 
 
 def _per_user_movie(ratings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ranked search over corpus lines (BM25).
+"""Search over corpus lines: the best lines for some words (BM25), and all lines that hold a phrase.
 
 A line scores higher for words that few lines hold, for repeating them, and for
 being short. Queries are few and given, so one pass counts their words in every
@@ -8,8 +8,10 @@ line and no index is needed.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.tokens import token_array
@@ -47,3 +49,28 @@ def search_lines(lines: DataFrame, queries: list[str], k: int = 10) -> DataFrame
             .select("_of.query", *line, "_of.score")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query", "rank", *line, "score"))
+
+
+def find_phrases(lines: DataFrame, phrases: list[str]) -> DataFrame:
+    """Every line that holds a phrase: phrase, file_name, line_pos, line, positions.
+
+    A phrase is a list of words separated by single spaces. It is found where
+    neighbouring tokens equal its words; ``positions`` are the 0-based tokens
+    where it starts, overlapping ones included. The phrases are few and given, so
+    one pass without a shuffle looks for all of them.
+    """
+    wanted = {phrase: phrase.split(" ") for phrase in phrases}
+    if not wanted or "" in set().union(*wanted.values()):
+        raise ValueError("a phrase is made of words separated by single spaces")
+
+    def starts(words: list[str]) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size("_tokens") - len(words), F.lit(0)))
+        at = F.filter(places, lambda i: reduce(and_, [F.get("_tokens", i + offset).eqNullSafe(word) for offset, word in enumerate(words)]))
+        # Most lines lack one of the words, which is cheaper to see in the text.
+        held = reduce(and_, [F.contains("line", F.lit(word)) for word in sorted(set(words))])
+        return F.when(held, at).otherwise(F.array().cast("array<int>"))
+
+    found = F.array(*[F.struct(F.lit(phrase).alias("phrase"), starts(words).alias("positions")) for phrase, words in wanted.items()])
+    return (lines.withColumn("_tokens", token_array(F.col("line")))
+            .select("file_name", "line_pos", "line", F.explode(F.filter(found, lambda hit: F.size(hit["positions"]) > 0)).alias("_hit"))
+            .select("_hit.phrase", "file_name", "line_pos", "line", "_hit.positions"))

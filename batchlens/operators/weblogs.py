@@ -12,15 +12,17 @@ line_pos)`` afterwards, which shuffles fewer and smaller rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.operators.numbering import number_rows
+from batchlens.session import shared_dir
 from batchlens.sources.lines import LINE_KEY
 
 # Combined log format: ip, identd, user, [time], "request", status, bytes, "referer", "agent".
 LOG_PATTERN = r'^([\d.]+) (\S+) (\S+) \[([\w\d:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)"'
 LOG_FIELDS = ["ip", "identd", "user", "time", "request", "status", "bytes", "referer", "agent"]
-# Time stamp inside the brackets, e.g. 18/Jan/2013:17:56:07 +1100.
+# Time stamp inside the brackets, such as 09/Mar/2026:23:05:40 -0300.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # The user field of an anonymous request, quotes included.
 ANONYMOUS_USER = '"-"'
@@ -120,23 +122,99 @@ def approx_distinct_clients(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("day").agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("clients_estimate")))
 
 
+def _in_slots(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """``requests`` with ``at``, the time in microseconds, and ``slot``, the start of its slot of ``gap_seconds``."""
+    at = F.unix_micros("event_time")
+    return requests.withColumns({"at": at, "slot": at - F.pmod(at, F.lit(gap_seconds * 1_000_000))})
+
+
+def _visited_slots(slotted: DataFrame, gap_seconds: int, *sums: Column) -> DataFrame:
+    """One row per client and slot: ``first`` and ``last`` request, ``sums``, and the number of the ``visit``, whose first slot is ``new``.
+
+    A visit ends when the client's next request comes more than ``gap_seconds``
+    later, so requests in one slot always share a visit.
+    """
+    slots = slotted.groupBy("ip", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"), *sums)
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    new = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_seconds * 1_000_000, F.lit(True)).cast("int")
+    return slots.withColumn("new", new).withColumn("visit", F.sum("new").over(in_order))
+
+
 def client_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits of each client: ip, started_at, ended_at, requests, bytes.
 
     A visit ends when the client's next request comes more than ``gap_seconds``
-    later. Requests in one slot of that length always share a visit, so slots
-    are summed up first, map-side. What is then ordered per client grows with
-    the days the logs span, not with the client's requests.
+    later. Slots of that length are summed up first, map-side. What is then
+    ordered per client grows with the days the logs span, not with the client's
+    requests.
     """
-    gap = gap_seconds * 1_000_000
-    timed = (parsed.where(F.col("matched") & F.col("event_time").isNotNull())
-             .select(*LINE_KEY, "ip", F.unix_micros("event_time").alias("at"), F.coalesce("bytes", F.lit(0)).alias("bytes")).distinct())
-    slots = (timed.groupBy("ip", (F.col("at") - F.pmod("at", F.lit(gap))).alias("slot"))
-             .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))
-    in_order = Window.partitionBy("ip").orderBy("slot")
-    new = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
-    visits = slots.withColumn("new", new).withColumn("visit", F.sum("new").over(in_order))
-    return (visits.groupBy("ip", "visit")
+    sums = [F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes")]
+    slots = _visited_slots(_in_slots(_timed_requests(parsed, "bytes"), gap_seconds), gap_seconds, *sums)
+    return (slots.groupBy("ip", "visit")
             .agg(F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
                  F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
             .drop("visit"))
+
+
+def page_views(parsed: DataFrame, gap_seconds: int = 1800) -> tuple[DataFrame, int]:
+    """The pages requested, in order, and the number of all visits.
+
+    Returns ``ip``, ``visit``, ``place`` and ``page``: places number all views
+    by client and time, so that the next view of a visit has the next place. A
+    page is the target of a request up to its ``?``; requests without one are
+    left out.
+    """
+    shared_dir(parsed.sparkSession)
+    slotted = _in_slots(_timed_requests(parsed, "request"), gap_seconds)
+    slots = _visited_slots(slotted, gap_seconds).select("ip", "slot", "visit", "new").checkpoint()
+    page = F.substring_index(F.get(F.split("request", " ", -1), F.lit(1)), "?", 1)
+    views = number_rows(slotted.select("*", page.alias("page")).where("page <> ''").drop("request"), ["ip", "event_time", *LINE_KEY], "place")
+    return views.join(slots, ["ip", "slot"]).select("ip", "visit", "place", "page"), slots.agg(F.sum("new")).first()[0] or 0
+
+
+def _timed_requests(parsed: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of all distinct matched lines with a time."""
+    return parsed.where(F.col("matched") & F.col("event_time").isNotNull()).select(*LINE_KEY, "ip", "event_time", *columns).distinct()
+
+
+def errors_in_context(parsed: DataFrame, min_status: int = 400, slot_seconds: int = 60) -> DataFrame:
+    """Each failed request with the client's last request before it that worked (``good_time``, ``good_request``), or nulls.
+
+    Requests are put in order per client and slot of time, so a busy client is
+    spread over tasks. Where a slot has no earlier good request, the last one of
+    the slots before it counts; those are ordered as one row per slot.
+    """
+    failed = F.col("status") >= min_status
+    good = F.when(~F.coalesce(failed, F.lit(False)), F.struct("event_time", *LINE_KEY, "request"))
+    slot = F.floor(F.unix_seconds("event_time") / slot_seconds).alias("_slot")
+    requests = _timed_requests(parsed, "request", "status").select("*", slot, good.alias("_good"))
+    by_slot = Window.partitionBy("ip").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (requests.groupBy("ip", "_slot").agg(F.max("_good").alias("_good"))
+               .select("ip", "_slot", F.max("_good").over(by_slot).alias("_earlier")))
+    in_slot = Window.partitionBy("ip", "_slot").orderBy("event_time", *LINE_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    return (requests.withColumn("_last", F.last("_good", ignorenulls=True).over(in_slot)).where(failed)
+            .join(earlier, ["ip", "_slot"]).withColumn("_last", F.coalesce("_last", "_earlier"))
+            .select(*LINE_KEY, "ip", "event_time", "request", "status",
+                    F.col("_last.event_time").alias("good_time"), F.col("_last.request").alias("good_request")))
+
+
+def traffic_quantiles(parsed: DataFrame, accuracy: int = 2_000) -> DataFrame:
+    """Median, 90th and 99th percentile of response sizes per UTC hour, UTC day and client.
+
+    Each group keeps one summary of bounded size, combined map-side. The rank of
+    a returned size is wrong by at most one part in ``accuracy``.
+    """
+    at = F.unix_seconds("event_time")
+
+    def group(grain: str, starts_at: Column, ip: Column) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), starts_at.cast("timestamp").alias("starts_at"), ip.cast("string").alias("ip"))
+
+    def start(seconds: int) -> Column:
+        return F.timestamp_seconds(at - F.pmod(at, F.lit(seconds)))
+
+    groups = F.array(group("hour", start(3_600), F.lit(None)), group("day", start(86_400), F.lit(None)), group("client", F.lit(None), F.col("ip")))
+    sizes = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
+    return (_timed_requests(parsed, "bytes").where("bytes IS NOT NULL")
+            .select(F.explode(groups).alias("of"), "bytes").select("of.*", "bytes")
+            .groupBy("grain", "starts_at", "ip").agg(F.count(F.lit(1)).alias("requests"), sizes.alias("sizes"))
+            .select("grain", "starts_at", "ip", "requests", *[F.get("sizes", F.lit(i)).alias(name) for i, name in enumerate(("p50", "p90", "p99"))]))

@@ -65,3 +65,8 @@ def name_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five events by numeric id."""
     return activity.head_rows(events(spark, tables_dir))
+
+
+def actor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the actors first seen on each day, how many have events on each later day."""
+    return activity.actor_retention(events(spark, tables_dir))

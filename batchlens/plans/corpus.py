@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import index, ngrams, tokens
-from batchlens.operators.search import search_lines
+from batchlens.operators.search import find_phrases, search_lines
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_and_read, write_table, write_text_lines
@@ -15,6 +15,7 @@ LOOKUP_WORDS = ["the", "of", "and"]
 TERM_LOOKUP_WORDS = ["the", "of", "and", "qorvexil"]
 SEARCHES = ["unto thee", "that he shall qorvexil"]
 TOP_K = 10
+PHRASES = ["of the", "and of the", "the the", "the qorvexil"]
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,3 +238,8 @@ def run_inverted_index(spark: SparkSession, corpus_path: str, out_dir: str, look
 def ranked_line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten corpus lines that match each of two searches best; one holds a word that never occurs."""
     return search_lines(corpus(spark, tables_dir), SEARCHES, TOP_K)
+
+
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All corpus lines that hold one of four phrases word for word, and where; one phrase never occurs."""
+    return find_phrases(corpus(spark, tables_dir), PHRASES)

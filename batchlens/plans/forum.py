@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import forum
+from batchlens.operators.influence import rank_by_votes
 from batchlens.operators.relational import head_rows
 from batchlens.plans.common import ingest_checked
 from batchlens.session import table_path
@@ -73,3 +74,11 @@ def forum_post_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_forum_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed forum user profiles; invalid rows go to the quarantine."""
     return ingest_checked(spark, _forum(spark, tables_dir, forum.USERS), forum.USERS.columns, "forum-users")
+
+
+def forum_expert_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forum users ranked by whom they answer: an answer counts for more if its asker is relied on for answers too."""
+    lines = read_lines(spark, table_path(tables_dir, "forum_dump"))
+    posts = forum.valid_rows(forum.parse_dump(lines, forum.POSTS, {"ParentId": "parent_id", "OwnerUserId": "owner_user_id"}),
+                             forum.POSTS, "parent_id", "owner_user_id")
+    return rank_by_votes(forum.answer_votes(posts)).withColumnRenamed("member", "user_id")

@@ -126,3 +126,9 @@ def age_band_genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recommendation job: for each movie the ten that the same viewers rated most alike."""
     return r.similar_movies(r.latest_ratings(valid_ratings(spark, tables_dir)))
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal recommendation job: the ten unseen movies that suit each user best, by the movies they rated."""
+    latest = r.latest_ratings(valid_ratings(spark, tables_dir))
+    return r.recommended_movies(latest, r.similar_movies(latest))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.session import new_output_dir, table_path
-from batchlens.streaming import event_counts, log_traffic, rating_ingest
+from batchlens.sources.sinks import write_and_read
+from batchlens.streaming import event_counts, first_answers, log_traffic, rating_ingest
 
 
 def _files_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -45,3 +46,12 @@ def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         event_counts.start(spark, folder, f"{out}/counts", f"{out}/checkpoint", file_glob=files).awaitTermination()
     return event_counts.current_counts(spark, f"{out}/counts")
+
+
+def streaming_first_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the stream of forum posts over the dump as it stands, resume once, and write how long questions waited for an answer."""
+    out = new_output_dir(spark, "stream-answers")
+    folder, files = _files_of(spark, tables_dir, "forum_dump")
+    for _ in range(2):
+        first_answers.start(spark, folder, f"{out}/posts", f"{out}/checkpoint", file_glob=files).awaitTermination()
+    return write_and_read(first_answers.current_waits(spark, f"{out}/posts"), f"{out}/waits")

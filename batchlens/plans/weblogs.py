@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import weblogs
+from batchlens.operators.paths import frequent_paths
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.lines import distinct_lines, read_lines
 from batchlens.sources.sinks import read_text_lines, write_text_lines
 
+PATH_SHARE = 0.001
+
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw log lines, copies included; each query removes copies where it is cheapest."""
@@ -59,3 +62,19 @@ def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's visits, apart by more than 30 minutes, with their length, requests and bytes."""
     return weblogs.client_sessions(weblogs.parse_access_log(access_lines(spark, tables_dir)))
+
+
+def errors_in_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request with status 400 or above, beside the same client's last request before it that worked."""
+    return weblogs.errors_in_context(weblogs.parse_access_log(access_lines(spark, tables_dir)))
+
+
+def traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and extreme response sizes per hour, per day and per client."""
+    return weblogs.traffic_quantiles(weblogs.parse_access_log(access_lines(spark, tables_dir)))
+
+
+def request_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click-path job: sequences of pages that at least one visit in a thousand requests one after another."""
+    views, visits = weblogs.page_views(weblogs.parse_access_log(access_lines(spark, tables_dir)))
+    return frequent_paths(views, PATH_SHARE * visits)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.operators import anagrams, medals
+from batchlens.operators import anagrams, medals, spelling
 from batchlens.operators.tokens import tokens
 from batchlens.plans.common import ingest_checked
 from batchlens.plans.corpus import corpus
@@ -62,3 +62,8 @@ def medals_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country medal sums and count of lines whose total disagrees with the medals."""
     return medals.country_medal_table(medals.valid_medals(medals.parse_medals(medal_lines(spark, tables_dir))))
+
+
+def misspelled_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus words that no word list has but that are close to a listed word, which is suggested."""
+    return spelling.misspelled_words(corpus(spark, tables_dir), word_list(spark, tables_dir))

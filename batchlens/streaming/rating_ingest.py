@@ -17,6 +17,11 @@ from batchlens.sources.sinks import OUTCOME_COL, REJECTED, VALID
 from batchlens.streaming.common import batch_writer, line_stream
 
 
+# Declared, as a table without rows has no files to infer it from.
+TABLE_SCHEMA = ("file_name string, line_pos bigint, user_id int, movie_id int, rating int, rated_at bigint, "
+                f"line string, reason string, batch_id bigint, {OUTCOME_COL} string")
+
+
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
           file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
           available_now: bool = True) -> StreamingQuery:
@@ -36,10 +41,10 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
 
 
 def valid_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(out_dir).where(F.col(OUTCOME_COL) == VALID)
+    return (spark.read.schema(TABLE_SCHEMA).parquet(out_dir).where(F.col(OUTCOME_COL) == VALID)
             .select(*ratings.RATING_COLUMNS))
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(out_dir).where(F.col(OUTCOME_COL) == REJECTED)
+    return (spark.read.schema(TABLE_SCHEMA).parquet(out_dir).where(F.col(OUTCOME_COL) == REJECTED)
             .select("file_name", "line_pos", "line", "reason"))

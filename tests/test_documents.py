@@ -74,6 +74,16 @@ def test_a_line_must_hold_one_json_object(spark):
     assert sorted(r.event_id for r in activity.valid_events(parsed).collect()) == ["1", "2", "3"]
 
 
+def test_text_that_looks_like_an_object_is_text(spark):
+    # Made-up events; in the first, objects are written as text.
+    texts = ['{"id":"1","repository":"{\\"organization\\":\\"o\\"}","actor_attributes":"{\\"name\\":\\"n\\"}","payload":"{\\"actor\\":\\"a\\"}"}',
+             '{"id":"2","repository":{"organization":"o"},"actor_attributes":"none","payload":{"actor":"a"}}',
+             '{"id":"3","repository":[1],"actor_attributes":{"name":5,"blog":null,"more":{}},"payload":null}']
+    parsed = activity.parse_events(lines_from_rows(spark, [("e", i, t) for i, t in enumerate(texts)]))
+    found = [(r.organization, r.payload_actor, r.actor_attributes and r.actor_attributes.name) for r in activity.valid_events(parsed).orderBy("event_id").collect()]
+    assert found == [(None, None, None), ("o", "a", None), (None, None, "5")]
+
+
 def test_file_names_are_given_as_written(spark, tmp_path):
     folder = tmp_path / "my texts+50%"
     folder.mkdir()

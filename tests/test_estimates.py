@@ -39,3 +39,18 @@ def test_inferred_schema_has_the_nested_actor_fields(spark, test_data_dir):
         spark, os.path.join(test_data_dir, "sf0.01")).collect()}
     for f in ["id", "type", "created_at", "actor_attributes.login", "actor_attributes.name"]:
         assert f in fields
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_of_sizes_have_the_right_rank(spark, test_data_dir, scale):
+    d = os.path.join(test_data_dir, scale)
+    lines = weblogs.ingest_access_log(spark, d).where("matched AND event_time IS NOT NULL AND bytes IS NOT NULL").toPandas()
+    grains = {"hour": lines["event_time"].dt.floor("h"), "day": lines["event_time"].dt.floor("D"), "client": lines["ip"]}
+    sizes = {(grain, key): group.to_numpy() for grain, keys in grains.items() for key, group in lines["bytes"].groupby(keys)}
+    found = weblogs.traffic_quantiles(spark, d).toPandas()
+    assert len(found) == len(sizes)
+    for r in found.itertuples():
+        group = sizes.pop((r.grain, r.ip if r.grain == "client" else r.starts_at))
+        assert r.requests == len(group) and r.p50 <= r.p90 <= r.p99
+        for q, size in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert (group < size).mean() <= q + 0.005 and (group <= size).mean() >= q - 0.005

@@ -10,17 +10,13 @@ def lines(spark, *texts, file="f"):
     return lines_from_rows(spark, [(file, i, t) for i, t in enumerate(texts)])
 
 
-def test_medals_per_country_orders_ties_by_country(spark):
-    # Invented athletes and countries.
-    df = lines(spark, "Athlete,Country,Year,Sport,Gold Medals,Silver Medals,Bronze Medals,Total Medals",
-               "Ada Nord,Norland,2012,Rowing,1,0,2,3",
-               "Ben Vale,Easton,2016,Judo,0,2,0,2",
-               "Cleo Moor,Westmark,2010,Curling,1,1,0,2",
-               "",
-               "Ada Nord,Norland,2016,Rowing,1,1,2,4")
-    ranking = medals.medals_per_country(medals.valid_medals(medals.parse_medals(df)))
-    got = [(r.country, r.medals, r.rank) for r in ranking.orderBy("rank").collect()]
-    assert got == [("Norland", 7, 1), ("Easton", 2, 2), ("Westmark", 2, 3)]
+def test_medals_are_summed_and_ties_rank_by_country(spark):
+    # Countries with made-up names and the stored totals of their lines; code-point order puts capitals first.
+    totals = {"delta": [6], "Carmine": [1, 2, 3], "Öland": [0, 8], "Bell": [2] * 3, "Azur": [0]}
+    rows = [f"P{i},{country},1999,Archery,0,0,{n},{n}" for country, stored in totals.items() for i, n in enumerate(stored)]
+    ranking = medals.medals_per_country(medals.valid_medals(medals.parse_medals(lines(spark, *reversed(rows)))))
+    assert [(r.rank, r.country, r.medals) for r in ranking.orderBy("rank").collect()] == [
+        (1, "Öland", 8), (2, "Bell", 6), (3, "Carmine", 6), (4, "delta", 6), (5, "Azur", 0)]
 
 
 def test_medal_lines_that_are_invalid(spark):
@@ -35,24 +31,26 @@ def test_medal_lines_that_are_invalid(spark):
     assert (table.country, table.total, table.mismatched) == (" Y", 5, 1)
 
 
-def test_service_forecast_dates(spark):
-    # Invented vehicles; several lines are deliberately malformed.
-    vehicles = fleet.valid(fleet.parse_vehicles(lines(
-        spark, "2201,Lark,NORTH,8000", "2202,Wren,EASTPORT,15000", "2203,Heron,WEST,24000", "77,Tiny,X,10",
-        "2204,Bad,X,n/a", " 2205,Pad,X,100")), fleet.VEHICLE_COLUMNS)
-    usage = fleet.valid(fleet.parse_usage(lines(
-        spark, "2201,80,640,2025-03-01", "2202,500,7100,2025-3-1", "2203,1000,90,2025-03-01",
-        "77,3,0,2025-03-01", "77,0,0,2025-03-01", "999,5,5,2025-03-01", "2201,5,5,2026-02-30",
-        "2201,5,5,")), fleet.USAGE_COLUMNS)
-    out = {(r.vehicle_id, r.usage_rate): r.forecast
-           for r in fleet.service_forecast(fleet.vehicle_usage_join(vehicles, usage)).collect()}
-    d = dt.date
-    assert out[(2201, 80)] == [d(2025, 6, 9), d(2025, 9, 17), d(2025, 12, 26), d(2026, 4, 5), d(2026, 7, 14)]
-    assert out[(2202, 500)] == [d(2025, 3, 31), d(2025, 4, 30), d(2025, 5, 30), d(2025, 6, 29), d(2025, 7, 29)]
-    assert out[(2203, 1000)][0] == d(2025, 3, 25)
-    assert out[(77, 3)] == [d(2025, 3, 4), d(2025, 3, 7), d(2025, 3, 10), d(2025, 3, 13), d(2025, 3, 16)]
-    assert out[(77, 0)] is None
-    assert len(out) == 5
+def test_services_follow_each_other_by_the_days_that_an_interval_lasts(spark):
+    # Interval and daily use of made-up vehicles; days left over are dropped.
+    plans = {3: (45, 2), 4: (7, 7), 5: (900, 1), 6: (20, 0)}
+    vehicles = lines(spark, *[f"{i},V{i},S,{interval}" for i, (interval, _) in plans.items()])
+    usage = lines(spark, *[f"{i},{rate},12345,2028-02-28" for i, (_, rate) in plans.items()], "99,1,1,2028-02-28")
+    joined = fleet.vehicle_usage_join(fleet.valid(fleet.parse_vehicles(vehicles), fleet.VEHICLE_COLUMNS),
+                                      fleet.valid(fleet.parse_usage(usage), fleet.USAGE_COLUMNS))
+    found = {r.vehicle_id: r.forecast for r in fleet.service_forecast(joined).collect()}
+    start = dt.date(2028, 2, 28)
+    for vehicle, days in {3: 22, 4: 1, 5: 900}.items():
+        assert found.pop(vehicle) == [start + dt.timedelta(days * i) for i in range(1, 6)]
+    assert found == {6: None}
+
+
+def test_fleet_lines_that_are_invalid(spark):
+    # These lines are malformed on purpose, but for the first of each kind.
+    vehicles = fleet.parse_vehicles(lines(spark, "1,a,b,5", "2,a,b,n/a", " 3,a,b,5", "4,a,b")).collect()
+    usage = fleet.parse_usage(lines(spark, "1,2,3,2027-1-9", "1,2,3,2027-02-30", "1,2,3,", "1,x,3,2027-01-09")).collect()
+    assert [r.line_pos for r in vehicles if r.reason is None] == [r.line_pos for r in usage if r.reason is None] == [0]
+    assert usage[0].capture_date == dt.date(2027, 1, 9)
 
 
 def test_current_vehicle_is_the_last_registration(spark):
@@ -74,11 +72,11 @@ def test_rating_validation_reasons(spark):
 
 
 def test_movie_titles_and_genres(spark):
-    df = lines(spark, "1::Paper Boats (1995)::Animation|Children's|Comedy", "2::No Year::Drama|Drama",
+    df = lines(spark, "1::Q (2020) extra (1950)::Musical|Children's", "2::No Year::Drama|Drama",
                "3::Film (1968) (1999)::Sci-Fi", "4::Hero (2001)::Superhero", "5::Café & Co. (2001)::Film-Noir",
                "6::x (99999999999)::War")
     got = {r.movie_id: (r.title, r.year, r.genres, r.reason) for r in ratings.parse_movies(df).collect()}
-    assert got[1] == ("Paper Boats", 1995, ["Animation", "Children", "Comedy"], None)
+    assert got[1] == ("Q (2020) extra", 1950, ["Children", "Musical"], None)
     assert got[2] == ("No Year", None, ["Drama"], None)
     assert got[3] == ("Film (1968)", 1999, ["SciFi"], None)
     assert got[4][3] == "unknown_genre"
@@ -122,35 +120,41 @@ def test_rating_rankings(spark):
     assert ratings.dedup_ratings(valid).count() == 5
 
 
-# Invented requests; hosts use documentation names and address ranges.
-LOG_A = ('198.51.100.7 - "MARA" [05/Feb/2026:08:14:09 +0100] "GET /shop/lamp.png HTTP/1.1" '
-         '200 411 "http://example.org/start" "ExampleBrowser/2.1 (desk; wide)" extra "-" 0.5')
-LOG_B = ('198.51.100.7 - "MARA" [05/Feb/2026:09:30:41 +0100] "GET /shop/lamp.png HTTP/1.1" '
-         '200 209 "http:/example.org" "ExampleBrowser/2.1"')
+def request(ip, user, path, size, status=200, time="01/Mar/2026:10:00:00 +0000", end=""):
+    """A log line with made-up content."""
+    return f'{ip} - {user} [{time}] "GET {path} HTTP/1.1" {status} {size} "-" "agent"{end}'
 
 
 def test_log_traffic_pools_unmatched_and_anonymous_lines(spark):
-    anon = '192.0.2.1 - "-" [01/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 100 "-" "agent"'
-    bare = '192.0.2.1 - - [01/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 404 - "-" "agent"'
-    big = '192.0.2.2 - bob [01/Mar/2026:10:00:00 +0000] "GET /x HTTP/1.1" 500 3000000000 "-" "agent"'
-    mixed = '192.0.2.2 - bob [01/Mar/2026:10:00:00 +0000] "GET /y HTTP/1.1" 200 12-3 "-" "agent"'
-    df = lines_from_rows(spark, [("a.log", 0, LOG_A), ("a.log", 1, LOG_B), ("a.log", 2, anon),
-                                 ("a.log", 3, bare), ("a.log", 4, big), ("a.log", 5, "garbage"),
-                                 ("a.log", 6, ""), ("a.log", 7, mixed), ("a.log", 4, big),
-                                 ("a.log", 8, "2001:db8::1 - - [01/Mar/2026:10:00:00 +0000] \"GET / HTTP/1.1\" 200 1")])
-    parsed = weblogs.parse_access_log(df)
-    traffic = {(r.ip, r.user, r.request): (r.requests, r.bytes)
-               for r in weblogs.log_traffic(weblogs.traffic_key(parsed)).collect()}
-    assert traffic[("198.51.100.7", '"MARA"', "GET /shop/lamp.png HTTP/1.1")] == (2, 620)
-    assert traffic[(None, None, None)] == (4, 100)
-    assert traffic[("192.0.2.1", "-", "GET / HTTP/1.1")] == (1, 0)
-    assert traffic[("192.0.2.2", "bob", "GET /x HTTP/1.1")] == (1, 3000000000)
-    assert traffic[("192.0.2.2", "bob", "GET /y HTTP/1.1")] == (1, None)
-    assert weblogs.error_request_count(parsed).first().errors == 2
-    first = parsed.where("line_pos = 0").first()
-    assert first.event_time == dt.datetime(2026, 2, 5, 7, 14, 9)
-    report = {r.report for r in weblogs.report_lines(weblogs.log_traffic(weblogs.traffic_key(parsed))).collect()}
-    assert "(null,null,null)\tbytes=100\tn=4" in report
+    texts = [request("192.0.2.2", "bob", "/x", 3_000_000_000, 500), request("192.0.2.2", "bob", "/x", 7, end=" 0.25 more"),
+             request("192.0.2.2", '"bob"', "/x", 1), request("192.0.2.2", "bob", "/y", "12-3"), request("192.0.2.1", "-", "/", "-", 404),
+             request("192.0.2.1", '"-"', "/", 100), "garbage", "", request("2001:db8::1", "bob", "/x", 1)]
+    df = lines(spark, *texts).union(lines(spark, texts[0]))
+    traffic = weblogs.log_traffic(weblogs.traffic_key(weblogs.parse_access_log(df)))
+    assert {(r.ip, r.user, r.request and r.request.split()[1]): (r.requests, r.bytes) for r in traffic.collect()} == {
+        ("192.0.2.2", "bob", "/x"): (2, 3_000_000_007), ("192.0.2.2", '"bob"', "/x"): (1, 1), ("192.0.2.2", "bob", "/y"): (1, None),
+        ("192.0.2.1", "-", "/"): (1, 0), (None, None, None): (4, 100)}
+    assert weblogs.error_request_count(weblogs.parse_access_log(df)).first().errors == 2
+    assert "(null,null,null)\tbytes=100\tn=4" in {r.report for r in weblogs.report_lines(traffic).collect()}
+
+
+def test_log_times_are_instants(spark):
+    times = {"09/Mar/2026:23:05:40 -0300": dt.datetime(2026, 3, 10, 2, 5, 40), "30/Feb/2026:01:00:00 +0000": None}
+    parsed = weblogs.parse_access_log(lines(spark, *[request("192.0.2.1", "-", "/", 1, time=t) for t in times]))
+    assert [(r.time, r.event_time) for r in parsed.orderBy("line_pos").collect()] == list(times.items())
+
+
+def test_errors_beside_the_last_request_that_worked(spark):
+    def at(second, minute=0, hour=10):
+        return f"01/Mar/2026:{hour}:{minute:02}:{second:02} +0000"
+
+    texts = [request("192.0.2.1", "-", "/first", 1, 404, at(0)), request("192.0.2.1", "-", "/a", 1, 200, at(5)),
+             request("192.0.2.1", "-", "/same-second", 1, 500, at(5)), request("192.0.2.1", "-", "/again", 1, 500, at(9)),
+             request("192.0.2.1", "-", "/much-later", 1, 400, at(1, hour=23)), request("192.0.2.2", "-", "/other", 1, 403, at(30)),
+             request("192.0.2.1", "-", "/b", 1, 301, at(59)), request("192.0.2.1", "-", "/next-minute", 1, 404, at(0, minute=1))]
+    found = weblogs.errors_in_context(weblogs.parse_access_log(lines(spark, *texts).union(lines(spark, *texts)))).collect()
+    assert sorted((r.request.split()[1], r.good_request and r.good_request.split()[1]) for r in found) == [
+        ("/again", "/a"), ("/first", None), ("/much-later", "/b"), ("/next-minute", "/b"), ("/other", None), ("/same-second", "/a")]
 
 
 def test_incremental_merges_equal_one_pass(spark, test_data_dir):
@@ -174,11 +178,11 @@ def test_incremental_merges_equal_one_pass(spark, test_data_dir):
 
 
 def test_log_parse_with_trailing_return_and_embedded_newline(spark):
-    df = lines_from_rows(spark, [("a.log", 0, LOG_B + "\r"), ("a.log", 1, LOG_B + " tail\nnext"),
-                                 ("a.log", 2, "x\n" + LOG_B)])
+    text = request("192.0.2.9", "eve", "/", 209)
+    df = lines(spark, text + "\r", text + " tail\nnext", "x\n" + text)
     got = {r.line_pos: (r.matched, r.agent, r.bytes) for r in weblogs.parse_access_log(df).collect()}
-    assert got[0] == (True, "ExampleBrowser/2.1", 209)
-    assert got[1] == (True, "ExampleBrowser/2.1", 209)
+    assert got[0] == (True, "agent", 209)
+    assert got[1] == (True, "agent", 209)
     assert got[2] == (False, None, None)
 
 

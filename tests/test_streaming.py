@@ -5,8 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from batchlens.operators import activity, ratings, weblogs
-from batchlens.sources.lines import read_lines
-from batchlens.streaming import event_counts, log_traffic, rating_ingest
+from batchlens.sources.lines import lines_from_rows, read_lines
+from batchlens.streaming import event_counts, first_answers, log_traffic, rating_ingest
 from batchlens.streaming.totals import latest_totals, totals_writer
 from tests.oracle import rows_of_spark
 
@@ -104,3 +104,31 @@ def test_event_counts_take_late_and_repeated_events(spark, test_data_dir, tmp_pa
     events = activity.valid_events(activity.parse_events(table)).where("event_id IS NOT NULL AND created_at IS NOT NULL")
     want = events.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "event_type").agg(F.count_distinct("event_id"))
     assert rows_of_spark(event_counts.current_counts(spark, out)) == rows_of_spark(want)
+
+
+def test_rating_ingest_of_a_table_without_rows(spark, tmp_path):
+    lines_from_rows(spark, []).write.parquet(str(tmp_path / "inbox"))
+    out = str(tmp_path / "out")
+    rating_ingest.start(spark, str(tmp_path / "inbox"), out, str(tmp_path / "ck")).awaitTermination()
+    assert rating_ingest.valid_ratings(spark, out).count() == rating_ingest.quarantine(spark, out).count() == 0
+
+
+def test_first_answers_take_posts_in_any_order(spark, tmp_path):
+    def post(place, post_id, kind, minute, parent=""):
+        return ("d/Posts.xml", place, f'  <row Id="{post_id}" PostTypeId="{kind}" CreationDate="2026-01-01T00:{minute:02}:00.000" Score="0" {parent}/>')
+
+    # Made-up posts. Answer 11 comes before its question; 12 is later moved to question 2; question 3 stays open.
+    arrivals = [
+        ([post(5, 11, 2, 9, 'ParentId="1" '), post(6, 3, 1, 0)], [(None, None)]),
+        ([post(1, 1, 1, 4), post(2, 2, 1, 30)], [(1, 300_000)]),
+        ([post(7, 12, 2, 2, 'ParentId="1" '), post(0, 11, 2, 1, 'ParentId="2" ')], [(1, -120_000)]),
+        ([post(8, 12, 2, 31, 'ParentId="2" ')], [(1, 300_000), (2, 60_000)]),
+    ]
+    inbox, out, ck = tmp_path / "inbox", str(tmp_path / "out"), str(tmp_path / "ck")
+    inbox.mkdir()
+    for i, (rows, waits) in enumerate(arrivals):
+        lines_from_rows(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        move_files(str(tmp_path / f"part{i}"), inbox, str(i))
+        first_answers.start(spark, str(inbox), out, ck).awaitTermination()
+        found = first_answers.current_waits(spark, out).orderBy("question_id").collect()
+        assert [(r.question_id, r.wait_ms) for r in found] == [w for w in waits if w[0]]
