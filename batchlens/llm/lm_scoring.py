@@ -15,7 +15,6 @@ scale.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.byte_ngrams import BLOCK, EDGE, blocks
 from batchlens.llm.text import document_key, text_of
-from batchlens.session import shared_dir
+from batchlens.session import new_output_dir, shared_dir
 
 ORDER = 4
 # How many observations the estimate of the next shorter context counts for.
@@ -147,11 +146,19 @@ def score_documents(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id",
 
         return texts.select("_key", score("text").alias("_loss")).select("_key", "_loss.*")
 
-    ranges = [scored(*part) for part in loss_ranges(table, most)] or [scored(np.zeros(1, np.uint32), np.zeros((2, 1), np.float32))]
+    # Scores of one range are stored before the next one is collected, so that the driver holds one at a time.
+    path, ranges = new_output_dir(docs.sparkSession, "losses"), 0
+    for grams, losses in loss_ranges(table, most):
+        part = scored(grams, losses)
+        part.write.parquet(f"{path}/range={ranges}")
+        ranges += 1
+    if not ranges:
+        part = scored(np.zeros(1, np.uint32), np.zeros((2, 1), np.float32))
+    stored = docs.sparkSession.read.schema(part.schema).parquet(path) if ranges else part
     # Each range returns each row once, and equal rows have equal losses.
-    rows = F.count(F.lit(1)) / len(ranges)
+    rows = F.count(F.lit(1)) / max(1, ranges)
     size = F.when(F.col("tokens") > 0, F.col("tokens"))
-    return (reduce(DataFrame.union, ranges).groupBy("_key")
+    return (stored.groupBy("_key")
             .agg(rows.cast("long").alias("_rows"), F.max("tokens").alias("tokens"),
                  (F.sum("target") / rows).alias("_target"), (F.sum("background") / rows).alias("_background"))
             .withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows"))))

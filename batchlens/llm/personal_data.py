@@ -29,6 +29,11 @@ def _characters(text: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(1)))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def luhn_valid(digits: Column) -> Column:
     """Whether a non-empty string of digits passes the Luhn check of payment cards."""
 
@@ -90,10 +95,18 @@ LOCAL_PHONE = Kind("local_phone", r"(?<![0-9+] ?)(?<![0-9(-])\(?[0-9]{3}\)?[\x20
 SOCIAL_SECURITY = Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]",
                        lambda m: ~F.regexp_like(m, F.lit("^(000|666|9)|-00-|-0000$")), 0.2, ("ssn", "social security"))
 
+ACCESS_KEY = Kind("access_key", r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}+(?![A-Za-z0-9])", "A[KS]IA[A-Z0-9]{16}", lambda m: F.lit(True))
+# Any long run of letters and digits may be a password or token, or the name of a file.
+SECRET = Kind("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", "[A-Za-z0-9+/_-]{20}",
+              lambda m: F.regexp_like(m, F.lit("[0-9]")) & F.regexp_like(m, F.lit("[A-Za-z]")), 0.2,
+              ("token", "secret", "password", "passwd", "credential", "bearer", "api[ _-]?key", "access[ _-]?key", "private[ _-]?key"))
+
 BASE_KINDS = (EMAIL, IP, CARD, PHONE)
-ALL_KINDS = (*BASE_KINDS, IBAN, LOCAL_PHONE, SOCIAL_SECURITY)
+ALL_KINDS = (*BASE_KINDS, IBAN, LOCAL_PHONE, SOCIAL_SECURITY, ACCESS_KEY, SECRET)
 
 _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+# Matches are read in blocks of so many, as each step of an aggregate copies what was gathered before.
+BLOCK = 256
 
 
 def spans_of(text: Column, kind: Kind) -> Column:
@@ -112,16 +125,28 @@ def spans_of(text: Column, kind: Kind) -> Column:
         named = F.regexp_like(near, F.lit(r"(?<![a-z])(?:" + "|".join(kind.context) + ")"))
         return F.lit(kind.score) + F.when(named, kind.context_score).otherwise(0.0)
 
+    def size(step: Column) -> Column:
+        return F.length(step["before"]) + F.coalesce(F.length(step["match"]), F.lit(0))
+
     def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["before"])
-        end = start + F.coalesce(F.length(step["match"]), F.lit(0))
+        start, end = state["at"] + F.length(step["before"]), state["at"] + size(step)
         found = F.array(F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score(step).alias("score")))
         accepted = F.when(step["match"].isNotNull(), kind.valid(step["match"]) & (score(step) >= ACCEPTED))
         return F.struct(end.alias("at"), F.when(accepted, F.concat(state["found"], found)).otherwise(state["found"]).alias("found"))
 
+    def spans(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), nothing.alias("found")), add)["found"]
+
+    def in_blocks(steps: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), lambda first: F.slice(steps, first, F.lit(BLOCK)))
+
+    def placed(blocks: Column) -> Column:
+        """Each block with the position at which it starts."""
+        return _let(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda at, step: at + size(step))), lambda sizes: F.transform(
+            blocks, lambda block, i: F.struct(block.alias("steps"), F.aggregate(F.slice(sizes, F.lit(1), i), F.lit(0), lambda a, b: a + b).alias("at"))))
+
     nothing = F.array().cast(_SPANS)
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-    found = F.aggregate(steps, start, add)["found"]
+    found = F.flatten(F.transform(_let(_let(steps, in_blocks), placed), lambda block: spans(block["steps"], block["at"])))
     return F.when(F.regexp_like(text, F.lit(kind.hint)), found).otherwise(nothing)
 
 

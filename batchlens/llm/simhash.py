@@ -3,16 +3,21 @@
 To find close fingerprints, each is cut into 32 segments of two bits, and only
 the number of set bits of each segment is kept. The Manhattan distance between
 two such vectors of counts is never more than the number of differing bits. The
-32 axes are dealt to ``max_bits + 3`` bands. Vectors within ``max_bits`` of each
-other agree in at least three whole bands, so they share a cell of one of the
-grids that three bands span. Pairs from a cell are then checked, first by the
-distance of the counts and last by the exact number of differing bits.
+32 axes are dealt to ``max_bits`` bands and some more. Fingerprints within
+``max_bits`` of each other agree in at least as many whole bands as are more, so
+they share a cell of one of the grids that so many bands span, and there the
+bits of these bands. Pairs that do are then checked, first by the distance of
+the counts and last by the exact number of differing bits.
+
+The more fingerprints there are, the more bands a grid spans, so that chance
+meetings do not grow faster than the corpus.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import combinations
+from itertools import combinations, count
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -25,7 +30,8 @@ from batchlens.llm.groups import join_groups
 from batchlens.llm.text import WORD, document_key, whole_row
 from batchlens.session import shared_dir
 
-SHARED_BANDS = 3
+LEAST_SHARED_BANDS = 3
+CHANCE_MEETINGS = 16
 _SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
 _SEED = 42
@@ -75,32 +81,41 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def grids(max_bits: int) -> list[tuple[int, list[int]]]:
+def shared_bands(prints: int, max_bits: int) -> int:
+    """How many bands a grid spans, so that a fingerprint meets ``CHANCE_MEETINGS`` others at most by chance."""
+    return next(shared for shared in count(LEAST_SHARED_BANDS)
+                if shared + max_bits >= _SEGMENTS or comb(max_bits + shared, shared) * prints <= CHANCE_MEETINGS * 2 ** (64 * shared / (max_bits + shared)))
+
+
+def grids(max_bits: int, shared: int = LEAST_SHARED_BANDS) -> list[tuple[int, list[int]]]:
     """For each grid its mask, and the masks of the bands that must differ for it to be a pair's first.
 
-    Two vectors may agree in more than three bands and meet in several grids;
-    the pair belongs to the grid of the first bands in which they agree.
+    Two fingerprints may agree in more bands and meet in several grids; the pair
+    belongs to the grid of the first bands in which they agree.
     """
-    bands = max_bits + SHARED_BANDS
+    bands = max_bits + shared
     masks = [sum(3 << (2 * s) for s in range(_SEGMENTS) if s % bands == band) for band in range(bands)]
     return [(_signed(sum(masks[b] for b in chosen)), [_signed(masks[b]) for b in range(chosen[-1]) if b not in chosen])
-            for chosen in combinations(range(bands), SHARED_BANDS)]
+            for chosen in combinations(range(bands), shared)]
 
 
-def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """All pairs ``low`` < ``high`` of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits, once each."""
+def close_pairs(prints: DataFrame, max_bits: int, shared: int = LEAST_SHARED_BANDS) -> DataFrame:
+    """All pairs ``low`` < ``high`` of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits, once each.
+
+    ``shared`` changes how many pairs are compared, not the result.
+    """
     counts = segment_counts(F.col("fingerprint"))
     cells = F.array(*[F.struct(F.lit(i).alias("grid"), F.lit(mask).bitwiseAND(counts).alias("cell"),
-                               F.array(*[F.lit(m) for m in others]).cast("array<bigint>").alias("others"))
-                      for i, (mask, others) in enumerate(grids(max_bits))])
-    placed = prints.select("fingerprint", F.explode(cells).alias("at")).select("fingerprint", "at.grid", "at.cell", "at.others")
+                               F.lit(mask).bitwiseAND(F.col("fingerprint")).alias("bits"), F.array(*[F.lit(m) for m in others]).cast("array<bigint>").alias("others"))
+                      for i, (mask, others) in enumerate(grids(max_bits, shared))])
+    placed = prints.select("fingerprint", F.explode(cells).alias("at")).select("fingerprint", "at.*")
     a, b = placed.alias("a"), placed.drop("others").alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     apart = segment_counts(F.col("a.fingerprint")).bitwiseXOR(segment_counts(F.col("b.fingerprint")))
-    return (a.join(b, (F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell"))
+    return (a.join(b, (F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell")) & (F.col("a.bits") == F.col("b.bits"))
                    & (F.col("a.fingerprint") < F.col("b.fingerprint"))
                    & (F.bit_count(apart) <= max_bits) & (F.bit_count(differing) <= max_bits)
-                   & F.forall("a.others", lambda band: apart.bitwiseAND(band) != 0))
+                   & F.forall("a.others", lambda band: differing.bitwiseAND(band) != 0))
             .select(F.col("a.fingerprint").alias("low"), F.col("b.fingerprint").alias("high")))
 
 
@@ -117,7 +132,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col), fingerprints(F.col(text_col), shingle).alias("fingerprint")).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_rows")).checkpoint()
-    members = (prints.join(connected_components(close_pairs(prints, max_bits)), F.col("fingerprint") == F.col("node"), "left")
+    links = close_pairs(prints, max_bits, shared_bands(prints.count(), max_bits))
+    members = (prints.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
                .select("fingerprint", "_first", "_rows", F.coalesce("component", "fingerprint").alias("_component")).checkpoint())
     smallest = members.groupBy("_component").agg(F.min("_first").alias("component_id"), F.count(F.lit(1)).alias("_prints"))
     groups = join_groups(members, smallest, ["_component"], "_prints").select("fingerprint", "component_id", "_rows")

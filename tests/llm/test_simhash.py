@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchlens.llm.components import connected_components
-from batchlens.llm.simhash import close_pairs, drop_near_duplicates, grids, near_duplicates, simhash
+from batchlens.llm.simhash import close_pairs, drop_near_duplicates, grids, near_duplicates, shared_bands, simhash
 
 
 def signed(value):
@@ -41,10 +42,10 @@ def neighbours(seed, count):
     return sorted(values)
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 4])
-def test_close_pairs_are_complete_and_given_once(spark, max_bits):
+@pytest.mark.parametrize("max_bits, shared", [(0, 3), (1, 3), (4, 3), (4, 5)])
+def test_close_pairs_are_complete_and_given_once(spark, max_bits, shared):
     values = neighbours(max_bits, 150)
-    found = [(r.low, r.high) for r in close_pairs(spark.createDataFrame([(v,) for v in values], "fingerprint long"), max_bits).collect()]
+    found = [(r.low, r.high) for r in close_pairs(spark.createDataFrame([(v,) for v in values], "fingerprint long"), max_bits, shared).collect()]
     expected = {(a, b) for a in values for b in values if a < b and bits_apart(a, b) <= max_bits}
     assert len(found) == len(set(found))
     assert set(found) == expected
@@ -56,6 +57,19 @@ def test_every_grid_spans_three_bands():
     assert all(24 <= mask.bit_count() <= 30 for mask in masks)
 
 
+def test_chance_meetings_stay_rare(spark):
+    """Random fingerprints share the bits of a grid with few others, and grids span more bands when there are more."""
+    meetings = []
+    for size in (50_000, 200_000):
+        prints = spark.range(size).select(F.xxhash64("id").alias("fingerprint"))
+        shared = shared_bands(size, 4)
+        keys = F.array(*[F.struct(F.lit(i).alias("grid"), F.lit(mask).bitwiseAND(F.col("fingerprint")).alias("bits")) for i, (mask, _) in enumerate(grids(4, shared))])
+        cells = prints.select(F.explode(keys).alias("at")).groupBy("at").count()
+        meetings.append(cells.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] / size)
+    assert max(meetings) < 0.5
+    assert [shared_bands(10 ** n, 4) for n in (5, 7, 8, 10)] == [3, 3, 4, 6]
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     star = [(100, i) for i in range(101, 160)]
