@@ -64,7 +64,7 @@ class Kind:
     """One kind of personal data.
 
     ``pattern`` is a regular expression, ``hint`` a cheap one that every text
-    with a match satisfies. A match that fails ``valid`` is dropped. The rest
+    with an accepted match satisfies. A match that fails ``valid`` is dropped. The rest
     score ``score``, and ``context_score`` more if one of ``context`` is near.
     """
 
@@ -97,7 +97,7 @@ SOCIAL_SECURITY = Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4
 
 ACCESS_KEY = Kind("access_key", r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}+(?![A-Za-z0-9])", "A[KS]IA[A-Z0-9]{16}", lambda m: F.lit(True))
 # Any long run of letters and digits may be a password or token, or the name of a file.
-SECRET = Kind("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", "[A-Za-z0-9+/_-]{20}",
+SECRET = Kind("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", "(?i)token|secret|passw|credential|bearer|key",
               lambda m: F.regexp_like(m, F.lit("[0-9]")) & F.regexp_like(m, F.lit("[A-Za-z]")), 0.2,
               ("token", "secret", "password", "passwd", "credential", "bearer", "api[ _-]?key", "access[ _-]?key", "private[ _-]?key"))
 
