@@ -1,4 +1,4 @@
-"""Hashed n-grams of the UTF-8 bytes of texts, counted by array operations."""
+"""N-grams of the UTF-8 bytes of texts as numbers, for array operations."""
 
 from __future__ import annotations
 
@@ -12,20 +12,13 @@ BLOCK = 1 << 20
 EDGE = b"\xff"
 
 
-def hashed(data: np.ndarray, order: int, slots: int) -> np.ndarray:
-    """The slot of each n-gram of an array of bytes; ``slots`` is a power of two.
-
-    N-grams of one byte get slots of their own.
-    """
+def packed(data: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram at each place of an array of bytes as one number, its first byte the highest; ``order`` is at most 4."""
     size = max(0, len(data) - order + 1)
     value = data[:size].astype(np.uint32)
-    if order == 1:
-        return value
     for i in range(1, order):
-        value = value * np.uint32(0x01000193) + data[i:size + i]
-    value ^= value >> np.uint32(15)
-    value *= np.uint32(0x2C1B3C6D)
-    return value >> np.uint32(33 - slots.bit_length())
+        value = value << np.uint32(8) | data[i:size + i]
+    return value
 
 
 def blocks(texts: list[str], order: int) -> Iterator[np.ndarray]:

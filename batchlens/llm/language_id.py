@@ -14,6 +14,7 @@ words of the other languages do.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.byte_ngrams import EDGE, blocks, hashed
+from batchlens.llm.byte_ngrams import EDGE, blocks, packed
 from batchlens.llm.groups import join_groups
 from batchlens.llm.text import document_key, text_of, whole_row
 from batchlens.session import shared_dir
 
 ORDER = 3
-SLOTS = 1 << 16
 UNKNOWN = "und"
 # Documents that the next more general level counts for when host shares are estimated.
 PRIOR_DOCUMENTS = 10.0
@@ -37,30 +37,46 @@ OTHER_ODDS = 1e-4
 PIECE = 64
 
 
-def train_models(docs: DataFrame, text_col: str, declared_col: str, languages: Sequence[str]) -> np.ndarray:
-    """Log-probabilities of hashed byte trigrams, by language and slot, from the texts that declare one."""
+class TrigramModels(NamedTuple):
+    """Every byte trigram seen in training, sorted, and its log-probability in each language.
+
+    ``logs`` has a row for each language and a column for each trigram, after a
+    first column for trigrams never seen. UTF-8 texts have a few million
+    different byte trigrams at most, however large the corpus is.
+    """
+
+    grams: np.ndarray
+    logs: np.ndarray
+
+    def columns(self) -> np.ndarray:
+        """The column of ``logs`` for each possible trigram."""
+        columns = np.zeros(1 << 8 * ORDER, dtype=np.int32)
+        columns[self.grams] = np.arange(1, len(self.grams) + 1)
+        return columns
+
+
+def train_models(docs: DataFrame, text_col: str, declared_col: str, languages: Sequence[str]) -> TrigramModels:
+    """Count the trigrams of all texts that declare one of the languages; half an occurrence is added to each count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((len(languages), SLOTS), dtype=np.int64)
         for batch in batches:
             texts, declared = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for i, language in enumerate(languages):
                 for data in blocks([t.lower() for t, d in zip(texts, declared) if d == language], ORDER):
-                    seen = np.bincount(hashed(data, ORDER, SLOTS))
-                    tables[i, :len(seen)] += seen
-        language, slot = np.nonzero(tables)
-        yield pa.record_batch({"language": pa.array(language.astype(np.int32)), "slot": pa.array(slot.astype(np.int32)),
-                               "count": pa.array(tables[language, slot])})
+                    grams, counts = np.unique(packed(data, ORDER), return_counts=True)
+                    yield pa.record_batch({"language": pa.array(np.full(len(grams), i, dtype=np.int32)),
+                                           "gram": pa.array(grams.astype(np.int32)), "count": pa.array(counts.astype(np.int64))})
 
     rows = docs.where(F.col(declared_col).isin(*languages)).select(text_of(text_col).alias("text"), declared_col)
-    counts = (rows.mapInArrow(count, "language int, slot int, count long")
-              .groupBy("language", "slot").agg(F.sum("count").alias("count")).toPandas())
-    table = np.full((len(languages), SLOTS), 0.5)
-    table[counts["language"], counts["slot"]] += counts["count"]
-    return np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+    counts = (rows.mapInArrow(count, "language int, gram int, count long")
+              .groupBy("language", "gram").agg(F.sum("count").alias("count")).toPandas())
+    grams, place = np.unique(counts["gram"], return_inverse=True)
+    table = np.full((len(languages), len(grams) + 1), 0.5)
+    table[counts["language"], place + 1] += counts["count"]
+    return TrigramModels(grams.astype(np.int32), np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def text_evidence(text: str, models: np.ndarray) -> tuple[list[float], list[float], float | None, int]:
+def text_evidence(text: str, columns: np.ndarray, logs: np.ndarray) -> tuple[list[float], list[float], float | None, int]:
     """What a text says about each language, by all its trigrams and by those inside words.
 
     Returns the log-likelihood for each language, less that of the best; the
@@ -73,9 +89,9 @@ def text_evidence(text: str, models: np.ndarray) -> tuple[list[float], list[floa
     text = text.lower()
     if not any(c.isalpha() for c in text):
         return [], [], None, 0
-    total, words, mixed, size = np.zeros(len(models)), np.zeros(len(models)), 0.0, 0
+    total, words, mixed, size = np.zeros(len(logs)), np.zeros(len(logs)), 0.0, 0
     for data in blocks([text], ORDER):
-        found = models[:, hashed(data, ORDER, SLOTS)]
+        found = logs[:, columns[packed(data, ORDER)]]
         total += found.sum(axis=1, dtype=np.float64)
         letter = (data >= ord("a")) & (data <= ord("z")) | (data >= 0x80) & (data < EDGE[0])
         inside = letter[:-2] & letter[1:-1] & letter[2:]
@@ -86,11 +102,12 @@ def text_evidence(text: str, models: np.ndarray) -> tuple[list[float], list[floa
     return ((total - total.max()) / ORDER).tolist(), (words / size).tolist() if size else [], mixed / size if size else None, size
 
 
-def word_limits(read: DataFrame, count: int) -> list[float | None]:
+def word_limits(read: DataFrame, count: int, lowest: float) -> list[float | None]:
     """For each language the mean log-probability below which words are rather not in it.
 
     It lies midway between the median document that declares the language and
-    that of the nearest other language. Null for a language that none declares.
+    that of the nearest other language, or ``lowest`` if there is none. Null for a
+    language that none declares.
     """
     medians = [F.percentile_approx(F.when(F.col("_declared") == j, F.get("_words", F.lit(i))), 0.5)
                for i in range(count) for j in range(count)]
@@ -98,7 +115,7 @@ def word_limits(read: DataFrame, count: int) -> list[float | None]:
     limits = []
     for i, row in enumerate(found):
         others = [m for j, m in enumerate(row) if j != i and m is not None]
-        limits.append(None if row[i] is None else (row[i] + max(others, default=-float(np.log(SLOTS)))) / 2)
+        limits.append(None if row[i] is None else (row[i] + max(others, default=lowest)) / 2)
     return limits
 
 
@@ -129,8 +146,10 @@ def identify_languages(docs: DataFrame, languages: Sequence[str], id_col: str =
     places = F.sequence(F.lit(0), F.lit(len(languages) - 1))
 
     @F.pandas_udf("_text array<double>, _words array<double>, _mixed double, _letters long")
-    def evidence(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_evidence(text, models) for text in texts], columns=["_text", "_words", "_mixed", "_letters"])
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        columns = models.columns()
+        for texts in batches:
+            yield pd.DataFrame([text_evidence(text, columns, models.logs) for text in texts], columns=["_text", "_words", "_mixed", "_letters"])
 
     host = F.coalesce(F.lower(host) if host is not None else F.lit(None), F.lit(""))
     declared = F.array_position(F.array(*[F.lit(c) for c in languages]), F.coalesce(F.col(declared_col), F.lit(""))).cast("int") - 1
@@ -139,7 +158,7 @@ def identify_languages(docs: DataFrame, languages: Sequence[str], id_col: str =
             .withColumn("_suffix", F.when(F.contains("_host", F.lit(".")), F.substring_index("_host", ".", -1)).otherwise(""))
             .withColumn("_best", F.when(F.size("_text") > 0, F.array_position("_text", F.array_max("_text")).cast("int") - 1))
             .checkpoint())
-    limits = F.array(*[F.lit(limit).cast("double") for limit in word_limits(read, len(languages))])
+    limits = F.array(*[F.lit(limit).cast("double") for limit in word_limits(read, len(languages), -float(np.log(models.logs.shape[1])))])
     # A text is in another language only if its words fit none of the known ones, nor a mix of them.
     misfit = F.least(F.array_min(F.zip_with(limits, "_words", lambda limit, mean: limit - mean)),
                      F.array_max(limits) - F.col("_mixed")) * F.col("_letters") / ORDER

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.byte_ngrams import BLOCK, EDGE, blocks
+from batchlens.llm.byte_ngrams import BLOCK, EDGE, blocks, packed
 from batchlens.llm.text import document_key, text_of
 from batchlens.session import new_output_dir, shared_dir
 
@@ -35,22 +35,13 @@ UNIFORM = 256.0
 RANGE = 1 << 22
 
 
-def packed(data: np.ndarray) -> np.ndarray:
-    """The n-gram of ``ORDER`` bytes at each place as one number, its first byte the highest."""
-    size = max(0, len(data) - ORDER + 1)
-    value = data[:size].astype(np.uint32)
-    for i in range(1, ORDER):
-        value = value << np.uint32(8) | data[i:size + i]
-    return value
-
-
 def count_ngrams(docs: DataFrame, text_col: str) -> DataFrame:
     """``gram`` and ``count``: how often each n-gram occurs in a part of the documents; n-grams recur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in blocks(batch.column(0).to_pylist(), ORDER):
-                grams, counts = np.unique(packed(data), return_counts=True)
+                grams, counts = np.unique(packed(data, ORDER), return_counts=True)
                 yield pa.record_batch({"gram": pa.array(grams.astype(np.int64)), "count": pa.array(counts.astype(np.int64))})
 
     return docs.select(text_of(text_col).alias("text")).mapInArrow(count, "gram long, count long")
@@ -112,7 +103,7 @@ def text_losses(text: str, grams: np.ndarray, losses: np.ndarray) -> tuple[int,
     data = EDGE * (ORDER - 1) + text.encode("utf-8")
     sums = np.zeros(2)
     for at in range(0, len(data) - ORDER + 1, BLOCK):
-        seen = packed(np.frombuffer(data[at:at + BLOCK + ORDER - 1], dtype=np.uint8))
+        seen = packed(np.frombuffer(data[at:at + BLOCK + ORDER - 1], dtype=np.uint8), ORDER)
         place = np.minimum(np.searchsorted(grams, seen), len(grams) - 1)
         sums += losses[:, place[grams[place] == seen]].sum(axis=1, dtype=np.float64)
     return len(data) - ORDER + 1, *sums

@@ -18,10 +18,11 @@ from batchlens.llm.language_id import identify_languages
 from batchlens.llm.lm_scoring import score_documents
 from batchlens.llm.mixing import mix_sources
 from batchlens.llm.packing import pack_documents
+from batchlens.llm.page_text import declared_language, visible_text
 from batchlens.llm.personal_data import BASE_KINDS, find_personal_data
 from batchlens.llm.simhash import near_duplicates
 from batchlens.llm.text import word_count
-from batchlens.llm.url_rules import judge_urls
+from batchlens.llm.url_rules import host_of, judge_urls
 from batchlens.llm.web_archive import archived_pages, write_archives
 from batchlens.operators.numbering import number_rows
 from batchlens.session import new_output_dir, table_path
@@ -90,6 +91,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(read_table(spark, tables_dir, "documents"), LANGUAGES, host=F.col("source"))
 
 
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each web page by its text, its ``lang`` attribute, and the suffix and host of its address."""
+    pages = read_table(spark, tables_dir, "pages").select(
+        "page_id", visible_text(F.col("html")).alias("text"), declared_language(F.col("html")).alias("declared"),
+        F.regexp_replace(host_of(F.col("url")), r":\d*$", "").alias("host"))
+    return identify_languages(pages, LANGUAGES, "page_id", "text", "declared", F.col("host"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens: where each piece lies, and a checksum of its ids."""
     pieces = pack_documents(read_table(spark, tables_dir, "documents"), vocabulary_path(), END_OF_DOCUMENT)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from batchlens.llm.fingerprints import combined, fingerprint, fingerprint_of, likeness, likeness_of
 from batchlens.llm.language_id import drop_unidentified, identify_languages
 from batchlens.llm.lm_scoring import score_documents
+from batchlens.llm.page_text import declared_language, visible_text
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "ech", "ung", "pfa"]}
 
@@ -80,6 +81,56 @@ def test_host_decides_where_the_text_does_not(spark):
     assert (found[900], found[901]) == ("aa", "bb")
 
 
+def test_posterior_joins_text_markup_suffix_and_host(spark):
+    rng = random.Random(8)
+    languages = ["aa", "bb"]
+    # Invented pages: one suffix for each language, with a host that goes against it, and false declarations.
+    rows = [(i, words(rng, language, 20), languages[i % 9 == 0] if language == "aa" else "bb",
+             f"h{i % 7}.{'xy'[(language == 'bb') != (i % 7 == 3)]}") for i, language in enumerate(languages * 100)]
+    rows += [(900 + i, text, declared, host) for i, (text, declared, host) in enumerate(
+        (text, declared, host) for text in ("kastr", "ung lo", "q") for declared in ("aa", "bb", None)
+        for host in ("h3.x", "h1.y", "new.x", "new.y", None))]
+
+    def grams(text):
+        data = b"\xff\xff" + text.encode() + b"\xff\xff"
+        return [data[i:i + 3] for i in range(len(data) - 2)]
+
+    seen = [Counter(g for _, text, declared, _ in rows if declared == language for g in grams(text)) for language in languages]
+    size = len(set(seen[0]) | set(seen[1])) + 1
+    logs = [[sum(math.log((c[g] + 0.5) / (c.total() + size / 2)) for g in grams(text)) / 3 for c in seen] for _, text, _, _ in rows]
+    best = [int(b > a) for a, b in logs]
+    told = [(languages.index(row[2]), b) for row, b in zip(rows, best) if row[2]]
+    trust = (sum(d == b for d, b in told) + 1) / (len(told) + 2)
+
+    def smoothed(members, prior):
+        votes = [sum(best[i] == j for i in members) + 10 * prior[j] for j in (0, 1)]
+        return [v / sum(votes) for v in votes]
+
+    everywhere = [(best.count(j) + 1) / (len(best) + 2) for j in (0, 1)]
+    wanted = {}
+    for row, (a, b) in zip(rows, logs):
+        share = everywhere
+        if row[3]:
+            share = smoothed([i for i, r in enumerate(rows) if r[3] and r[3][-1] == row[3][-1]], share)
+            share = smoothed([i for i, r in enumerate(rows) if r[3] == row[3]], share)
+        markup = [1, 1] if row[2] is None else [trust if row[2] == language else 1 - trust for language in languages]
+        odds = share[1] * markup[1] / (share[0] * markup[0]) * math.exp(b - a)
+        wanted[row[0]] = odds / (1 + odds)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, site string")
+    found = {r.doc_id: r.confidence if r.language == "bb" else 1 - r.confidence for r in identify_languages(docs, languages, host=F.col("site")).collect()}
+    assert found == pytest.approx(wanted, abs=0.002)
+    assert sum(0.05 < p < 0.95 for p in wanted.values()) > 10
+
+
+def test_text_and_language_of_pages(spark):
+    page = ('<!DOCTYPE html><HTML class=a LANG="en-GB"><style>p{}</style><script>"<p>no</p>"</script><nav>no</nav><!-- no <p> -->'
+            "<p>One &amp;lt; <b>two</b> 1 < 2</p><footer>no</footer><p>three<script>no")
+    rows = [(page,), ("<html><p lang=de>x",), ("plain",), ("",), (None,), ("<script>" * 50_000 + "<a " * 50_000,)]
+    found = spark.createDataFrame(rows, "html string").select(visible_text(F.col("html")), declared_language(F.col("html"))).collect()
+    assert [" ".join(r[0].split()) if r[0] is not None else None for r in found] == ["One &lt; two 1 < 2 three", "x", "plain", "", None, ""]
+    assert [r[1] for r in found] == ["en", None, None, None, None, None]
+
+
 def test_scores_single_out_held_out_documents_like_the_chosen(spark):
     rng = random.Random(5)
     rows = [(i, words(rng, "aa" if i % 4 == 0 else "bb", 60)) for i in range(400)] + [(900, None), (901, "")]
