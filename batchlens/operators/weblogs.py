@@ -128,18 +128,35 @@ def _in_slots(requests: DataFrame, gap_seconds: int) -> DataFrame:
     return requests.withColumns({"at": at, "slot": at - F.pmod(at, F.lit(gap_seconds * 1_000_000))})
 
 
-def _visited_slots(slotted: DataFrame, gap_seconds: int, *sums: Column) -> DataFrame:
-    """One row per client and slot: ``first`` and ``last`` request, ``sums``, and the number of the ``visit``, whose first slot is ``new``.
+def _slots(slotted: DataFrame, *sums: Column) -> DataFrame:
+    """One row per client and slot: the ``first`` and ``last`` request, and ``sums``."""
+    return slotted.groupBy("ip", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"), *sums)
+
+
+def _numbered_visits(slots: DataFrame, gap_seconds: int) -> DataFrame:
+    """``slots`` with the number of their ``visit``, whose first slot is ``new``.
 
     A visit ends when the client's next request comes more than ``gap_seconds``
     later, so requests in one slot always share a visit.
     """
-    slots = slotted.groupBy("ip", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"), *sums)
     in_order = Window.partitionBy("ip").orderBy("slot")
     new = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_seconds * 1_000_000, F.lit(True)).cast("int")
     return slots.withColumn("new", new).withColumn("visit", F.sum("new").over(in_order))
 
 
+def request_slots(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """What each client requested in each slot of ``gap_seconds``; slots of all requests make up the sessions."""
+    return _slots(_in_slots(requests, gap_seconds), F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"))
+
+
+def sessions_of_slots(slots: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The sessions of :func:`client_sessions`, from the result of :func:`request_slots` with the same gap."""
+    return (_numbered_visits(slots, gap_seconds).groupBy("ip", "visit")
+            .agg(F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
+                 F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+            .drop("visit"))
+
+
 def client_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits of each client: ip, started_at, ended_at, requests, bytes.
 
@@ -148,12 +165,7 @@ def client_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ordered per client grows with the days the logs span, not with the client's
     requests.
     """
-    sums = [F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes")]
-    slots = _visited_slots(_in_slots(_timed_requests(parsed, "bytes"), gap_seconds), gap_seconds, *sums)
-    return (slots.groupBy("ip", "visit")
-            .agg(F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
-                 F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
-            .drop("visit"))
+    return sessions_of_slots(request_slots(_timed_requests(parsed, "bytes"), gap_seconds), gap_seconds)
 
 
 def page_views(parsed: DataFrame, gap_seconds: int = 1800) -> tuple[DataFrame, int]:
@@ -166,15 +178,20 @@ def page_views(parsed: DataFrame, gap_seconds: int = 1800) -> tuple[DataFrame, i
     """
     shared_dir(parsed.sparkSession)
     slotted = _in_slots(_timed_requests(parsed, "request"), gap_seconds)
-    slots = _visited_slots(slotted, gap_seconds).select("ip", "slot", "visit", "new").checkpoint()
+    slots = _numbered_visits(_slots(slotted), gap_seconds).select("ip", "slot", "visit", "new").checkpoint()
     page = F.substring_index(F.get(F.split("request", " ", -1), F.lit(1)), "?", 1)
     views = number_rows(slotted.select("*", page.alias("page")).where("page <> ''").drop("request"), ["ip", "event_time", *LINE_KEY], "place")
     return views.join(slots, ["ip", "slot"]).select("ip", "visit", "place", "page"), slots.agg(F.sum("new")).first()[0] or 0
 
 
+def timed(parsed: DataFrame) -> DataFrame:
+    """The matched lines with a time."""
+    return parsed.where(F.col("matched") & F.col("event_time").isNotNull())
+
+
 def _timed_requests(parsed: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of all distinct matched lines with a time."""
-    return parsed.where(F.col("matched") & F.col("event_time").isNotNull()).select(*LINE_KEY, "ip", "event_time", *columns).distinct()
+    return timed(parsed).select(*LINE_KEY, "ip", "event_time", *columns).distinct()
 
 
 def errors_in_context(parsed: DataFrame, min_status: int = 400, slot_seconds: int = 60) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.session import new_output_dir, table_path
 from batchlens.sources.sinks import write_and_read
-from batchlens.streaming import event_counts, first_answers, log_traffic, rating_ingest
+from batchlens.streaming import client_sessions, event_counts, first_answers, log_traffic, rating_ingest
 
 
 def _files_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -30,6 +30,15 @@ def streaming_log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_traffic.current_totals(spark, f"{out}/totals")
 
 
+def streaming_client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the stream of visits over the access log as it stands, resume once, and return each client's visits."""
+    out = new_output_dir(spark, "stream-sessions")
+    folder, files = _files_of(spark, tables_dir, "access_log")
+    for _ in range(2):
+        client_sessions.start(spark, folder, f"{out}/slots", f"{out}/checkpoint", file_glob=files).awaitTermination()
+    return client_sessions.current_sessions(spark, f"{out}/slots")
+
+
 def streaming_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming rating ingestion over the rating lines as they stand; return the valid rows."""
     out = new_output_dir(spark, "stream-ratings")

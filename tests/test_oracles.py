@@ -24,3 +24,9 @@ def test_every_statement_has_a_query():
 def test_query_matches_statement(spark, test_data_dir, scale, name):
     tables = os.path.join(test_data_dir, scale)
     assert_same(PLANS[name](spark, tables), duck(tables), oracle_sql(name))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_streamed_sessions_equal_those_of_the_whole_log(spark, test_data_dir, scale):
+    tables = os.path.join(test_data_dir, scale)
+    assert_same(PLANS["streaming_client_sessions"](spark, tables), duck(tables), oracle_sql("client_sessions"))

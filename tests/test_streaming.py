@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators import activity, ratings, weblogs
 from batchlens.sources.lines import lines_from_rows, read_lines
-from batchlens.streaming import event_counts, first_answers, log_traffic, rating_ingest
+from batchlens.streaming import client_sessions, event_counts, first_answers, log_traffic, rating_ingest
 from batchlens.streaming.totals import latest_totals, totals_writer
 from tests.oracle import rows_of_spark
 
@@ -132,3 +132,27 @@ def test_first_answers_take_posts_in_any_order(spark, tmp_path):
         first_answers.start(spark, str(inbox), out, ck).awaitTermination()
         found = first_answers.current_waits(spark, out).orderBy("question_id").collect()
         assert [(r.question_id, r.wait_ms) for r in found] == [w for w in waits if w[0]]
+
+
+def test_late_requests_join_visits(spark, tmp_path):
+    def request(place, ip, minute, size):
+        return "a.log", place, f'{ip} - - [01/Jan/2026:{minute // 60:02}:{minute % 60:02}:00 +0000] "GET / HTTP/1.1" 200 {size} "-" "test"'
+
+    # Made-up requests. Minute 40 comes late and joins two visits; the last file delivers a line again.
+    arrivals = [
+        ([request(0, "10.0.0.1", 10, 1), request(1, "10.0.0.1", 70, 2), request(2, "10.0.0.2", 59, "-")],
+         [("10.0.0.1", 10, 10, 1, 1), ("10.0.0.1", 70, 70, 1, 2), ("10.0.0.2", 59, 59, 1, 0)]),
+        ([request(3, "10.0.0.1", 40, 4), request(4, "10.0.0.2", 90, 8)],
+         [("10.0.0.1", 10, 70, 3, 7), ("10.0.0.2", 59, 59, 1, 0), ("10.0.0.2", 90, 90, 1, 8)]),
+        ([request(1, "10.0.0.1", 70, 2), ("a.log", 5, "no request")],
+         [("10.0.0.1", 10, 70, 3, 7), ("10.0.0.2", 59, 59, 1, 0), ("10.0.0.2", 90, 90, 1, 8)]),
+    ]
+    inbox, out, ck = tmp_path / "inbox", str(tmp_path / "out"), str(tmp_path / "ck")
+    inbox.mkdir()
+    minute = [((F.unix_seconds(c) - 1767225600) / 60).cast("int") for c in ("started_at", "ended_at")]
+    for i, (rows, visits) in enumerate(arrivals):
+        lines_from_rows(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        move_files(str(tmp_path / f"part{i}"), inbox, str(i))
+        client_sessions.start(spark, str(inbox), out, ck).awaitTermination()
+        found = client_sessions.current_sessions(spark, out).select("ip", *minute, "requests", "bytes")
+        assert sorted(map(tuple, found.collect())) == visits
