@@ -235,3 +235,28 @@ def traffic_quantiles(parsed: DataFrame, accuracy: int = 2_000) -> DataFrame:
             .select(F.explode(groups).alias("of"), "bytes").select("of.*", "bytes")
             .groupBy("grain", "starts_at", "ip").agg(F.count(F.lit(1)).alias("requests"), sizes.alias("sizes"))
             .select("grain", "starts_at", "ip", "requests", *[F.get("sizes", F.lit(i)).alias(name) for i, name in enumerate(("p50", "p90", "p99"))]))
+
+
+def traffic_bursts(parsed: DataFrame, hours: int = 24, deviations: float = 3.0, least_requests: int = 5) -> DataFrame:
+    """Hours in which a client sent far more requests than in the ``hours`` before.
+
+    Returns ``ip``, ``starts_at`` (UTC), ``requests``, and the mean (``usual``)
+    and standard deviation (``deviation``) of the client's requests in each hour
+    before, silent hours included. An hour counts if its requests exceed the mean
+    by more than ``deviations`` standard deviations and are at least
+    ``least_requests``. The first ``hours`` of the logs only serve as baseline.
+
+    Requests are summed up per client and hour map-side. What is then ordered
+    per client grows with the days the logs span, not with the client's requests.
+    """
+    shared_dir(parsed.sparkSession)
+    hour = F.floor(F.unix_seconds("event_time") / 3_600)
+    hourly = _timed_requests(parsed).groupBy("ip", hour.alias("hour")).agg(F.count(F.lit(1)).alias("requests")).checkpoint()
+    start = hourly.agg(F.min("hour")).first()[0] or 0
+    before = Window.partitionBy("ip").orderBy("hour").rangeBetween(-hours, -1)
+    number = F.col("requests").cast("double")
+    total, squares = (F.coalesce(F.sum(n).over(before), F.lit(0.0)) for n in (number, number * number))
+    return (hourly.select("ip", "hour", "requests", total.alias("total"), squares.alias("squares")).where(F.col("hour") >= start + hours)
+            .select("ip", F.timestamp_seconds(F.col("hour") * 3_600).alias("starts_at"), "requests", (F.col("total") / hours).alias("usual"),
+                    (F.sqrt(F.greatest(F.col("squares") * hours - F.col("total") * F.col("total"), F.lit(0.0))) / hours).alias("deviation"))
+            .where((F.col("requests") >= least_requests) & (F.col("requests") > F.col("usual") + deviations * F.col("deviation"))))

@@ -74,6 +74,11 @@ def traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.traffic_quantiles(weblogs.parse_access_log(access_lines(spark, tables_dir)))
 
 
+def traffic_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a client sent far more requests than in the day before."""
+    return weblogs.traffic_bursts(weblogs.parse_access_log(access_lines(spark, tables_dir)))
+
+
 def request_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click-path job: sequences of pages that at least one visit in a thousand requests one after another."""
     views, visits = weblogs.page_views(weblogs.parse_access_log(access_lines(spark, tables_dir)))
