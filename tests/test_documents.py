@@ -112,6 +112,13 @@ def test_forum_rows(spark):
     assert users[3].reason == "bad Reputation"
 
 
+def test_white_space_in_forum_values(spark):
+    # Literal tabs and carriage returns are white space to XML; character references keep theirs.
+    lines = lines_from_rows(spark, [("d/Badges.xml", 2, '  <row Id="1" UserId="2" Name=" a\tb\rc&#x9;d&#xA;e  " />\r')])
+    row = forum.valid_rows(forum.parse_dump(lines, forum.BADGES), forum.BADGES).first()
+    assert (row.id, row.user_id, row.name) == (1, 2, " a b c\td\ne  ")
+
+
 def test_comments_per_user_count_an_id_once(spark):
     row = '<row Id="{}" CreationDate="2025-04-09T06:21:55.250"{} />'
     rows = [("b/Comments.xml", 0, row.format(1, ' UserId="8"')), ("a/Comments.xml", 5, row.format(1, ' UserId="7"')),
