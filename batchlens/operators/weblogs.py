@@ -45,22 +45,26 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     ``split`` recovers the groups. A physical line holds no ``\n``, so no
     group can contain the separator; a value that does hold one (not a
     physical line) is parsed group by group instead.
+
+    The groups come out of a generator (``inline`` of one row). A filter on the
+    fields would otherwise move below the rewrite and repeat it for each field
+    that it names.
     """
     line = F.col("line")
     rewritten = lines.select("file_name", "line_pos", "line",
                              F.regexp_replace(line, LOG_REWRITE, LOG_GROUPS_JOINED).alias("_groups"))
     single = F.instr(line, "\n") == 0
     matched = F.when(single, F.col("_groups") != line).otherwise(line.rlike(LOG_PATTERN))
-    parts = F.split(F.col("_groups"), "\n", -1)
-    group = {name: F.when(matched, F.when(single, F.get(parts, i))
-                          .otherwise(F.regexp_extract(line, LOG_PATTERN, i + 1)))
-             for i, name in enumerate(LOG_FIELDS)}
+    parts = F.when(single, F.split("_groups", "\n", -1)).otherwise(
+        F.array(*[F.regexp_extract(line, LOG_PATTERN, i + 1) for i in range(len(LOG_FIELDS))]))
+    found = rewritten.select("file_name", "line_pos", "line",
+                             F.inline(F.array(F.struct(matched.alias("matched"), F.when(matched, parts).alias("_parts")))))
+    group = {name: F.get("_parts", F.lit(i)) for i, name in enumerate(LOG_FIELDS)}
     raw_bytes = group["bytes"]
     byte_count = (F.when(raw_bytes.rlike(r"^-+\z"), F.lit(0).cast("bigint"))
                   .when(raw_bytes.rlike(r"^[0-9]+\z"), raw_bytes.try_cast("bigint")))
-    return rewritten.select(
-        "file_name", "line_pos", "line",
-        matched.alias("matched"),
+    return found.select(
+        "file_name", "line_pos", "line", "matched",
         group["ip"].alias("ip"), group["identd"].alias("identd"), group["user"].alias("user"),
         group["time"].alias("time"),
         F.try_to_timestamp(group["time"], F.lit(LOG_TIME_FORMAT)).alias("event_time"),
@@ -185,8 +189,12 @@ def page_views(parsed: DataFrame, gap_seconds: int = 1800) -> tuple[DataFrame, i
 
 
 def timed(parsed: DataFrame) -> DataFrame:
-    """The matched lines with a time."""
-    return parsed.where(F.col("matched") & F.col("event_time").isNotNull())
+    """The matched lines with a time.
+
+    The time comes out of a generator, so that it is read once for each line,
+    not again in every filter on it.
+    """
+    return parsed.where("matched").withColumn("event_time", F.explode(F.array("event_time"))).where("event_time IS NOT NULL")
 
 
 def _timed_requests(parsed: DataFrame, *columns: str) -> DataFrame:

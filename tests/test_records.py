@@ -157,6 +157,12 @@ def test_errors_beside_the_last_request_that_worked(spark):
         ("/again", "/a"), ("/first", None), ("/much-later", "/b"), ("/next-minute", "/b"), ("/other", None), ("/same-second", "/a")]
 
 
+def test_a_log_line_is_parsed_once_however_many_fields_are_filtered(spark):
+    requests = weblogs.timed(weblogs.parse_access_log(lines(spark, request("192.0.2.1", "-", "/", 1)))).where("status >= 400 AND ip IS NOT NULL")
+    plan = requests.select("ip", "event_time", "status")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1 and plan.count("gettimestamp(") == 1
+
+
 def test_incremental_merges_equal_one_pass(spark, test_data_dir):
     import os
     from batchlens.plans import fleet as fleet_plans, movies as movie_plans
