@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -21,17 +22,19 @@ def packed(data: np.ndarray, order: int) -> np.ndarray:
     return value
 
 
-def blocks(texts: list[str], order: int) -> Iterator[np.ndarray]:
+def blocks(texts: Iterable[str], order: int) -> Iterator[np.ndarray]:
     """The bytes of all texts with edges between them, in overlapping blocks that hold each n-gram once.
 
+    Texts are taken as blocks need them, so a generator never holds them all.
     ``order`` is 2 or more.
     """
     edge = EDGE * (order - 1)
     joined, parts, size = edge, [], 0
-    for number, text in enumerate(texts, 1):
-        parts.append(text.encode("utf-8") + edge)
-        size += len(parts[-1])
-        if size >= BLOCK or number == len(texts):
+    for text in chain(texts, [None]):
+        if text is not None:
+            parts.append(text.encode("utf-8") + edge)
+            size += len(parts[-1])
+        if parts and (size >= BLOCK or text is None):
             joined += b"".join(parts)
             for at in range(0, len(joined) - order + 1, BLOCK):
                 yield np.frombuffer(joined[at:at + BLOCK + order - 1], dtype=np.uint8)

@@ -17,7 +17,6 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +34,8 @@ PRIOR_DOCUMENTS = 10.0
 OTHER_ODDS = 1e-4
 # Bytes of a text that are taken to be in one language when several known ones may be mixed.
 PIECE = 64
+# What text_evidence returns, as an Arrow type.
+EVIDENCE = pa.struct({"_text": pa.list_(pa.float64()), "_words": pa.list_(pa.float64()), "_mixed": pa.float64(), "_letters": pa.int64()})
 
 
 class TrigramModels(NamedTuple):
@@ -60,9 +61,10 @@ def train_models(docs: DataFrame, text_col: str, declared_col: str, languages: S
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, declared = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            texts, declared = batch.column(0), batch.column(1).to_pylist()
             for i, language in enumerate(languages):
-                for data in blocks([t.lower() for t, d in zip(texts, declared) if d == language], ORDER):
+                # Texts become strings one at a time: those of a whole batch can take several times its size.
+                for data in blocks((t.as_py().lower() for t, d in zip(texts, declared) if d == language), ORDER):
                     grams, counts = np.unique(packed(data, ORDER), return_counts=True)
                     yield pa.record_batch({"language": pa.array(np.full(len(grams), i, dtype=np.int32)),
                                            "gram": pa.array(grams.astype(np.int32)), "count": pa.array(counts.astype(np.int64))})
@@ -145,11 +147,11 @@ def identify_languages(docs: DataFrame, languages: Sequence[str], id_col: str =
     models = train_models(docs, text_col, declared_col, languages)
     places = F.sequence(F.lit(0), F.lit(len(languages) - 1))
 
-    @F.pandas_udf("_text array<double>, _words array<double>, _mixed double, _letters long")
-    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("_text array<double>, _words array<double>, _mixed double, _letters long")
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         columns = models.columns()
         for texts in batches:
-            yield pd.DataFrame([text_evidence(text, columns, models.logs) for text in texts], columns=["_text", "_words", "_mixed", "_letters"])
+            yield pa.array([text_evidence(text.as_py(), columns, models.logs) for text in texts], EVIDENCE)
 
     host = F.coalesce(F.lower(host) if host is not None else F.lit(None), F.lit(""))
     declared = F.array_position(F.array(*[F.lit(c) for c in languages]), F.coalesce(F.col(declared_col), F.lit(""))).cast("int") - 1

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from batchlens.llm.byte_ngrams import BLOCK, blocks
 from batchlens.llm.fingerprints import combined, fingerprint, fingerprint_of, likeness, likeness_of
 from batchlens.llm.language_id import drop_unidentified, identify_languages
 from batchlens.llm.lm_scoring import score_documents
@@ -41,6 +42,16 @@ def test_likeness_follows_what_texts_share(spark):
     assert found[0] == 1 and found[2] < 1 and all(0 <= x <= 1 for x in found)
 
 
+def test_blocks_take_texts_only_as_needed():
+    taken = []
+    texts = (taken.append(i) or "x" * (BLOCK // 2) for i in range(20))
+    found = blocks(texts, 3)
+    next(found)
+    assert taken == [0, 1]
+    assert 1 + sum(1 for _ in found) >= 10 and len(taken) == 20
+    assert list(blocks([], 3)) == []
+
+
 def test_languages_of_texts_with_false_or_no_declaration(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, language, 30), language if i % 5 else None, f"h{i % 3}.example.{language}", language)
