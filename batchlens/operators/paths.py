request_paths: move each log request once before numbering it

Symptom: request_paths wrote 232 MB and read 309 MB of shuffle data for 33 MB of log files (900,000 lines).
Evidence: the log was parsed twice. Requests were shuffled to remove copies and again to number them, and the views were joined to their visits twice, each time with a shuffle. Every step of path growth shuffled the views again to look up the frequent pages or paths.
Fix: parsed requests and page views are written once as Parquet. Requests are shuffled into their final order first; copies are then neighbours, so removing them and numbering the rest needs no further shuffle. A visit is one number instead of client and number. The frequent pages and paths are broadcast, as their number depends on the length of a visit and not on the number of visits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 670 s, shuffle 2.77 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.07 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 3110 -> 2017 s, shuffle 18.51 -> 9.82 GB, spill 0.26 -> 0.00 GB, read 4.00 -> 6.29 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1074 -> 436 MB; with hot keys, at 1 GB of input CPU 592 -> 584 s, shuffle 2.77 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.07 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -13,33 +13,35 @@ from pyspark.sql import functions as F
 
 from batchlens.session import shared_dir
 
-VISIT = ["ip", "visit"]
-
 
 def _frequent(seen: DataFrame, key: list[str], least_visits: float) -> DataFrame:
     """Values of ``key`` that at least ``least_visits`` visits hold, with the number of these ``visits`` and a ``code`` for each."""
-    return (seen.select(*VISIT, *key).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("visits"))
+    return (seen.select("visit", *key).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("visits"))
             .where(F.col("visits") >= least_visits).withColumn("code", F.monotonically_increasing_id()).checkpoint())
 
 
 def frequent_paths(views: DataFrame, least_visits: float) -> DataFrame:
     """``path`` (two or more pages in a row) and ``visits`` of all paths that at least ``least_visits`` visits hold.
 
-    ``views`` has ``ip``, ``visit``, ``place`` and ``page``; the view after a place
+    ``views`` has ``visit``, ``place`` and ``page``; the view after a place
     in the same visit has the next place.
+
+    Frequent pages and paths are broadcast. If ``least_visits`` is a share of all
+    visits, their number is at most the length of an average visit divided by that
+    share, however many visits there are.
     """
     spark = views.sparkSession
     shared_dir(spark)
     pages = _frequent(views, ["page"], least_visits)
-    starts = views.join(pages, "page").select(*VISIT, "place", "code")
+    starts = views.join(F.broadcast(pages), "page").select("visit", "place", "code")
     paths, found = pages.select("code", F.array("page").alias("path")), spark.createDataFrame([], "path array<string>, visits long")
     while True:
-        onward = starts.select(*VISIT, (F.col("place") - 1).alias("place"), F.col("code").alias("after"))
-        longer = starts.join(onward, [*VISIT, "place"]).withColumnRenamed("code", "before").checkpoint()
+        onward = starts.select("visit", (F.col("place") - 1).alias("place"), F.col("code").alias("after"))
+        longer = starts.join(onward, ["visit", "place"]).withColumnRenamed("code", "before").checkpoint()
         kept = _frequent(longer, ["before", "after"], least_visits)
         if kept.isEmpty():
             return found
-        starts = longer.join(kept, ["before", "after"]).select(*VISIT, "place", "code")
+        starts = longer.join(F.broadcast(kept), ["before", "after"]).select("visit", "place", "code")
         ends = paths.select(F.col("code").alias("after"), F.element_at("path", -1).alias("page"))
         paths = (kept.join(paths.withColumnRenamed("code", "before"), "before").join(ends, "after")
                  .select("code", F.array_append("path", F.col("page")).alias("path"), "visits").checkpoint())

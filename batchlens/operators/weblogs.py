@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.numbering import number_rows
-from batchlens.session import shared_dir
+from batchlens.session import new_output_dir, shared_dir
 from batchlens.sources.lines import LINE_KEY
+from batchlens.sources.sinks import write_and_read
 
 # Combined log format: ip, identd, user, [time], "request", status, bytes, "referer", "agent".
 LOG_PATTERN = r'^([\d.]+) (\S+) (\S+) \[([\w\d:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)"'
@@ -175,17 +176,27 @@ def client_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def page_views(parsed: DataFrame, gap_seconds: int = 1800) -> tuple[DataFrame, int]:
     """The pages requested, in order, and the number of all visits.
 
-    Returns ``ip``, ``visit``, ``place`` and ``page``: places number all views
-    by client and time, so that the next view of a visit has the next place. A
-    page is the target of a request up to its ``?``; requests without one are
-    left out.
+    Returns ``visit``, ``place`` and ``page``: places number all views by client
+    and time, so that the next view of a visit has the next place. A page is the
+    target of a request up to its ``?``; requests without one are left out.
+
+    The parsed requests are written once and read for the visits and for the
+    views. Views are moved to their final order first. Copies are then side by
+    side, so that neither removing them nor numbering the rest moves rows again.
     """
-    shared_dir(parsed.sparkSession)
-    slotted = _in_slots(_timed_requests(parsed, "request"), gap_seconds)
-    slots = _numbered_visits(_slots(slotted), gap_seconds).select("ip", "slot", "visit", "new").checkpoint()
+    spark = parsed.sparkSession
+    read = write_and_read(parsed.where("matched").select("matched", *LINE_KEY, "ip", "event_time", "request"), new_output_dir(spark, "requests"))
+    numbered = _numbered_visits(_slots(_in_slots(_timed_requests(read), gap_seconds)), gap_seconds)
+    # The row number of its first slot tells a visit from those of all clients.
+    first = F.max(F.when(F.col("new") == 1, F.col("row"))).over(Window.partitionBy("ip").orderBy("slot"))
+    slots = numbered.withColumn("row", F.monotonically_increasing_id()).select("ip", "slot", first.alias("visit"), "new").checkpoint()
+    order = ["ip", "event_time", *LINE_KEY]
     page = F.substring_index(F.get(F.split("request", " ", -1), F.lit(1)), "?", 1)
-    views = number_rows(slotted.select("*", page.alias("page")).where("page <> ''").drop("request"), ["ip", "event_time", *LINE_KEY], "place")
-    return views.join(slots, ["ip", "slot"]).select("ip", "visit", "place", "page"), slots.agg(F.sum("new")).first()[0] or 0
+    requests = timed(read).select(*order, "request").repartitionByRange(*order)
+    # The first text of a group is found in rows sorted by its key, and the numbering uses the same sort.
+    distinct = requests.withColumn("page", page).where("page <> ''").groupBy(*order, "request").agg(F.first("page").alias("page"))
+    views = _in_slots(number_rows(distinct.drop("request"), order, "place"), gap_seconds).join(slots, ["ip", "slot"]).select("visit", "place", "page")
+    return write_and_read(views, new_output_dir(spark, "page-views")), slots.agg(F.sum("new")).first()[0] or 0
 
 
 def timed(parsed: DataFrame) -> DataFrame:

@@ -42,3 +42,19 @@ def test_every_frequent_path_is_found(spark):
 def test_no_requests(spark):
     views, total = weblogs.page_views(weblogs.parse_access_log(lines_from_rows(spark, [])))
     assert total == 0 and frequent_paths(views, 0).count() == 0
+
+
+def test_only_copies_of_a_line_are_one_view(spark):
+    # Made-up requests of one client in one second, some without a position in their file.
+    requests = [(1, "GET /a"), (1, "GET /a"), (None, "GET /b"), (None, "GET /b"), (None, "POST /b"), (None, "GET /b?x=1"), (2, "GET"), (3, "GET  /c")]
+    lines = spark.createDataFrame([("f", at, f'192.0.2.1 - - [01/Mar/2026:10:00:00 +0000] "{request}" 200 1 "-" "a"') for at, request in requests],
+                                  "file_name string, line_pos long, line string")
+    views, total = weblogs.page_views(weblogs.parse_access_log(lines))
+    assert total == 1
+    assert [(r.place, r.page) for r in views.orderBy("place").collect()] == [(0, "/b"), (1, "/b"), (2, "/b"), (3, "/a")]
+
+
+def test_views_are_read_without_moving_them_again(spark):
+    lines = lines_from_rows(spark, [("f", 0, '192.0.2.1 - - [01/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 1 "-" "a"')])
+    views, _ = weblogs.page_views(weblogs.parse_access_log(lines))
+    assert "Exchange" not in views._jdf.queryExecution().executedPlan().toString()
