@@ -208,9 +208,10 @@ def timed(parsed: DataFrame) -> DataFrame:
     return parsed.where("matched").withColumn("event_time", F.explode(F.array("event_time"))).where("event_time IS NOT NULL")
 
 
-def _timed_requests(parsed: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of all distinct matched lines with a time."""
-    return timed(parsed).select(*LINE_KEY, "ip", "event_time", *columns).distinct()
+def _timed_requests(parsed: DataFrame, *columns: str, copies: bool = False) -> DataFrame:
+    """``columns`` of all matched lines with a time; distinct ones, unless the caller removes ``copies`` later."""
+    requests = timed(parsed).select(*LINE_KEY, "ip", "event_time", *columns)
+    return requests if copies else requests.distinct()
 
 
 def errors_in_context(parsed: DataFrame, min_status: int = 400, slot_seconds: int = 60) -> DataFrame:
@@ -219,16 +220,27 @@ def errors_in_context(parsed: DataFrame, min_status: int = 400, slot_seconds: in
     Requests are put in order per client and slot of time, so a busy client is
     spread over tasks. Where a slot has no earlier good request, the last one of
     the slots before it counts; those are ordered as one row per slot.
+
+    Requests are moved once, to their slot, and copies are removed there: they do
+    not change which good request is the last.
     """
-    failed = F.col("status") >= min_status
-    good = F.when(~F.coalesce(failed, F.lit(False)), F.struct("event_time", *LINE_KEY, "request"))
     slot = F.floor(F.unix_seconds("event_time") / slot_seconds).alias("_slot")
-    requests = _timed_requests(parsed, "request", "status").select("*", slot, good.alias("_good"))
+    # Stating that the keys are not null keeps the plan of both uses the same, so that their shuffle is shared.
+    requests = (_timed_requests(parsed, "request", "status", copies=True).select("*", slot)
+                .where("ip IS NOT NULL AND _slot IS NOT NULL").repartition("ip", "_slot"))
+    failed = F.coalesce(F.col("status") >= min_status, F.lit(False))
+    latest = F.max(F.when(~failed, F.struct("event_time", *LINE_KEY, "request"))).dropFields(*LINE_KEY)
     by_slot = Window.partitionBy("ip").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (requests.groupBy("ip", "_slot").agg(F.max("_good").alias("_good"))
-               .select("ip", "_slot", F.max("_good").over(by_slot).alias("_earlier")))
-    in_slot = Window.partitionBy("ip", "_slot").orderBy("event_time", *LINE_KEY).rowsBetween(Window.unboundedPreceding, -1)
-    return (requests.withColumn("_last", F.last("_good", ignorenulls=True).over(in_slot)).where(failed)
+    earlier = (requests.groupBy("ip", "_slot").agg(latest.alias("_good"), F.max(failed).alias("_failed"))
+               .select("ip", "_slot", "_failed", F.max("_good").over(by_slot).alias("_earlier")).where("_failed").drop("_failed"))
+    order = ["event_time", *LINE_KEY, "request", "status"]
+    in_slot = Window.partitionBy("ip", "_slot").orderBy(*order)
+    good = F.when(~failed, F.struct("event_time", "request"))
+    # Copies share a rank; the first of them has it as its row number. Sorting first leaves the good request out of the sorted rows.
+    return (requests.sortWithinPartitions("ip", "_slot", *order)
+            .select("*", F.last(good, ignorenulls=True).over(in_slot.rowsBetween(Window.unboundedPreceding, -1)).alias("_last"),
+                    (F.row_number().over(in_slot) == F.rank().over(in_slot)).alias("_first"))
+            .where(failed & F.col("_first"))
             .join(earlier, ["ip", "_slot"]).withColumn("_last", F.coalesce("_last", "_earlier"))
             .select(*LINE_KEY, "ip", "event_time", "request", "status",
                     F.col("_last.event_time").alias("good_time"), F.col("_last.request").alias("good_request")))

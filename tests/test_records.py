@@ -157,6 +157,21 @@ def test_errors_beside_the_last_request_that_worked(spark):
         ("/again", "/a"), ("/first", None), ("/much-later", "/b"), ("/next-minute", "/b"), ("/other", None), ("/same-second", "/a")]
 
 
+def test_only_copies_of_a_failed_request_count_once(spark):
+    # Made-up requests of one client in one second, some without a position in their file.
+    rows = [("f", at, request("192.0.2.1", "-", path, 1, status)) for at, path, status in [
+        (None, "/x", 404), (None, "/x", 404), (None, "/x", 500), (None, "/y", 404), (7, "/ok", 200), (7, "/ok", 200), (8, "/z", 404), (8, "/z", 404)]]
+    found = weblogs.errors_in_context(weblogs.parse_access_log(spark.createDataFrame(rows, "file_name string, line_pos long, line string"))).collect()
+    assert sorted((r.request.split()[1], r.status, r.good_request and r.good_request.split()[1]) for r in found) == [
+        ("/x", 404, None), ("/x", 500, None), ("/y", 404, None), ("/z", 404, "/ok")]
+
+
+def test_requests_are_moved_once_to_find_errors_and_what_worked(spark):
+    found = weblogs.errors_in_context(weblogs.parse_access_log(lines(spark, request("192.0.2.1", "-", "/", 1, 404), request("192.0.2.1", "-", "/", 1))))
+    assert len(found.collect()) == 1
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_log_line_is_parsed_once_however_many_fields_are_filtered(spark):
     requests = weblogs.timed(weblogs.parse_access_log(lines(spark, request("192.0.2.1", "-", "/", 1)))).where("status >= 400 AND ip IS NOT NULL")
     plan = requests.select("ip", "event_time", "status")._jdf.queryExecution().optimizedPlan().toString()
