bigram_report: count the word pairs once

Symptom: bigram_report wrote and read 511 MB of shuffle data for 28 MB of corpus files (360,000 lines).
Evidence: the pairs were shuffled and counted twice, once for the result and once only to add up the totals of their first words (156 MB each). Every total was then copied 16 times for the join, although half of the words start no more than two pairs.
Fix: totals are added up from the pairs of each line, which shuffles one row per word and task. A total is copied only to the range of groups in which its word has pairs, and the group number is no longer shuffled with every pair.
Effect: at 1 GB of input CPU 653 -> 489 s, shuffle 3.47 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2605 -> 2180 s, shuffle 15.74 -> 9.18 GB, spill 1.69 -> 0.99 GB, read 4.17 -> 4.19 GB, longest task 66 -> 75 s, peak JVM execution memory of a task 952 -> 906 MB; with hot keys, at 1 GB of input CPU 517 -> 410 s, shuffle 3.47 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.relational import count_each, count_where, sort_desc
@@ -38,21 +38,28 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
     return count_each(bigrams(lines), "w1", "w2", name="n")
 
 
-def first_word_totals(counts: DataFrame) -> DataFrame:
-    """Pair occurrences per first word: w1, total."""
-    return counts.groupBy("w1").agg(F.sum("n").alias("total"))
+def first_word_totals(counts: DataFrame, *others: Column) -> DataFrame:
+    """Pair occurrences per first word: w1, total, and the aggregates ``others``."""
+    return counts.groupBy("w1").agg(F.sum("n").alias("total"), *others)
 
 
-def bigram_probabilities(counts: DataFrame) -> DataFrame:
+def bigram_probabilities(counts: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Next-word probability of each pair: w1, w2, n, total, p = n / total.
 
     The totals are joined back. As one first word may start a large share of
     all pairs, its pairs are dealt to ``JOIN_SALTS`` groups by their second
-    word, and each total is repeated once for every group.
+    word, and each total is repeated for every group from the word's first to
+    its last: once for a word that starts a single pair.
+
+    With ``pairs``, the :func:`bigrams` that were counted, the totals are summed
+    up from these. That moves one row per word, where a second use of ``counts``
+    would move all pairs again to count them.
     """
     salt = F.pmod(F.hash("w2"), F.lit(JOIN_SALTS))
-    totals = first_word_totals(counts).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return (counts.withColumn("salt", salt).join(totals, ["w1", "salt"])
+    counted = counts if pairs is None else pairs.withColumn("n", F.lit(1))
+    totals = (first_word_totals(counted, F.min(salt).alias("first"), F.max(salt).alias("last"))
+              .select(F.col("w1").alias("word"), "total", F.explode(F.sequence("first", "last")).alias("salt")))
+    return (counts.join(totals, (F.col("w1") == F.col("word")) & (salt == F.col("salt")))
             .select("w1", "w2", "n", "total", (F.col("n") / F.col("total")).alias("p")))
 
 

@@ -121,7 +121,7 @@ def first_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bigram_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-word probability of every pair."""
-    return ngrams.bigram_probabilities(_counts(spark, tables_dir))
+    return ngrams.bigram_probabilities(_counts(spark, tables_dir), ngrams.bigrams(corpus(spark, tables_dir)))
 
 
 def top_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def bigram_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_bigram_report(spark: SparkSession, corpus_path: str, out_dir: str) -> None:
     """Read corpus lines from ``corpus_path`` and write pair probabilities to ``out_dir``."""
     lines = read_lines(spark, corpus_path)
-    write_table(ngrams.bigram_probabilities(ngrams.bigram_counts(lines)), out_dir)
+    write_table(ngrams.bigram_probabilities(ngrams.bigram_counts(lines), ngrams.bigrams(lines)), out_dir)
 
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Corpus operators on small hand-built lines, including dirty ones."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from batchlens.operators import anagrams, index, ngrams, tokens
 from batchlens.operators.numbering import number_rows
+from batchlens.plans import corpus
 from batchlens.sources.lines import lines_from_rows
 
 TWO_LINES = [("t.txt", 0, "the cook and the baker sell warm bread"),
@@ -44,6 +48,25 @@ def test_two_line_bigram_statistics(spark):
         assert r.s == pytest.approx(1.0)
 
 
+def test_totals_reach_every_pair_of_a_common_first_word(spark):
+    texts = [f"the w{i % 70}  the w{i}" for i in range(100)] + ["the", "", None, "a b", "a b"]
+    lines = spark.createDataFrame([("f", i, text) for i, text in enumerate(texts)], "file_name string, line_pos long, line string")
+    pairs = Counter(pair for text in texts for words in [(text or "").split()] for pair in zip(words, words[1:]))
+    totals = Counter()
+    for (first, _), n in pairs.items():
+        totals[first] += n
+    expected = sorted((*pair, n, totals[pair[0]]) for pair, n in pairs.items())
+    counts = ngrams.bigram_counts(lines)
+    assert rows(ngrams.bigram_probabilities(counts, ngrams.bigrams(lines)), "w1", "w2", "n", "total") == expected
+    assert rows(ngrams.bigram_probabilities(counts), "w1", "w2", "n", "total") == expected
+
+
+def test_pairs_are_counted_once_for_their_probabilities(spark, tmp_path):
+    lines_from_rows(spark, TWO_LINES).write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    plan = corpus.bigram_probabilities(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(w1#\d+, w2#\d+", plan)) == 1
+
+
 def test_dirty_lines_tokenize_on_single_spaces(spark):
     lines = lines_from_rows(spark, [
         ("a", 0, ""), ("a", 1, "   "), ("a", 2, "one"), ("a", 3, "  The  the,\tx \r"),
